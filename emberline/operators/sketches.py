@@ -1,0 +1,61 @@
+"""Bounded-memory frequency summaries.
+
+``heavy_hitters`` finds frequent items with Misra-Gries summaries: every task keeps
+at most ``capacity`` counters over its rows, summaries of different tasks merge by
+adding counters, and an item whose share of all rows exceeds ``1 / (capacity + 1)``
+always keeps a counter. Counting inside a task is vectorised with pandas over Arrow
+batches; merging and the exact recount of the few candidates are Spark joins and
+aggregates.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from emberline.operators.relational import top_k
+
+
+def _shrink(summary: pd.Series, capacity: int) -> pd.Series:
+    """Misra-Gries reduction: subtract the (capacity+1)-th largest count from all."""
+    if len(summary) <= capacity:
+        return summary
+    cut = summary.nlargest(capacity + 1).iloc[-1]
+    reduced = summary - cut
+    return reduced[reduced > 0]
+
+
+def misra_gries(df: DataFrame, col: str, capacity: int) -> DataFrame:
+    """Per-task Misra-Gries summaries of ``col``: rows ``(col, n)``, at most ``capacity`` per task."""
+    out_type = df.schema[col].dataType.simpleString()
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        for pdf in batches:
+            counts = pdf[col].value_counts(dropna=True)
+            summary = _shrink(summary.add(counts, fill_value=0).astype("int64"), capacity)
+        yield pd.DataFrame({col: summary.index.astype(object), "n": summary.values.astype("int64")})
+
+    return df.select(col).mapInPandas(summarize, f"{col} {out_type}, n bigint")
+
+
+def heavy_hitters(df: DataFrame, col: str, k: int, capacity: int = 2000) -> DataFrame:
+    """The ``k`` most frequent values of ``col`` with exact counts, found from
+    Misra-Gries candidates.
+
+    Candidates are the ``2k`` values with the largest merged counters; they are
+    counted exactly by a second pass joined to the broadcast candidate set (its
+    size is ``2k`` by construction).
+    """
+    merged = misra_gries(df, col, capacity).groupBy(col).agg(F.sum("n").alias("n"))
+    candidates = top_k(merged, "n", 2 * k, tie_break=[col]).select(col)
+    exact = (
+        df.select(col)
+        .join(F.broadcast(candidates), col, "left_semi")
+        .groupBy(col)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return top_k(exact, "n", k, tie_break=[col])
