@@ -40,7 +40,7 @@ def _links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # DuckDB form of the adjacency parsing, shared by the reference SQL below.
 _TOKENS_SQL = r"""
-WITH toks AS (
+WITH RECURSIVE toks AS (
   SELECT regexp_split_to_array(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS t
   FROM hero_links WHERE regexp_replace(line, '\s', '', 'g') <> ''),
 deg AS (SELECT CAST(t[1] AS BIGINT) AS hero_id, CAST(sum(len(t) - 1) AS BIGINT) AS degree FROM toks GROUP BY 1)
@@ -224,3 +224,83 @@ def hero_reach_within_bound_job(spark: SparkSession, data_dir: str, state_dir: s
 def read_heroes_space_delimited(spark: SparkSession, path: str) -> DataFrame:
     """Hero names from ``id "NAME"`` lines: space-delimited, names quoted."""
     return scan_csv_space_delimited(spark, path, HEROES_SCHEMA)
+
+
+# DuckDB reference SQL for the searches: a recursive walk over (hero, depth) pairs,
+# deduplicated by UNION, bounded by the depth limit.
+_EDGES_SQL = r"""
+WITH RECURSIVE toks AS (
+  SELECT regexp_split_to_array(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS t
+  FROM hero_links WHERE regexp_replace(line, '\s', '', 'g') <> ''),
+e AS (SELECT CAST(t[1] AS BIGINT) AS src, CAST(unnest(t[2:]) AS BIGINT) AS dst FROM toks),
+deg AS (SELECT CAST(t[1] AS BIGINT) AS hero_id, CAST(sum(len(t) - 1) AS BIGINT) AS degree FROM toks GROUP BY 1),
+walk(hero_id, d) AS (
+  SELECT CAST(5306 AS BIGINT), 0
+  UNION SELECT e.dst, walk.d + 1 FROM walk JOIN e ON e.src = walk.hero_id WHERE walk.d < 10),
+dist AS (SELECT hero_id, CAST(min(d) AS INTEGER) AS distance FROM walk GROUP BY hero_id)
+"""
+
+HERO_BFS_DISTANCES_SQL = _EDGES_SQL + "SELECT hero_id, distance FROM dist"
+
+HERO_BFS_PROGRESS_SQL = _EDGES_SQL + """
+SELECT distance, count(*) AS heroes, CAST(coalesce(sum(degree), 0) AS BIGINT) AS edges_out
+FROM dist LEFT JOIN deg USING (hero_id) GROUP BY distance ORDER BY distance
+"""
+
+DEGREES_OF_SEPARATION_SQL = _EDGES_SQL + """
+, hit AS (SELECT distance FROM dist WHERE hero_id = 14)
+SELECT CAST(5306 AS BIGINT) AS source, CAST(14 AS BIGINT) AS target,
+       (SELECT count(*) FROM hit) > 0 AS found, (SELECT distance FROM hit) AS distance,
+       CAST(CASE WHEN (SELECT distance FROM hit) = 0 THEN 0 ELSE (
+         SELECT count(*) FROM e JOIN dist ON dist.hero_id = e.src
+         WHERE e.dst = 14 AND dist.distance = (SELECT distance FROM hit) - 1) END AS BIGINT) AS directions
+"""
+
+BFS_SEED_SQL = "SELECT CAST(5306 AS BIGINT) AS hero_id, 0 AS distance"
+
+BFS_EXPAND_ROUND_TWO_SQL = _EDGES_SQL + """
+SELECT e.dst AS hero_id, 2 AS distance FROM e JOIN dist ON dist.hero_id = e.src WHERE dist.distance = 1
+"""
+
+BFS_MERGE_ROUND_TWO_SQL = _EDGES_SQL + "SELECT hero_id, distance FROM dist WHERE distance <= 2"
+
+HERO_EDGES_SQL = r"""
+WITH toks AS (
+  SELECT regexp_split_to_array(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS t
+  FROM hero_links WHERE regexp_replace(line, '\s', '', 'g') <> '')
+SELECT CAST(t[1] AS BIGINT) AS src, CAST(unnest(t[2:]) AS BIGINT) AS dst FROM toks WHERE len(t) > 1
+UNION ALL SELECT CAST(t[1] AS BIGINT), NULL FROM toks WHERE len(t) = 1
+"""
+
+HERO_NEIGHBOUR_LISTS_SQL = _TOKENS_SQL + """
+, e AS (SELECT CAST(t[1] AS BIGINT) AS src, CAST(unnest(t[2:]) AS BIGINT) AS dst FROM toks)
+SELECT d.hero_id, coalesce(list_sort(list_distinct(list(e.dst) FILTER (WHERE e.dst IS NOT NULL))), []) AS neighbours,
+       count(e.dst) AS n_edges
+FROM deg d LEFT JOIN e ON e.src = d.hero_id GROUP BY d.hero_id
+"""
+
+LEAST_CONNECTED_NAMES_LIST_SQL = _TOKENS_SQL + """
+SELECT min(d.degree) AS degree, coalesce(list_sort(list(h.name) FILTER (WHERE h.name IS NOT NULL)), []) AS names
+FROM deg d LEFT JOIN heroes h USING (hero_id) WHERE d.degree = (SELECT min(degree) FROM deg)
+"""
+
+HERO_CONNECTED_COMPONENTS_SQL = r"""
+WITH RECURSIVE toks AS (
+  SELECT regexp_split_to_array(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS t
+  FROM hero_links WHERE regexp_replace(line, '\s', '', 'g') <> ''),
+e AS (SELECT CAST(t[1] AS BIGINT) AS src, CAST(unnest(t[2:]) AS BIGINT) AS dst FROM toks),
+und AS (SELECT src AS a, dst AS b FROM e UNION SELECT dst, src FROM e),
+verts AS (SELECT CAST(t[1] AS BIGINT) AS v FROM toks UNION SELECT dst FROM e),
+reach(v, r) AS (SELECT v, v FROM verts UNION SELECT reach.v, und.b FROM reach JOIN und ON und.a = reach.r)
+SELECT v AS hero_id, min(r) AS component_id FROM reach GROUP BY v
+"""
+
+HERO_REACH_WITHIN_BOUND_SQL = _TOKENS_SQL + r"""
+, e AS (SELECT CAST(t[1] AS BIGINT) AS src, CAST(unnest(t[2:]) AS BIGINT) AS dst FROM toks),
+srcs AS (SELECT hero_id AS s FROM deg ORDER BY degree DESC, hero_id LIMIT 40),
+walk(s, hero_id, d) AS (
+  SELECT s, s, 0 FROM srcs
+  UNION SELECT walk.s, e.dst, walk.d + 1 FROM walk JOIN e ON e.src = walk.hero_id WHERE walk.d < 10),
+dist AS (SELECT s, hero_id, min(d) AS d FROM walk GROUP BY s, hero_id)
+SELECT s AS hero_id, count(*) AS reached, CAST(max(d) AS INTEGER) AS max_distance FROM dist GROUP BY s
+"""

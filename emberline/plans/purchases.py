@@ -14,12 +14,14 @@ from emberline.functions.columns import round_half_up
 from emberline.operators.relational import top_k
 from emberline.sources.tables import load_table
 
-_TOTAL = round_half_up(F.sum(F.col("amount").cast("double")), 2)
+def _total():
+    """Sum of the amounts widened to double, rounded half-up to cents."""
+    return round_half_up(F.sum(F.col("amount").cast("double")), 2)
 
 
 def customer_spend(purchases: DataFrame) -> DataFrame:
     """Total spent per customer, rounded to cents after summing, ordered by id."""
-    return purchases.groupBy("customer_id").agg(_TOTAL.alias("total_spent")).orderBy("customer_id")
+    return purchases.groupBy("customer_id").agg(_total().alias("total_spent")).orderBy("customer_id")
 
 
 CUSTOMER_SPEND_SQL = """
@@ -34,7 +36,7 @@ def customer_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_customers(purchases: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` customers with the largest non-NULL total, ties by id."""
-    totals = purchases.groupBy("customer_id").agg(_TOTAL.alias("total_spent")).where(F.col("total_spent").isNotNull())
+    totals = purchases.groupBy("customer_id").agg(_total().alias("total_spent")).where(F.col("total_spent").isNotNull())
     return top_k(totals, "total_spent", k, tie_break=["customer_id"])
 
 
@@ -54,7 +56,7 @@ def order_totals(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("order_id").agg(
         F.first("customer_id", ignorenulls=True).alias("customer_id"),
         F.count(F.lit(1)).alias("lines"),
-        _TOTAL.alias("total"),
+        _total().alias("total"),
     )
 
 

@@ -295,17 +295,18 @@ def movie_catalog_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ rating quality
 
-QUALITY_REASON = (
-    F.when(F.col("rating").isNull(), F.lit("null_rating"))
-    .when((F.col("rating") < 1) | (F.col("rating") > 5), F.lit("rating_out_of_range"))
-)
+def quality_reason():
+    """Why a rating row is quarantined: ``null_rating`` or ``rating_out_of_range``."""
+    return F.when(F.col("rating").isNull(), F.lit("null_rating")).when(
+        (F.col("rating") < 1) | (F.col("rating") > 5), F.lit("rating_out_of_range")
+    )
 
 
 def split_rating_quality(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid rows (rating 1..5) and quarantined rows with a ``reason`` column."""
     valid = ratings.where(F.col("rating").between(1, 5))
     quarantined = ratings.where(~F.coalesce(F.col("rating").between(1, 5), F.lit(False))).withColumn(
-        "reason", QUALITY_REASON
+        "reason", quality_reason()
     )
     return valid, quarantined
 
