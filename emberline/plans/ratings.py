@@ -332,3 +332,54 @@ def ratings_quality_split_job(spark: SparkSession, data_dir: str, out_dir: str |
     cleaned, quarantine = f"{base}/cleaned", f"{base}/quarantine"
     write_rating_quality(load_table(spark, data_dir, "ratings"), cleaned, quarantine)
     return spark.read.parquet(cleaned)
+
+
+# ---------------------------------------------------------- late arrivals
+
+
+def arrival_order(ratings: DataFrame) -> DataFrame:
+    """Adds the arrival position of each row: ``_file`` (path) and ``_row`` (index in
+    the file). Files arrive in path order and rows in file order."""
+    return ratings.select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    )
+
+
+def late_ratings_report(ratings: DataFrame, lateness_seconds: int = 3600, block_rows: int = 1 << 20) -> DataFrame:
+    """Rows whose event time is more than ``lateness_seconds`` before the greatest
+    event time of all rows that arrived before them, with that lag in seconds.
+
+    ``ratings`` must come straight from a file scan, since arrival order is read from
+    the file metadata. The running maximum over the whole arrival order is computed
+    as a two-level prefix maximum: rows are cut into blocks of ``block_rows``
+    consecutive rows; a window per block gives the maximum of earlier rows in the
+    same block, and a window over the small table of block maxima (one row per
+    block) gives the maximum of all earlier blocks. No window ever holds more than
+    one block, and the block table is broadcast only after a count bounds it.
+    """
+    from pyspark.sql import Window
+
+    from emberline.operators.relational import bounded_broadcast
+
+    t = F.unix_micros("rated_at")
+    rows = arrival_order(ratings).withColumn("_t", t).withColumn("_blk", F.floor(F.col("_row") / F.lit(block_rows)))
+    block_max = rows.groupBy("_file", "_blk").agg(F.max("_t").alias("_bmax"))
+    earlier_blocks = Window.orderBy("_file", "_blk").rowsBetween(Window.unboundedPreceding, -1)
+    block_prefix = block_max.select("_file", "_blk", F.max("_bmax").over(earlier_blocks).alias("_before_blk"))
+    within = Window.partitionBy("_file", "_blk").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    with_prev = rows.withColumn("_before_row", F.max("_t").over(within)).join(
+        bounded_broadcast(block_prefix), ["_file", "_blk"], "left"
+    )
+    prev = F.greatest(F.col("_before_row"), F.col("_before_blk"))
+    lag = prev - F.col("_t")
+    return with_prev.where(lag > F.lit(lateness_seconds * 1_000_000)).select(
+        "user_id",
+        "movie_id",
+        "rating",
+        "rated_at",
+        F.floor(lag / F.lit(1_000_000)).cast("bigint").alias("lag_seconds"),
+    )
+
+
+def late_ratings_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_ratings_report(load_table(spark, data_dir, "ratings"))
