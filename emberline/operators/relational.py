@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -290,8 +292,6 @@ def udf_broadcast_lookup(
     shared = spark.sparkContext.broadcast(table)
     strict = on_missing == "error"
 
-    import pandas as pd
-
     @F.pandas_udf(T.StringType())
     def lookup(keys: pd.Series) -> pd.Series:
         d = shared.value
