@@ -19,7 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.plans import heroes, inventory, people, purchases, ratings, recommendations, weather, words
+from emberline.plans import factors, heroes, inventory, people, purchases, ratings, recommendations, weather, words
 from emberline.session import build_session
 from emberline.sources.files import scan_csv_encoded
 from emberline.sources.tables import load_table
@@ -79,6 +79,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "similar_movies_all": recommendations.similar_movies_all_job,
     "co_rating_pairs": recommendations.co_rating_pairs_job,
     "table_row_counts": inventory.table_row_counts,
+    "rating_prediction_model": factors.rating_prediction_model_job,
+    "user_top_movie_recommendations": factors.user_top_movie_recommendations_job,
     "streaming_rating_histogram": streaming.streaming_rating_histogram_job,
     "streaming_ratings_dedup": streaming.streaming_ratings_dedup_job,
     "streaming_daily_movie_counts": streaming.streaming_daily_movie_counts_job,
