@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import is_blank, split_literal, split_whitespace
@@ -129,26 +129,46 @@ def multi_source_bfs(
             .parquet(state.edges)
         )
     stored_edges = spark.read.parquet(state.edges)
+    hit_target = F.col("hero_id") == F.lit(target if target is not None else -1)
 
-    if not _done(spark, state.level(0)):
-        (
+    def write_level(d: int, rows: DataFrame) -> tuple[int, bool]:
+        # Size and target hit come from the write job's own tasks (one job per level).
+        obs = Observation(f"bfs-level-{d}")
+        rows.observe(obs, F.count(F.lit(1)).alias("n"), F.count_if(hit_target).alias("hits")).write.mode(
+            "overwrite"
+        ).parquet(state.level(d))
+        return int(obs.get["n"]), obs.get["hits"] > 0
+
+    def summarize_level(d: int) -> tuple[int, bool]:
+        row = spark.read.parquet(state.level(d)).agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(hit_target).alias("hits")
+        ).first()
+        return int(row["n"]), row["hits"] > 0
+
+    if _done(spark, state.level(0)):
+        last = None
+    else:
+        seed = (
             sources.select(F.col("source").cast("bigint").alias("source"))
             .distinct()
-            .select("source", F.col("source").alias("hero_id"), F.lit(0).alias("distance"), F.lit(0).cast("bigint").alias("in_edges"))
-            .write.mode("overwrite")
-            .parquet(state.level(0))
+            .select(
+                "source",
+                F.col("source").alias("hero_id"),
+                F.lit(0).alias("distance"),
+                F.lit(0).cast("bigint").alias("in_edges"),
+            )
         )
+        last = write_level(0, seed)
     finished = [0]
     for d in range(1, max_depth + 1):
         if _done(spark, state.level(d)):
             finished.append(d)
+            last = None
             continue
-        previous = spark.read.parquet(state.level(d - 1))
-        if target is not None and previous.where(F.col("hero_id") == F.lit(target)).limit(1).count() > 0:
-            break
-        frontier = previous.select("source", F.col("hero_id").alias("src"))
-        if frontier.limit(1).count() == 0:
+        size, hit = last if last is not None else summarize_level(d - 1)
+        if size == 0 or (target is not None and hit):
             break
+        frontier = spark.read.parquet(state.level(d - 1)).select("source", F.col("hero_id").alias("src"))
         reached = spark.read.parquet(*[state.level(i) for i in finished]).select("source", "hero_id")
         candidates = (
             frontier.join(stored_edges, "src")
@@ -158,7 +178,7 @@ def multi_source_bfs(
         fresh = candidates.join(reached, ["source", "hero_id"], "left_anti").select(
             "source", "hero_id", F.lit(d).alias("distance"), "in_edges"
         )
-        fresh.write.mode("overwrite").parquet(state.level(d))
+        last = write_level(d, fresh)
         finished.append(d)
     return spark.read.parquet(*[state.level(i) for i in finished])
 
@@ -271,22 +291,28 @@ def connected_components(edges: DataFrame, state_dir: str | None = None) -> Data
     i = 0
     while _done(spark, labels_path(i + 1)):
         i += 1
-    while True:
+    while not _done(spark, _join(root, f"converged={i}")):
         labels = spark.read.parquet(labels_path(i))
-        if _done(spark, _join(root, f"converged={i}")):
-            break
-        offers = links.join(labels.withColumnRenamed("v", "a"), "a").select(F.col("b").alias("v"), "label")
-        hooked = labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label"))
+        offers = links.join(labels.withColumnRenamed("v", "a"), "a").select(
+            F.col("b").alias("v"), "label", F.lit(None).cast("bigint").alias("_own")
+        )
+        hooked = (
+            labels.select("v", "label", F.col("label").alias("_own"))
+            .unionByName(offers)
+            .groupBy("v")
+            .agg(F.min("label").alias("label"), F.max("_own").alias("_old"))
+        )
         jumped = hooked.join(
             hooked.select(F.col("v").alias("label"), F.col("label").alias("_ll")), "label", "left"
-        ).select("v", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-        jumped.write.mode("overwrite").parquet(labels_path(i + 1))
-        new = spark.read.parquet(labels_path(i + 1))
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "v").where(F.col("label") != F.col("_old"))
+        ).select("v", F.least("label", F.coalesce("_ll", "label")).alias("label"), "_old")
+        # The number of changed labels comes from the write job itself.
+        obs = Observation(f"components-{i + 1}")
+        jumped.observe(obs, F.count_if(F.col("label") != F.col("_old")).alias("changed")).drop("_old").write.mode(
+            "overwrite"
+        ).parquet(labels_path(i + 1))
         i += 1
-        if changed.limit(1).count() == 0:
+        if obs.get["changed"] == 0:
             spark.range(0).write.mode("overwrite").parquet(_join(root, f"converged={i}"))
-            break
     return spark.read.parquet(labels_path(i)).select(
         F.col("v").alias("hero_id"), F.col("label").alias("component_id")
     )
