@@ -106,23 +106,51 @@ def join_coerced_key(left: DataFrame, right: DataFrame, on: str, key_type: str =
     )
 
 
+# Groups with more rows than this have their pair expansion spread over several tasks.
+DEFAULT_GROUP_SPLIT_ROWS = 20_000
+
+
 def join_self_pairs(
     df: DataFrame,
     group: str,
     item: str,
-    value: str,
-    out: tuple[str, str, str, str] = ("item_a", "item_b", "value_a", "value_b"),
+    values: Sequence[str],
+    suffixes: tuple[str, str] = ("_a", "_b"),
+    max_group_rows: int = DEFAULT_GROUP_SPLIT_ROWS,
 ) -> DataFrame:
     """Every unordered pair of rows within a group, once, with ``a.item < b.item``.
 
-    An equi-join on the group with a ``<`` residual: Spark plans a sort-merge or hash
-    join carrying the residual, never a nested loop; adaptive skew handling splits
-    the partitions of very large groups.
+    Output columns: ``group``, ``item<sa>``, ``item<sb>`` and each value column with
+    both suffixes. It is a sort-merge equi-join on the group with a ``<`` residual,
+    never a nested loop or a broadcast of either side. A group holding more than ``max_group_rows`` rows is split: its
+    left-side rows are spread over ``n = ceil(rows / max_group_rows)`` salts by a
+    hash of the item, and its right-side rows are copied to all ``n`` salts, so each
+    pair still meets exactly once but a hot group's pairs are produced by ``n``
+    tasks instead of one. Hot groups are found by one grouped count; at most
+    ``rows / max_group_rows`` of them exist, and that list is broadcast only after
+    a count bounds it.
     """
-    a = df.select(F.col(group).alias("_g"), F.col(item).alias(out[0]), F.col(value).alias(out[2]))
-    b = df.select(F.col(group).alias("_g2"), F.col(item).alias(out[1]), F.col(value).alias(out[3]))
-    joined = a.join(b, (F.col("_g") == F.col("_g2")) & (F.col(out[0]) < F.col(out[1])), "inner")
-    return joined.select(F.col("_g").alias(group), *out)
+    sa, sb = suffixes
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > max_group_rows)
+    hot = sizes.select(group, F.ceil(F.col("_rows") / F.lit(max_group_rows)).cast("int").alias("_n"))
+    tagged = df.join(bounded_broadcast(hot), group, "left").withColumn("_n", F.coalesce("_n", F.lit(1)))
+    a = tagged.select(
+        F.col(group).alias("_g"),
+        F.col(item).alias(item + sa),
+        *[F.col(v).alias(v + sa) for v in values],
+        F.pmod(F.xxhash64(item), F.col("_n")).cast("int").alias("_s"),
+    )
+    b = tagged.select(
+        F.col(group).alias("_g2"),
+        F.col(item).alias(item + sb),
+        *[F.col(v).alias(v + sb) for v in values],
+        F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("_s2"),
+    )
+    cond = (F.col("_g") == F.col("_g2")) & (F.col("_s") == F.col("_s2")) & (F.col(item + sa) < F.col(item + sb))
+    out = [item + sa, item + sb] + [v + sfx for sfx in suffixes for v in values]
+    # Both sides are the same size, so neither is broadcast: a sort-merge join on
+    # (group, salt) spreads the expansion over the shuffle partitions and can spill.
+    return a.join(b.hint("merge"), cond, "inner").select(F.col("_g").alias(group), *out)
 
 
 def pick_one_per_key(dim: DataFrame, on: str, value: str, order_by: str | None = None) -> DataFrame:

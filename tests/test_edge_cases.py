@@ -215,3 +215,16 @@ def test_heavy_hitters_equal_exact_top_words(spark):
     exact = [tuple(r) for r in words.top_words(df, 3).collect()]
     approx = [tuple(r) for r in words.approx_top_words(df, 3, capacity=4).collect()]
     assert approx == exact
+
+
+def test_split_hot_groups_give_every_pair_once(spark):
+    from emberline.operators.relational import join_self_pairs
+
+    rows = [(1, m, m % 5) for m in range(12)] + [(1, 3, 9), (2, 1, 1), (2, 2, 2), (3, 7, 7)]
+    df = spark.createDataFrame(rows, "g bigint, item bigint, v int")
+    brute = sorted(
+        (g1, i1, i2, v1, v2) for g1, i1, v1 in rows for g2, i2, v2 in rows if g1 == g2 and i1 < i2
+    )
+    for bound in (2, 5, 1000):
+        got = sorted(tuple(r) for r in join_self_pairs(df, "g", "item", ["v"], max_group_rows=bound).collect())
+        assert got == brute
