@@ -1,6 +1,7 @@
 """Sources and sinks: typed tables, delimited text, plain text and their writers."""
 
 from emberline.sources.files import (
+    parse_lines,
     scan_csv_encoded,
     scan_csv_prefix,
     scan_csv_schema,
@@ -25,4 +26,5 @@ __all__ = [
     "scan_csv_encoded",
     "sink_csv",
     "sink_text",
+    "parse_lines",
 ]
