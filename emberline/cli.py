@@ -79,6 +79,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "similar_movies_all": recommendations.similar_movies_all_job,
     "co_rating_pairs": recommendations.co_rating_pairs_job,
     "table_row_counts": inventory.table_row_counts,
+    "genre_popularity": ratings.genre_popularity_job,
     "rating_prediction_model": factors.rating_prediction_model_job,
     "user_top_movie_recommendations": factors.user_top_movie_recommendations_job,
     "streaming_rating_histogram": streaming.streaming_rating_histogram_job,

@@ -383,3 +383,50 @@ def late_ratings_report(ratings: DataFrame, lateness_seconds: int = 3600, block_
 
 def late_ratings_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_ratings_report(load_table(spark, data_dir, "ratings"))
+
+
+# ------------------------------------------------------------------ genres
+
+
+def genre_popularity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per genre: rating rows, movies rated, and mean stars over non-NULL ratings.
+
+    Each movie id takes the genres of its de-duplicated catalogue row (greatest
+    title), so a re-issued entry is not counted twice; ratings of ids missing from
+    the catalogue, and movies without genres, do not contribute. Ratings are
+    reduced to one row per movie before the (catalogue-sized) join.
+    """
+    per_movie = ratings.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count("rating").alias("_rated"),
+        F.sum(F.col("rating").cast("bigint")).alias("_stars"),
+    )
+    genres = movie_catalog_dedup(movies.select("movie_id", "title", "release_date", "url", "genres")).select(
+        "movie_id", F.explode(F.array_distinct("genres")).alias("genre")
+    )
+    return (
+        per_movie.join(genres, "movie_id")
+        .groupBy("genre")
+        .agg(
+            F.sum("_rows").alias("n_ratings"),
+            F.count(F.lit(1)).alias("n_movies"),
+            (F.sum("_stars") / F.sum("_rated")).alias("mean_rating"),
+        )
+        .orderBy(F.col("n_ratings").desc(), F.col("genre").asc())
+    )
+
+
+GENRE_POPULARITY_SQL = """
+WITH c AS (SELECT movie_id, count(*) AS r, count(rating) AS k, sum(rating) AS s FROM ratings GROUP BY movie_id),
+d AS (SELECT movie_id, genres FROM (
+        SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY title DESC NULLS LAST) AS rn FROM movies)
+      WHERE rn = 1),
+g AS (SELECT DISTINCT movie_id, unnest(genres) AS genre FROM d)
+SELECT genre, CAST(sum(r) AS BIGINT) AS n_ratings, count(*) AS n_movies,
+       CAST(sum(s) AS DOUBLE) / sum(k) AS mean_rating
+FROM c JOIN g USING (movie_id) GROUP BY genre ORDER BY n_ratings DESC, genre
+"""
+
+
+def genre_popularity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return genre_popularity(load_table(spark, data_dir, "ratings"), load_table(spark, data_dir, "movies"))
