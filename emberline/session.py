@@ -72,13 +72,17 @@ def durable(df: DataFrame) -> DataFrame:
 
 
 def build_session(app_name: str = "emberline", master: str | None = None) -> SparkSession:
-    """Session for the command-line jobs: adaptive execution on, UI off."""
+    """Session for the command-line jobs: adaptive execution on, RocksDB state store, UI off."""
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if master:
         builder = builder.master(master)
