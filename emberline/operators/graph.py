@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import is_blank, split_literal, split_whitespace
-from emberline.session import _join, fresh_dir
+from emberline.session import _join, commit_parquet, committed, fresh_dir
 
 # --------------------------------------------------------------- parsing
 
@@ -71,18 +71,6 @@ def vertex_degree(lines: DataFrame, col: str = "line", tokenizer: str = "whitesp
 # ------------------------------------------------------ breadth-first search
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
-def _done(spark: SparkSession, path: str) -> bool:
-    """A folder written by a committed Spark job (it carries ``_SUCCESS``)."""
-    return _exists(spark, _join(path, "_SUCCESS"))
-
-
 @dataclass
 class SearchState:
     """Durable layout of a search: persisted edges plus one folder per level."""
@@ -121,33 +109,28 @@ def multi_source_bfs(
     """
     spark = edges.sparkSession
     state = SearchState(state_dir or fresh_dir(spark, "bfs"))
-    if not _done(spark, state.edges):
-        (
-            edges.where(F.col("dst").isNotNull() & F.col("src").isNotNull())
-            .select("src", "dst")
-            .write.mode("overwrite")
-            .parquet(state.edges)
-        )
-    stored_edges = spark.read.parquet(state.edges)
+    edges_path = committed(spark, state.edges) or commit_parquet(
+        edges.where(F.col("dst").isNotNull() & F.col("src").isNotNull()).select("src", "dst"), state.edges
+    )
+    stored_edges = spark.read.parquet(edges_path)
     hit_target = F.col("hero_id") == F.lit(target if target is not None else -1)
 
-    def write_level(d: int, rows: DataFrame) -> tuple[int, bool]:
+    def write_level(d: int, rows: DataFrame) -> tuple[str, int, bool]:
         # Size and target hit come from the write job's own tasks (one job per level).
         obs = Observation(f"bfs-level-{d}")
-        rows.observe(obs, F.count(F.lit(1)).alias("n"), F.count_if(hit_target).alias("hits")).write.mode(
-            "overwrite"
-        ).parquet(state.level(d))
-        return int(obs.get["n"]), obs.get["hits"] > 0
-
-    def summarize_level(d: int) -> tuple[int, bool]:
-        row = spark.read.parquet(state.level(d)).agg(
-            F.count(F.lit(1)).alias("n"), F.count_if(hit_target).alias("hits")
-        ).first()
+        path = commit_parquet(
+            rows.observe(obs, F.count(F.lit(1)).alias("n"), F.count_if(hit_target).alias("hits")), state.level(d)
+        )
+        return path, int(obs.get["n"]), obs.get["hits"] > 0
+
+    def summarize(path: str) -> tuple[int, bool]:
+        row = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n"), F.count_if(hit_target).alias("hits")).first()
         return int(row["n"]), row["hits"] > 0
 
-    if _done(spark, state.level(0)):
-        last = None
-    else:
+    level_paths = []
+    last = None
+    path0 = committed(spark, state.level(0))
+    if path0 is None:
         seed = (
             sources.select(F.col("source").cast("bigint").alias("source"))
             .distinct()
@@ -158,18 +141,20 @@ def multi_source_bfs(
                 F.lit(0).cast("bigint").alias("in_edges"),
             )
         )
-        last = write_level(0, seed)
-    finished = [0]
+        path0, n, hit = write_level(0, seed)
+        last = (n, hit)
+    level_paths.append(path0)
     for d in range(1, max_depth + 1):
-        if _done(spark, state.level(d)):
-            finished.append(d)
+        done = committed(spark, state.level(d))
+        if done is not None:
+            level_paths.append(done)
             last = None
             continue
-        size, hit = last if last is not None else summarize_level(d - 1)
+        size, hit = last if last is not None else summarize(level_paths[-1])
         if size == 0 or (target is not None and hit):
             break
-        frontier = spark.read.parquet(state.level(d - 1)).select("source", F.col("hero_id").alias("src"))
-        reached = spark.read.parquet(*[state.level(i) for i in finished]).select("source", "hero_id")
+        frontier = spark.read.parquet(level_paths[-1]).select("source", F.col("hero_id").alias("src"))
+        reached = spark.read.parquet(*level_paths).select("source", "hero_id")
         candidates = (
             frontier.join(stored_edges, "src")
             .groupBy("source", F.col("dst").alias("hero_id"))
@@ -178,9 +163,10 @@ def multi_source_bfs(
         fresh = candidates.join(reached, ["source", "hero_id"], "left_anti").select(
             "source", "hero_id", F.lit(d).alias("distance"), "in_edges"
         )
-        last = write_level(d, fresh)
-        finished.append(d)
-    return spark.read.parquet(*[state.level(i) for i in finished])
+        path, n, hit = write_level(d, fresh)
+        level_paths.append(path)
+        last = (n, hit)
+    return spark.read.parquet(*level_paths).select("source", "hero_id", "distance", "in_edges")
 
 
 def bfs_distances(
@@ -271,28 +257,30 @@ def connected_components(edges: DataFrame, state_dir: str | None = None) -> Data
     """
     spark = edges.sparkSession
     root = state_dir or fresh_dir(spark, "components")
-    links_path = _join(root, "links")
-    if not _done(spark, links_path):
+    links_prefix = _join(root, "links")
+    links_path = committed(spark, links_prefix)
+    if links_path is None:
         e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
         both = e.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
             e.select(F.col("dst").alias("a"), F.col("src").alias("b"))
         )
-        both.where(F.col("a") != F.col("b")).distinct().write.mode("overwrite").parquet(links_path)
+        links_path = commit_parquet(both.where(F.col("a") != F.col("b")).distinct(), links_prefix)
     links = spark.read.parquet(links_path)
 
-    def labels_path(i: int) -> str:
+    def labels_prefix(i: int) -> str:
         return _join(root, f"labels={i}")
 
-    if not _done(spark, labels_path(0)):
+    def converged_prefix(i: int) -> str:
+        return _join(root, f"converged={i}")
+
+    if committed(spark, labels_prefix(0)) is None:
         vertices = edges.select(F.col("src").alias("v")).unionByName(edges.select(F.col("dst").alias("v")))
-        vertices.where(F.col("v").isNotNull()).distinct().select("v", F.col("v").alias("label")).write.mode(
-            "overwrite"
-        ).parquet(labels_path(0))
+        commit_parquet(vertices.where(F.col("v").isNotNull()).distinct().select("v", F.col("v").alias("label")), labels_prefix(0))
     i = 0
-    while _done(spark, labels_path(i + 1)):
+    while committed(spark, labels_prefix(i + 1)) is not None:
         i += 1
-    while not _done(spark, _join(root, f"converged={i}")):
-        labels = spark.read.parquet(labels_path(i))
+    while committed(spark, converged_prefix(i)) is None:
+        labels = spark.read.parquet(committed(spark, labels_prefix(i)))
         offers = links.join(labels.withColumnRenamed("v", "a"), "a").select(
             F.col("b").alias("v"), "label", F.lit(None).cast("bigint").alias("_own")
         )
@@ -307,12 +295,13 @@ def connected_components(edges: DataFrame, state_dir: str | None = None) -> Data
         ).select("v", F.least("label", F.coalesce("_ll", "label")).alias("label"), "_old")
         # The number of changed labels comes from the write job itself.
         obs = Observation(f"components-{i + 1}")
-        jumped.observe(obs, F.count_if(F.col("label") != F.col("_old")).alias("changed")).drop("_old").write.mode(
-            "overwrite"
-        ).parquet(labels_path(i + 1))
+        commit_parquet(
+            jumped.observe(obs, F.count_if(F.col("label") != F.col("_old")).alias("changed")).drop("_old"),
+            labels_prefix(i + 1),
+        )
         i += 1
         if obs.get["changed"] == 0:
-            spark.range(0).write.mode("overwrite").parquet(_join(root, f"converged={i}"))
-    return spark.read.parquet(labels_path(i)).select(
+            commit_parquet(spark.range(0), converged_prefix(i))
+    return spark.read.parquet(committed(spark, labels_prefix(i))).select(
         F.col("v").alias("hero_id"), F.col("label").alias("component_id")
     )

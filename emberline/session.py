@@ -87,3 +87,45 @@ def build_session(app_name: str = "emberline", master: str | None = None) -> Spa
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+# ------------------------------------------------------------ write-once folders
+#
+# Durable state is never overwritten or deleted. Each write goes to a new
+# ``attempt=a<id>`` sub-folder of a prefix; a write that finished carries Spark's
+# ``_SUCCESS`` marker, and readers take the first finished attempt. A crashed or
+# repeated write therefore leaves the finished one untouched.
+
+
+def _fs_and_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_and_path(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
+
+
+def committed(spark: SparkSession, prefix: str) -> str | None:
+    """The first finished write under ``prefix``, or None."""
+    for name in list_folders(spark, prefix):
+        if name.startswith("attempt=") and path_exists(spark, _join(_join(prefix, name), "_SUCCESS")):
+            return _join(prefix, name)
+    return None
+
+
+def commit_parquet(df: DataFrame, prefix: str) -> str:
+    """Writes ``df`` as Parquet to a new attempt folder under ``prefix``; returns its path."""
+    path = _join(prefix, f"attempt=a{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return path

@@ -1,11 +1,12 @@
 """Running streaming aggregations into durable, exactly-once tables.
 
 Aggregations run in ``update`` mode: each micro-batch emits the keys whose value
-changed. ``run_changelog`` writes every micro-batch to its own folder named by the
-batch id, overwriting that folder if the batch is replayed after a failure, so a
-restart never duplicates or loses a batch. The current value of every key is the
-row from its latest batch (``latest_state``). State lives in the checkpoint
-folder, so a stopped query resumes its running totals.
+changed. ``start_changelog`` writes every micro-batch under a folder named by its
+batch id, as a new write-once attempt; if a batch is replayed after a failure, its
+first finished attempt is the one read, so a restart never duplicates or loses a
+batch and nothing is ever overwritten. The current value of every key is the row
+from its latest batch (``latest_state``). State lives in the checkpoint folder, so a
+stopped query resumes its running totals.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from emberline.session import _join
+from emberline.session import _join, commit_parquet, committed, list_folders
 
 BATCH_COL = "batch"
 
@@ -32,7 +33,7 @@ def start_changelog(
     """Starts ``stream`` in update mode, writing each micro-batch to ``sink_dir/batch=<id>``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_join(sink_dir, f"{BATCH_COL}={batch_id}"))
+        commit_parquet(batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")), _join(sink_dir, f"{BATCH_COL}={batch_id}"))
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
     if query_name:
@@ -44,9 +45,10 @@ def start_changelog(
     return writer.start()
 
 
-def latest_state(spark: SparkSession, sink_dir: str, keys: Sequence[str], schema_source: DataFrame | None = None) -> DataFrame:
+def latest_state(spark: SparkSession, sink_dir: str, keys: Sequence[str]) -> DataFrame:
     """Current value of every key: its row from the highest batch id in the changelog."""
-    log = spark.read.parquet(sink_dir)
+    batches = [committed(spark, _join(sink_dir, name)) for name in list_folders(spark, sink_dir)]
+    log = spark.read.parquet(*[b for b in batches if b])
     values = [c for c in log.columns if c not in keys and c != BATCH_COL]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -62,7 +64,7 @@ def run_changelog_to_end(
     query = start_changelog(stream, sink_dir, checkpoint_dir, available_now=True)
     query.awaitTermination()
     spark = stream.sparkSession
-    if not _has_batches(spark, sink_dir):
+    if not any(committed(spark, _join(sink_dir, n)) for n in list_folders(spark, sink_dir)):
         return _empty_like(stream)
     return latest_state(spark, sink_dir, keys)
 
@@ -83,12 +85,5 @@ def start_append(
     return writer.start(table_dir)
 
 
-def _has_batches(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath) and len(fs.listStatus(jpath)) > 0
-
-
 def _empty_like(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.createDataFrame([], stream.schema)
