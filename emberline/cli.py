@@ -2,6 +2,11 @@
 
     python -m emberline JOB --data DIR [--out PATH] [--format parquet|csv|json]
                            [--movie-id N] [--state-dir DIR] [--master URL]
+    python -m emberline ingest --table NAME --text PATH --data DIR
+
+``ingest`` loads a raw text input (tab-separated ratings, Latin-1 pipe catalogue,
+comma-separated people, purchases or weather, book text, adjacency lines, quoted
+hero names) into the table layout under ``--data``.
 
 Without ``--out`` the result is printed. Graph searches accept ``--state-dir``: run
 again with the same folder and a stopped search resumes from its last finished
@@ -22,7 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.plans import factors, heroes, inventory, people, purchases, ratings, recommendations, weather, words
 from emberline.session import build_session
 from emberline.sources.files import scan_csv_encoded
-from emberline.sources.tables import load_table
+from emberline.sources.ingest import ingest_text_table
+from emberline.sources.tables import TABLE_NAMES, load_table
 from emberline.streaming import jobs as streaming
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -119,7 +125,7 @@ def _popular_movies_lookup(spark: SparkSession, args: argparse.Namespace) -> Dat
 
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="emberline", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-    names = sorted([*JOBS, *STATEFUL_JOBS, "similar_movies", "popular_movies_lookup"])
+    names = sorted([*JOBS, *STATEFUL_JOBS, "similar_movies", "popular_movies_lookup", "ingest"])
     p.add_argument("job", choices=names)
     p.add_argument("--data", required=True, help="folder holding the input tables as <name>.parquet")
     p.add_argument("--out", help="write the result here instead of printing it")
@@ -130,12 +136,19 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--allow-missing-titles", action="store_true", help="NULL title for ids absent from the catalogue")
     p.add_argument("--master", help="Spark master URL (defaults to the launcher's)")
     p.add_argument("--rows", type=int, default=20, help="rows to print when --out is not given")
+    p.add_argument("--table", choices=TABLE_NAMES, help="table to load with ingest")
+    p.add_argument("--text", help="raw text input for ingest")
     return p
 
 
 def run(argv: list[str] | None = None) -> int:
     args = parser().parse_args(argv)
     spark = build_session(f"emberline-{args.job}", args.master)
+    if args.job == "ingest":
+        if not (args.table and args.text):
+            raise SystemExit("ingest needs --table and --text")
+        print(ingest_text_table(spark, args.table, args.text, args.data))
+        return 0
     if args.job == "similar_movies":
         result = _similar_movies(spark, args)
     elif args.job == "popular_movies_lookup":

@@ -163,3 +163,25 @@ def test_lookup_is_a_broadcast_join(spark, data_root):
     counts = R.count_by_value(ratings.load_table(spark, data, "ratings").select("movie_id"), "movie_id")
     looked_up = R.join_broadcast_lookup(counts, ratings.load_table(spark, data, "movies"), "movie_id", "title", "null")
     assert "BroadcastHashJoin" in _plan(looked_up)
+
+
+def test_text_inputs_load_into_tables(spark, tmp_path):
+    from emberline.sources.ingest import read_text_table
+
+    # Made-up raw inputs in each text form.
+    (tmp_path / "r").mkdir()
+    (tmp_path / "r" / "u.data").write_text("196\t242\t3\t881250949\n186\t302\tx\t891717742\n")
+    loaded = read_text_table(spark, "ratings", str(tmp_path / "r"))
+    got = [tuple(r) for r in loaded.select("user_id", "movie_id", "rating", F.unix_seconds("rated_at")).collect()]
+    assert got == [(196, 242, 3, 881250949), (186, 302, None, 891717742)]
+    (tmp_path / "m").mkdir()
+    (tmp_path / "m" / "u.item").write_bytes("1|Café (1995)|01-Jan-1995|http://x|Comedy,Drama\n".encode("latin-1"))
+    movie = read_text_table(spark, "movies", str(tmp_path / "m")).first()
+    assert movie.title == "Café (1995)" and movie.release_date is None and movie.genres == ["Comedy", "Drama"]
+    (tmp_path / "b").mkdir()
+    (tmp_path / "b" / "book.txt").write_text("first line\n\nthird\n")
+    book = read_text_table(spark, "book_lines", str(tmp_path / "b")).orderBy("line_no").collect()
+    assert [(r.line_no, r.value) for r in book] == [(1, "first line"), (2, ""), (3, "third")]
+    (tmp_path / "h").mkdir()
+    (tmp_path / "h" / "names.txt").write_text('1 "24-HOUR MAN/EMMANUEL"\n2 "3-D MAN/CHARLES CHAN"\n')
+    assert read_text_table(spark, "heroes", str(tmp_path / "h")).count() == 2
