@@ -86,6 +86,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "co_rating_pairs": recommendations.co_rating_pairs_job,
     "table_row_counts": inventory.table_row_counts,
     "genre_popularity": ratings.genre_popularity_job,
+    "approx_similar_movies_hashing": recommendations.approx_similar_movies_hashing_job,
     "rating_prediction_model": factors.rating_prediction_model_job,
     "user_top_movie_recommendations": factors.user_top_movie_recommendations_job,
     "streaming_rating_histogram": streaming.streaming_rating_histogram_job,

@@ -106,3 +106,37 @@ def test_recommendations_skip_seen_movies(spark, sf001):
     assert recs.join(seen, ["user_id", "movie_id"], "left_semi").count() == 0
     per_user = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("r"))
     assert per_user.where((F.col("n") > 10) | (F.col("n") != F.col("r"))).count() == 0
+
+
+def _full_cosines(rows):
+    vec = {}
+    for u, m, x in rows:
+        vec.setdefault(m, {}).setdefault(u, 0)
+        vec[m][u] += x
+    norms = {m: math.sqrt(sum(v * v for v in d.values())) for m, d in vec.items()}
+    out = {}
+    for a in vec:
+        for b in vec:
+            shared = set(vec[a]) & set(vec[b])
+            if a < b and shared and norms[a] and norms[b]:
+                out[(a, b)] = sum(vec[a][u] * vec[b][u] for u in shared) / (norms[a] * norms[b])
+    return out
+
+
+def test_hashed_candidates_exact_fallback_and_identical_vectors(spark):
+    import datetime
+
+    from emberline.plans.recommendations import approx_similar_movies_hashing
+
+    t0 = datetime.datetime(2020, 1, 1)
+    rows = [(u, m, (u * m) % 5 + 1) for u in range(1, 30) for m in range(1, 9) if (u + m) % 3]
+    rows += [(u, 100, x) for u, m, x in rows if m == 1] + [(u, 101, x) for u, m, x in rows if m == 1]
+    df = spark.createDataFrame([(u, m, x, t0) for u, m, x in rows], "user_id bigint, movie_id bigint, rating int, rated_at timestamp")
+    brute = _full_cosines(rows)
+    got = {(r.movie_a, r.movie_b): (r.score, r.method) for r in approx_similar_movies_hashing(df, max_bucket=0).collect()}
+    assert got and all(method == "exact" for _, method in got.values())
+    assert set(got) == set(brute)
+    assert all(abs(got[k][0] - v) < 1e-9 for k, v in brute.items())
+    hashed = {(r.movie_a, r.movie_b): r.score for r in approx_similar_movies_hashing(df).collect()}
+    assert hashed[(100, 101)] == 1.0 and hashed[(1, 100)] == 1.0
+    assert all(-1.0 <= s <= 1.0 for s in hashed.values())
