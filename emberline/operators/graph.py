@@ -71,6 +71,11 @@ def vertex_degree(lines: DataFrame, col: str = "line", tokenizer: str = "whitesp
 # ------------------------------------------------------ breadth-first search
 
 
+# Layouts of the persisted search state; reading with them skips footer inference.
+EDGES_SCHEMA = "src bigint, dst bigint"
+LEVEL_SCHEMA = "source bigint, hero_id bigint, distance int, in_edges bigint"
+
+
 @dataclass
 class SearchState:
     """Durable layout of a search: persisted edges plus one folder per level."""
@@ -112,7 +117,8 @@ def multi_source_bfs(
     edges_path = committed(spark, state.edges) or commit_parquet(
         edges.where(F.col("dst").isNotNull() & F.col("src").isNotNull()).select("src", "dst"), state.edges
     )
-    stored_edges = spark.read.parquet(edges_path)
+    stored_edges = spark.read.schema(EDGES_SCHEMA).parquet(edges_path)
+    levels = spark.read.schema(LEVEL_SCHEMA)
     hit_target = F.col("hero_id") == F.lit(target if target is not None else -1)
 
     def write_level(d: int, rows: DataFrame) -> tuple[str, int, bool]:
@@ -124,7 +130,7 @@ def multi_source_bfs(
         return path, int(obs.get["n"]), obs.get["hits"] > 0
 
     def summarize(path: str) -> tuple[int, bool]:
-        row = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n"), F.count_if(hit_target).alias("hits")).first()
+        row = levels.parquet(path).agg(F.count(F.lit(1)).alias("n"), F.count_if(hit_target).alias("hits")).first()
         return int(row["n"]), row["hits"] > 0
 
     level_paths = []
@@ -137,7 +143,7 @@ def multi_source_bfs(
             .select(
                 "source",
                 F.col("source").alias("hero_id"),
-                F.lit(0).alias("distance"),
+                F.lit(0).cast("int").alias("distance"),
                 F.lit(0).cast("bigint").alias("in_edges"),
             )
         )
@@ -153,20 +159,20 @@ def multi_source_bfs(
         size, hit = last if last is not None else summarize(level_paths[-1])
         if size == 0 or (target is not None and hit):
             break
-        frontier = spark.read.parquet(level_paths[-1]).select("source", F.col("hero_id").alias("src"))
-        reached = spark.read.parquet(*level_paths).select("source", "hero_id")
+        frontier = levels.parquet(level_paths[-1]).select("source", F.col("hero_id").alias("src"))
+        reached = levels.parquet(*level_paths).select("source", "hero_id")
         candidates = (
             frontier.join(stored_edges, "src")
             .groupBy("source", F.col("dst").alias("hero_id"))
             .agg(F.count(F.lit(1)).alias("in_edges"))
         )
         fresh = candidates.join(reached, ["source", "hero_id"], "left_anti").select(
-            "source", "hero_id", F.lit(d).alias("distance"), "in_edges"
+            "source", "hero_id", F.lit(d).cast("int").alias("distance"), "in_edges"
         )
         path, n, hit = write_level(d, fresh)
         level_paths.append(path)
         last = (n, hit)
-    return spark.read.parquet(*level_paths).select("source", "hero_id", "distance", "in_edges")
+    return levels.parquet(*level_paths)
 
 
 def bfs_distances(
