@@ -119,7 +119,7 @@ def popular_movies_lookup(
     ratings: DataFrame,
     movies: DataFrame,
     k: int = 10,
-    on_missing: str = "null",
+    on_missing: str = "error",
 ) -> DataFrame:
     """The ``k`` most rated movies, one row per id, titles looked up from the catalogue.
 
@@ -145,7 +145,10 @@ ORDER BY n DESC, movie_id LIMIT 10
 
 
 def popular_movies_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return popular_movies_lookup(load_table(spark, data_dir, "ratings"), load_table(spark, data_dir, "movies"))
+    """The lookup form that tolerates ids missing from the catalogue (NULL title)."""
+    return popular_movies_lookup(
+        load_table(spark, data_dir, "ratings"), load_table(spark, data_dir, "movies"), on_missing="null"
+    )
 
 
 def popular_movies_by_year(ratings: DataFrame, k: int = 10) -> DataFrame:

@@ -78,7 +78,7 @@ def test_join_is_not_a_lookup(spark):
     r = spark.createDataFrame([(1, 1, 5, T0), (2, 1, 4, T0), (3, 2, 3, T0)], RATINGS)
     m = spark.createDataFrame([(1, "a"), (1, "b")], "movie_id bigint, title string")
     assert sorted(tuple(x) for x in ratings.popular_movies(r, m).collect()) == [(1, "a", 2), (1, "b", 2)]
-    assert [tuple(x) for x in ratings.popular_movies_lookup(r, m).collect()] == [(1, "b", 2), (2, None, 1)]
+    assert [tuple(x) for x in ratings.popular_movies_lookup(r, m, on_missing="null").collect()] == [(1, "b", 2), (2, None, 1)]
     with pytest.raises(Exception):
         ratings.popular_movies_lookup(r, m, on_missing="error").collect()
     ok = join_broadcast_lookup(r.where("movie_id = 1"), m, "movie_id", "title", on_missing="error")
