@@ -20,7 +20,7 @@ from emberline.operators.relational import (
     top_k,
     top_k_per_group,
 )
-from emberline.session import fresh_dir
+from emberline.session import fresh_dir, path_exists
 from emberline.sources.tables import load_table
 
 # ------------------------------------------------------------------ helpers
@@ -314,27 +314,38 @@ def split_rating_quality(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantined
 
 
-def write_rating_quality(ratings: DataFrame, cleaned_path: str, quarantine_path: str) -> tuple[int, int]:
-    """Writes the cleaned and the quarantine table and returns their row counts."""
-    valid, quarantined = split_rating_quality(ratings)
-    valid.write.mode("errorifexists").parquet(cleaned_path)
-    quarantined.write.mode("errorifexists").parquet(quarantine_path)
-    spark = ratings.sparkSession
-    return (
-        spark.read.parquet(cleaned_path).count(),
-        spark.read.parquet(quarantine_path).count(),
+def write_rating_quality(ratings: DataFrame, base: str) -> tuple[str, str]:
+    """Writes the cleaned and the quarantine table in one pass over ``ratings``.
+
+    Every row is tagged once and written under ``base/status=cleaned`` or
+    ``base/status=quarantine`` (with its ``reason``); the two folders are the two
+    tables. Returns their paths.
+    """
+    reason = quality_reason()
+    tagged = ratings.withColumn("reason", reason).withColumn(
+        "status", F.when(reason.isNull(), F.lit("cleaned")).otherwise(F.lit("quarantine"))
     )
+    tagged.write.mode("errorifexists").partitionBy("status").parquet(base)
+    return f"{base}/status=cleaned", f"{base}/status=quarantine"
+
+
+def read_split_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """One side of a written quality split (empty when no row went to that side)."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 RATINGS_QUALITY_SPLIT_SQL = "SELECT * FROM ratings WHERE rating BETWEEN 1 AND 5"
 
+CLEANED_RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating int, rated_at timestamp"
+QUARANTINED_RATINGS_SCHEMA = CLEANED_RATINGS_SCHEMA + ", reason string"
+
 
 def ratings_quality_split_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes cleaned and quarantined ratings under ``out_dir``; returns the cleaned table."""
-    base = out_dir or fresh_dir(spark, "ratings-quality")
-    cleaned, quarantine = f"{base}/cleaned", f"{base}/quarantine"
-    write_rating_quality(load_table(spark, data_dir, "ratings"), cleaned, quarantine)
-    return spark.read.parquet(cleaned)
+    cleaned, _ = write_rating_quality(load_table(spark, data_dir, "ratings"), out_dir or fresh_dir(spark, "ratings-quality"))
+    return read_split_table(spark, cleaned, CLEANED_RATINGS_SCHEMA)
 
 
 # ---------------------------------------------------------- late arrivals

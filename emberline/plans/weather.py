@@ -19,7 +19,7 @@ from emberline.functions.columns import (
     round_half_up,
     tenths_celsius_to_fahrenheit,
 )
-from emberline.session import fresh_dir
+from emberline.session import fresh_dir, path_exists
 from emberline.sources.files import scan_csv_untyped
 from emberline.sources.tables import WEATHER_FIELDS, load_table
 
@@ -193,13 +193,47 @@ def split_weather_quality(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantined
 
 
+def write_weather_quality(obs: DataFrame, base: str) -> tuple[str, str]:
+    """Writes typed valid rows and the raw text of invalid rows in one pass.
+
+    Rows go under ``base/status=cleaned`` (typed date and value, raw text left
+    NULL) or ``base/status=quarantine`` (raw text, typed fields NULL); read them
+    with ``read_cleaned_weather`` and ``read_quarantined_weather``.
+    """
+    date, value = parse_yyyymmdd("obs_date"), parse_int_text("value")
+    ok = date.isNotNull() & value.isNotNull()
+    raw_only = [F.when(~ok, F.col(c)).alias(c) for c in WEATHER_FIELDS if c not in ("station_id", "element")]
+    tagged = obs.select(
+        "station_id",
+        "element",
+        *raw_only,
+        date.alias("obs_day"),
+        value.alias("value_int"),
+        F.when(ok, F.lit("cleaned")).otherwise(F.lit("quarantine")).alias("status"),
+    )
+    tagged.write.mode("errorifexists").partitionBy("status").parquet(base)
+    return f"{base}/status=cleaned", f"{base}/status=quarantine"
+
+
+def read_cleaned_weather(spark: SparkSession, path: str) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "station_id string, obs_date date, element string, value int")
+    return spark.read.parquet(path).select(
+        "station_id", F.col("obs_day").alias("obs_date"), "element", F.col("value_int").alias("value")
+    )
+
+
+def read_quarantined_weather(spark: SparkSession, path: str) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in WEATHER_FIELDS))
+    return spark.read.parquet(path).select(*WEATHER_FIELDS)
+
+
 def weather_quality_split_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes cleaned and quarantined observations under ``out_dir``; returns the cleaned table."""
-    base = out_dir or fresh_dir(spark, "weather-quality")
-    valid, quarantined = split_weather_quality(load_table(spark, data_dir, "weather_obs"))
-    valid.write.mode("errorifexists").parquet(f"{base}/cleaned")
-    quarantined.write.mode("errorifexists").parquet(f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/cleaned")
+    obs = load_table(spark, data_dir, "weather_obs")
+    cleaned, _ = write_weather_quality(obs, out_dir or fresh_dir(spark, "weather-quality"))
+    return read_cleaned_weather(spark, cleaned)
 
 
 WEATHER_QUALITY_SPLIT_SQL = """

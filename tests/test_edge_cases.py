@@ -228,3 +228,21 @@ def test_split_hot_groups_give_every_pair_once(spark):
     for bound in (2, 5, 1000):
         got = sorted(tuple(r) for r in join_self_pairs(df, "g", "item", ["v"], max_group_rows=bound).collect())
         assert got == brute
+
+
+def test_quality_splits_write_both_tables_in_one_pass(spark, tmp_path):
+    from emberline.sources.tables import WEATHER_FIELDS
+
+    r = spark.createDataFrame([(1, 1, 5, T0), (1, 1, 0, T0), (1, 2, None, T0)], RATINGS)
+    cleaned, quarantine = ratings.write_rating_quality(r, str(tmp_path / "r"))
+    assert ratings.read_split_table(spark, cleaned, ratings.CLEANED_RATINGS_SCHEMA).count() == 1
+    bad = ratings.read_split_table(spark, quarantine, ratings.QUARANTINED_RATINGS_SCHEMA)
+    assert sorted(x.reason for x in bad.collect()) == ["null_rating", "rating_out_of_range"]
+    obs = spark.createDataFrame(
+        [("S1", "20200101", "TMIN", " 12", None, None, "K", None), ("S1", "20200230", "TMAX", "5", None, None, "K", None), ("S2", "20200102", "PRCP", "n/a", "x", None, "K", "0700")],
+        ", ".join(f"{c} string" for c in WEATHER_FIELDS),
+    )
+    cleaned, quarantine = weather.write_weather_quality(obs, str(tmp_path / "w"))
+    assert [tuple(x) for x in weather.read_cleaned_weather(spark, cleaned).collect()] == [("S1", datetime.date(2020, 1, 1), "TMIN", 12)]
+    raw = sorted(tuple(x) for x in weather.read_quarantined_weather(spark, quarantine).collect())
+    assert raw == [("S1", "20200230", "TMAX", "5", None, None, "K", None), ("S2", "20200102", "PRCP", "n/a", "x", None, "K", "0700")]
