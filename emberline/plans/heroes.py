@@ -38,7 +38,7 @@ def _links(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "hero_links")
 
 
-# DuckDB form of the adjacency parsing, shared by the reference SQL below.
+# DuckDB form of the adjacency parsing, shared by the DuckDB SQL below.
 _TOKENS_SQL = r"""
 WITH RECURSIVE toks AS (
   SELECT regexp_split_to_array(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS t
@@ -226,7 +226,7 @@ def read_heroes_space_delimited(spark: SparkSession, path: str) -> DataFrame:
     return scan_csv_space_delimited(spark, path, HEROES_SCHEMA)
 
 
-# DuckDB reference SQL for the searches: a recursive walk over (hero, depth) pairs,
+# DuckDB SQL for the searches: a recursive walk over (hero, depth) pairs,
 # deduplicated by UNION, bounded by the depth limit.
 _EDGES_SQL = r"""
 WITH RECURSIVE toks AS (
