@@ -148,8 +148,12 @@ def join_self_pairs(
     )
     cond = (F.col("_g") == F.col("_g2")) & (F.col("_s") == F.col("_s2")) & (F.col(item + sa) < F.col(item + sb))
     out = [item + sa, item + sb] + [v + sfx for sfx in suffixes for v in values]
-    # Both sides are the same size, so neither is broadcast: a sort-merge join on
-    # (group, salt) spreads the expansion over the shuffle partitions and can spill.
+    # The output is quadratic in the input, so the join's parallelism is fixed to
+    # the configured shuffle width instead of being coalesced by input size; both
+    # sides are the same size, so neither is broadcast (sort-merge, can spill).
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    a = a.repartition(width, "_g", "_s")
+    b = b.repartition(width, "_g2", "_s2")
     return a.join(b.hint("merge"), cond, "inner").select(F.col("_g").alias(group), *out)
 
 
