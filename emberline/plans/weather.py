@@ -103,15 +103,15 @@ def station_temperature_labels_job(spark: SparkSession, data_dir: str) -> DataFr
     return station_temperature_labels(load_table(spark, data_dir, "weather_obs"))
 
 
-def _extremes(obs: DataFrame, keys: list[Column]) -> DataFrame:
+def _extremes(obs: DataFrame, keys: list[str]) -> DataFrame:
+    """Lowest TMIN and highest TMAX in °F per ``keys``, in one aggregate."""
     value = parse_int_text("value")
     readings = (
         obs.where(F.col("element").isin("TMIN", "TMAX"))
         .select(*keys, "element", tenths_celsius_to_fahrenheit(value).alias("temp_f"))
         .where(F.col("temp_f").isNotNull())
     )
-    group_cols = readings.columns[: len(keys)]
-    return readings.groupBy(*group_cols).agg(
+    return readings.groupBy(*keys).agg(
         F.min(F.when(F.col("element") == "TMIN", F.col("temp_f"))).alias("min_temp_f"),
         F.max(F.when(F.col("element") == "TMAX", F.col("temp_f"))).alias("max_temp_f"),
     )
@@ -119,7 +119,7 @@ def _extremes(obs: DataFrame, keys: list[Column]) -> DataFrame:
 
 def station_temperature_range(obs: DataFrame) -> DataFrame:
     """Per station, lowest ``TMIN`` and highest ``TMAX`` in °F, in one pass."""
-    return _extremes(obs, [F.col("station_id")])
+    return _extremes(obs, ["station_id"])
 
 
 STATION_TEMPERATURE_RANGE_SQL = f"""
@@ -139,7 +139,7 @@ def station_yearly_extremes(obs: DataFrame) -> DataFrame:
     highest ``TMAX`` in °F; rows with an invalid date are ignored."""
     year = F.year(parse_yyyymmdd("obs_date"))
     dated = obs.withColumn("_year", year).where(F.col("_year").isNotNull())
-    out = _extremes(dated, [F.col("station_id"), F.col("_year")])
+    out = _extremes(dated, ["station_id", "_year"])
     return out.select("station_id", F.col("_year").cast("int").alias("year"), "min_temp_f", "max_temp_f")
 
 
