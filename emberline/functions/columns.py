@@ -19,6 +19,38 @@ SIGNED_DIGITS = r"^[+-]?[0-9]+$"
 EIGHT_DIGITS = r"^[0-9]{8}$"
 
 
+__all__ = [
+    "ASCII_NON_WORD",
+    "UNICODE_NON_WORD",
+    "SIGNED_DIGITS",
+    "EIGHT_DIGITS",
+    "split_regex",
+    "ascii_word_tokens",
+    "split_literal",
+    "trim_whitespace",
+    "is_blank",
+    "split_whitespace",
+    "lowercase",
+    "parse_int_text",
+    "parse_yyyymmdd",
+    "cast_text",
+    "array_element",
+    "array_length",
+    "array_tail_ids",
+    "tenths_celsius_to_fahrenheit",
+    "round_half_up",
+    "round_half_even",
+    "truncate_to_int",
+    "square_root",
+    "guarded_divide",
+    "other_of_pair",
+    "format_label",
+    "explode_array",
+    "utc_date",
+    "utc_year",
+]
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
