@@ -6,6 +6,8 @@ inside whole-stage code generation with no Python in the row path.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -67,8 +69,6 @@ def ascii_word_tokens(c: Column | str, unicode: bool = False) -> Column:
 
 def split_literal(c: Column | str, sep: str) -> Column:
     """Splits at every occurrence of the literal ``sep``, keeping empty fields."""
-    import re
-
     return F.split(_col(c), re.escape(sep), -1)
 
 
