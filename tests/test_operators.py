@@ -185,3 +185,14 @@ def test_text_inputs_load_into_tables(spark, tmp_path):
     (tmp_path / "h").mkdir()
     (tmp_path / "h" / "names.txt").write_text('1 "24-HOUR MAN/EMMANUEL"\n2 "3-D MAN/CHARLES CHAN"\n')
     assert read_text_table(spark, "heroes", str(tmp_path / "h")).count() == 2
+
+
+def test_dense_index_is_a_bijection_onto_a_range(spark):
+    from emberline.operators.ids import dense_index
+
+    # Sparse 64-bit ids, repeated and with a NULL, spread over several partitions.
+    ids = [(7 << 40) + 3, 12, 12, -5, 99_999_999_999, None, 12, 4]
+    df = spark.createDataFrame([(i,) for i in ids], "id bigint").repartition(3)
+    got = {r.id: r.ix for r in dense_index(df, "id", "ix").collect()}
+    assert set(got) == {i for i in ids if i is not None}
+    assert sorted(got.values()) == list(range(len(got)))
