@@ -137,6 +137,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--allow-missing-titles", action="store_true", help="NULL title for ids absent from the catalogue")
     p.add_argument("--master", help="Spark master URL (defaults to the launcher's)")
     p.add_argument("--rows", type=int, default=20, help="rows to print when --out is not given")
+    p.add_argument("--max-files-per-trigger", type=int, help="files per micro-batch for streaming jobs")
     p.add_argument("--table", choices=TABLE_NAMES, help="table to load with ingest")
     p.add_argument("--text", help="raw text input for ingest")
     return p
@@ -156,6 +157,8 @@ def run(argv: list[str] | None = None) -> int:
         result = _popular_movies_lookup(spark, args)
     elif args.job in STATEFUL_JOBS:
         result = STATEFUL_JOBS[args.job](spark, args.data, state_dir=args.state_dir)
+    elif args.job.startswith("streaming_"):
+        result = JOBS[args.job](spark, args.data, max_files_per_trigger=args.max_files_per_trigger)
     else:
         result = JOBS[args.job](spark, args.data)
     if args.out:

@@ -2,8 +2,8 @@
 
 Each ``*_stream`` function turns a streaming DataFrame into a streaming
 aggregation; the ``*_stream_job`` functions read an input table of the data folder
-as a file stream (``maxFilesPerTrigger`` bounds each micro-batch), run it until all
-available input is consumed, and return the final result as a batch DataFrame.
+as a file stream (``max_files_per_trigger`` bounds each micro-batch), run it until
+all available input is consumed, and return the final result as a batch DataFrame.
 Running totals are kept in the checkpointed state store, so a restarted query
 continues them.
 """
@@ -79,62 +79,62 @@ def _dirs(spark: SparkSession, label: str) -> tuple[str, str]:
     return _join(base, "out"), _join(base, "checkpoint")
 
 
-def streaming_rating_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_rating_histogram_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     sink, ckpt = _dirs(spark, "stream-histogram")
-    return run_changelog_to_end(rating_histogram_stream(stream_table(spark, data_dir, "ratings")), ["rating"], sink, ckpt)
+    return run_changelog_to_end(rating_histogram_stream(stream_table(spark, data_dir, "ratings", max_files_per_trigger)), ["rating"], sink, ckpt)
 
 
-def streaming_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_word_count_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     sink, ckpt = _dirs(spark, "stream-words")
-    return run_changelog_to_end(word_count_stream(stream_table(spark, data_dir, "book_lines")), ["word"], sink, ckpt)
+    return run_changelog_to_end(word_count_stream(stream_table(spark, data_dir, "book_lines", max_files_per_trigger)), ["word"], sink, ckpt)
 
 
-def streaming_customer_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_customer_spend_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     sink, ckpt = _dirs(spark, "stream-spend")
     return run_changelog_to_end(
-        customer_spend_stream(stream_table(spark, data_dir, "purchases")), ["customer_id"], sink, ckpt
+        customer_spend_stream(stream_table(spark, data_dir, "purchases", max_files_per_trigger)), ["customer_id"], sink, ckpt
     )
 
 
-def streaming_station_extremes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_station_extremes_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     sink, ckpt = _dirs(spark, "stream-stations")
     return run_changelog_to_end(
-        station_extremes_stream(stream_table(spark, data_dir, "weather_obs")), ["station_id"], sink, ckpt
+        station_extremes_stream(stream_table(spark, data_dir, "weather_obs", max_files_per_trigger)), ["station_id"], sink, ckpt
     )
 
 
-def streaming_daily_movie_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_daily_movie_counts_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     sink, ckpt = _dirs(spark, "stream-daily")
     return run_changelog_to_end(
-        daily_movie_counts_stream(stream_table(spark, data_dir, "ratings")), ["day", "movie_id"], sink, ckpt
+        daily_movie_counts_stream(stream_table(spark, data_dir, "ratings", max_files_per_trigger)), ["day", "movie_id"], sink, ckpt
     )
 
 
-def streaming_hourly_movie_counts_watermarked_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_hourly_movie_counts_watermarked_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     sink, ckpt = _dirs(spark, "stream-hourly")
     return run_changelog_to_end(
-        hourly_movie_counts_watermarked(stream_table(spark, data_dir, "ratings")),
+        hourly_movie_counts_watermarked(stream_table(spark, data_dir, "ratings", max_files_per_trigger)),
         ["window_start", "window_end", "movie_id"],
         sink,
         ckpt,
     )
 
 
-def streaming_popular_movies_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def streaming_popular_movies_job(spark: SparkSession, data_dir: str, k: int = 10, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running counts per movie kept by the stream; the top ``k`` with titles is read
     from the latest counts."""
     sink, ckpt = _dirs(spark, "stream-popular")
-    counts = run_changelog_to_end(movie_counts_stream(stream_table(spark, data_dir, "ratings")), ["movie_id"], sink, ckpt)
+    counts = run_changelog_to_end(movie_counts_stream(stream_table(spark, data_dir, "ratings", max_files_per_trigger)), ["movie_id"], sink, ckpt)
     winners = top_k(counts, "n", k, tie_break=["movie_id"])
     movies = load_table(spark, data_dir, "movies").select("movie_id", "title")
     named = join_broadcast_lookup(winners, movies, "movie_id", "title", on_missing="null")
     return named.select("movie_id", "title", "n").orderBy(F.col("n").desc(), F.col("movie_id").asc())
 
 
-def streaming_ratings_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_ratings_dedup_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     base = fresh_dir(spark, "stream-dedup")
     table, ckpt = _join(base, "table"), _join(base, "checkpoint")
-    start_append(ratings_dedup_stream(stream_table(spark, data_dir, "ratings")), table, ckpt).awaitTermination()
+    start_append(ratings_dedup_stream(stream_table(spark, data_dir, "ratings", max_files_per_trigger)), table, ckpt).awaitTermination()
     return spark.read.parquet(table)
 
 
