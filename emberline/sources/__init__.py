@@ -11,6 +11,7 @@ from emberline.sources.files import (
     sink_csv,
     sink_text,
 )
+from emberline.sources.ingest import ingest_text_table, read_text_table
 from emberline.sources.tables import SCHEMAS, TABLE_NAMES, load_table, stream_table
 
 __all__ = [
@@ -27,4 +28,6 @@ __all__ = [
     "sink_csv",
     "sink_text",
     "parse_lines",
+    "read_text_table",
+    "ingest_text_table",
 ]
