@@ -86,3 +86,13 @@ def test_watermarked_counts_keep_rows_within_the_delay(spark, tmp_path):
     )
     got = {r.window_start.hour: r.n for r in result.select(F.col("window_start"), "n").collect()}
     assert got[4] == 1 and got[5] == 1 and got[0] in (2, 3)
+
+
+def test_many_micro_batches_reach_the_batch_answer(spark, tmp_path):
+    data_dir = tmp_path / "tables"
+    rows = [(u, m, (u + m) % 6 if (u + m) % 7 else None, _ts(u + m / 10)) for u in range(12) for m in range(5)]
+    for i in range(4):
+        part = rows[i::4]
+        spark.createDataFrame(part, RATINGS_SCHEMA).coalesce(1).write.mode("append").parquet(str(data_dir / "ratings.parquet"))
+    result = jobs.streaming_rating_histogram_job(spark, str(data_dir), max_files_per_trigger=1)
+    assert_same(result, ratings.rating_histogram(spark.read.parquet(str(data_dir / "ratings.parquet"))))
