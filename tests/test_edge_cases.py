@@ -246,3 +246,16 @@ def test_quality_splits_write_both_tables_in_one_pass(spark, tmp_path):
     assert [tuple(x) for x in weather.read_cleaned_weather(spark, cleaned).collect()] == [("S1", datetime.date(2020, 1, 1), "TMIN", 12)]
     raw = sorted(tuple(x) for x in weather.read_quarantined_weather(spark, quarantine).collect())
     assert raw == [("S1", "20200230", "TMAX", "5", None, None, "K", None), ("S2", "20200102", "PRCP", "n/a", "x", None, "K", "0700")]
+
+
+def test_late_report_follows_file_then_row_order(spark, tmp_path):
+    def ts(h):
+        return T0 + datetime.timedelta(hours=h)
+
+    folder = str(tmp_path / "ratings")
+    # Made-up arrivals: the first file runs to hour 10, the second starts 3 hours behind.
+    spark.createDataFrame([(1, 1, 3, ts(0)), (2, 1, 3, ts(10)), (3, 1, 3, ts(9.5))], RATINGS).coalesce(1).write.parquet(f"{folder}/part=a")
+    spark.createDataFrame([(4, 1, 3, ts(7)), (5, 1, 3, ts(12)), (6, 1, 3, ts(10.5))], RATINGS).coalesce(1).write.parquet(f"{folder}/part=b")
+    r = spark.read.schema(RATINGS).parquet(f"{folder}/part=a", f"{folder}/part=b")
+    got = sorted((x.user_id, x.lag_seconds) for x in ratings.late_ratings_report(r, block_rows=2).collect())
+    assert got == [(4, 3 * 3600), (6, int(1.5 * 3600))]
