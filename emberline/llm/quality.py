@@ -28,9 +28,10 @@ CENTRAL_SHARE = 0.75
 STEPS = 3
 #: Squared Mahalanobis distance from which on a document is rejected. Texts are no normal
 #: distribution, so this lies well beyond the usual quantiles for four dimensions.
-MAX_DISTANCE = 60.0
+MAX_DISTANCE = 35.0
 #: Least standard deviation of each feature: smaller differences are no reason to reject.
-FLOORS = {"word_length": 0.1, "symbols": 0.1, "dup_lines": 0.1, "repeats": 0.1}
+#: Those of repeats let a heading that a short text has twice pass.
+FLOORS = {"word_length": 0.1, "symbols": 0.1, "dup_lines": 0.15, "repeats": 0.15}
 #: Groups of fewer documents take the estimate of all documents together.
 MIN_GROUP = 50
 

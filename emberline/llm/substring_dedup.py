@@ -17,11 +17,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm.common import documents, stored, text_slices
+from emberline.llm.common import documents, free_name, stored, text_slices
+from emberline.llm.exact_dedup import one_spaced
 from emberline.llm.tokens import Words, find_words, window_hashes
 
 WINDOW_WORDS = 13
@@ -96,45 +98,65 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int =
     return found.join(first, "hash").where("doc_id > least").select("doc_id", "first_word")
 
 
+def _cut(text: str, repeats: np.ndarray, window: int) -> tuple[int, int, str]:
+    """Counts of words and of removed words, and the text without the latter. What stays in
+    one stretch keeps its white space; a line break stands for each passage cut out."""
+    words = find_words(pa.array([text]))
+    n = len(words.starts)
+    steps = np.zeros(n + window + 1, dtype=np.int64)
+    np.add.at(steps, repeats, 1)
+    np.add.at(steps, repeats + window, -1)
+    stays = np.concatenate([[False], np.cumsum(steps)[:n] == 0, [False]])
+    edges = np.flatnonzero(stays[1:] != stays[:-1])
+    raw = words.data.tobytes()
+    parts = [raw[words.starts[a] : words.ends[b - 1]] for a, b in zip(edges[::2], edges[1::2], strict=True)]
+    return n, n - int(stays.sum()), b"\n".join(parts).decode()
+
+
 def strip_repeats(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
-    """Every document without its repeated passages: ``doc_id, n_words, n_removed, kept``,
-    where ``kept`` is the words that stay, joined by one space.
+    """Every document with all its columns, its text without repeated passages, and two more
+    columns: ``n_words`` and ``n_removed``, its words before and those removed.
 
-    A null text has no words. Rows that repeat an id count as one document, which repeats
-    nothing of itself, and lose the same words. An empty table gives no rows.
+    A null text has no words and stays null; a text that is repeated as a whole becomes
+    empty. Rows that repeat an id count as one document, which repeats nothing of itself.
+    An empty table gives no rows.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    key, places = free_name(docs, "marked_id"), free_name(docs, "places")
     marks = (
-        repeated_windows(docs, window, anchor)
-        .groupBy("doc_id")
-        .agg(F.collect_set("first_word").alias("repeats"))
+        repeated_windows(own, window, anchor)
+        .groupBy(F.col("doc_id").alias(key))
+        .agg(F.sort_array(F.collect_set("first_word")).alias(places))
     )
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            rows = []
-            for text, repeats in zip(part.column("text").to_pylist(), part.column("repeats"), strict=True):
-                words = (text or "").encode().split()
-                kept = words
-                if repeats.is_valid:
-                    ends = np.zeros(len(words) + window + 1, dtype=np.int64)
-                    begins = repeats.values.to_numpy()
-                    begins = begins[begins < len(words)]
-                    ends[begins] += 1
-                    ends[begins + window] -= 1
-                    stay = np.cumsum(ends)[: len(words)] == 0
-                    kept = [words[i] for i in np.flatnonzero(stay)]
-                rows.append((len(words), len(words) - len(kept), b" ".join(kept)))
-            n, removed, kept = zip(*rows, strict=True)
-            yield pa.record_batch(
-                [part.column("doc_id"), pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
-                names=["doc_id", "n_words", "n_removed", "kept"],
-            )
-
-    return docs.join(marks, "doc_id", "left").mapInArrow(run, "doc_id long, n_words long, n_removed long, kept string")
+    @F.pandas_udf("n_words long, n_removed long, text string")
+    def cut(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, at in zip(texts, repeats, strict=True):
+            if at is None:
+                rows.append((len((text or "").encode().split()), 0, text))
+            else:
+                rows.append(_cut(text or "", np.asarray(at, dtype=np.int64), window))
+        return pd.DataFrame(rows, columns=["n_words", "n_removed", "text"])
+
+    result = free_name(docs, "cut")
+    joined = docs.join(marks, docs["doc_id"] == F.col(key), "left").withColumn(result, cut("text", places))
+    return joined.select(
+        *[F.col(f"`{result}`.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
+        F.col(f"`{result}`.n_words"),
+        F.col(f"`{result}`.n_removed"),
+    )
+
+
+def drop_repeats(docs: DataFrame) -> DataFrame:
+    """The documents without repeated passages, with the columns they had. ``n_chars``, where
+    there is one, is the new length of the text."""
+    stripped = strip_repeats(docs).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return stripped.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else stripped
 
 
 def substring_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's count of words and of removed words, with a digest of what stays."""
-    kept = strip_repeats(documents(spark, folder))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    stripped = strip_repeats(documents(spark, folder).select("doc_id", "text"))
+    words = F.btrim(one_spaced(F.col("text")))
+    return stripped.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
