@@ -82,17 +82,18 @@ class Words:
         return scramble(sums)
 
 
-def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All texts in UTF-8, each followed by one space (null: only that), and where each begins."""
+def text_bytes(texts: pa.Array, tail: bytes = b" ") -> tuple[np.ndarray, np.ndarray]:
+    """All texts in UTF-8, each followed by ``tail`` (null: only that), and where each begins."""
     raw = [b"" if t is None else t for t in texts.cast(pa.large_binary()).to_pylist()]
     begins = np.zeros(len(raw) + 1, dtype=np.int64)
-    np.cumsum([len(t) + 1 for t in raw], out=begins[1:])
-    return np.frombuffer(b" ".join([*raw, b""]), dtype=np.uint8), begins
+    np.cumsum([len(t) + len(tail) for t in raw], out=begins[1:])
+    return np.frombuffer(tail.join([*raw, b""]), dtype=np.uint8), begins
 
 
-def find_words(texts: pa.Array, lower: bool = False) -> Words:
-    """The words of an Arrow column of strings, A-Z in lower case if asked for."""
-    data, begins = text_bytes(texts)
+def find_words(texts: pa.Array, lower: bool = False, tail: bytes = b" ") -> Words:
+    """The words of an Arrow column of strings, A-Z in lower case if asked for. ``tail``
+    follows each text; it ends in white space."""
+    data, begins = text_bytes(texts, tail)
     if lower:
         data = TO_LOWER[data]
     inside = np.zeros(len(data) + 1, dtype=np.int8)
