@@ -169,11 +169,8 @@ def judged(docs: DataFrame) -> DataFrame:
         rows.join(large, "kind", "left").withColumn("kind", F.when(F.col("large") == 1, F.col("kind")).otherwise("")).drop("large"),
         "text-features",
     )
-    sound = grouped.where(~F.col("base_failed")).select("kind", *FLOORS)
-    every = sound.withColumn("kind", F.lit(""))
-    estimates = _central(sound.where("kind <> ''"), ["kind"], CENTRAL_SHARE).unionByName(
-        _central(every, ["kind"], CENTRAL_SHARE)
-    )
+    both = F.explode(F.array_distinct(F.array("kind", F.lit("")))).alias("kind")
+    estimates = _central(grouped.where(~F.col("base_failed")).select(both, *FLOORS), ["kind"], CENTRAL_SHARE)
     far = F.coalesce(_distance() > MAX_DISTANCE, F.lit(False))
     return grouped.join(estimates, "kind", "left").select(
         "doc_id",
