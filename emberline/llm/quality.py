@@ -146,7 +146,7 @@ def _central(rows: DataFrame, by: list[str], share: float) -> DataFrame:
     estimate = stored(middle.drop(*[f"q{i}" for i in range(len(names))]), "centre")
     for _ in range(STEPS):
         near = rows.join(estimate, by).select(*by, *names, _distance().alias("distance"))
-        limits = near.groupBy(*by).agg(F.percentile_approx("distance", share, 1000).alias("limit"))
+        limits = stored(near.groupBy(*by).agg(F.percentile_approx("distance", share, 1000).alias("limit")), "limits")
         estimate = stored(_moments(near.join(limits, by).where("distance <= limit"), by), "centre")
     return estimate
 
@@ -164,7 +164,8 @@ def judged(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = counts.withColumns({**_features(), "base_failed": failed})
     sound = rows.where(~F.col("base_failed"))
-    large = sound.groupBy("kind").count().where(F.col("count") >= MIN_GROUP).select("kind", F.lit(1).alias("large"))
+    counted = sound.groupBy("kind").count().where(F.col("count") >= MIN_GROUP)
+    large = stored(counted.select("kind", F.lit(1).alias("large")), "large-groups")
     grouped = stored(
         rows.join(large, "kind", "left").withColumn("kind", F.when(F.col("large") == 1, F.col("kind")).otherwise("")).drop("large"),
         "text-features",
