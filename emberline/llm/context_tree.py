@@ -68,7 +68,7 @@ def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Zeros and ones met at each of the 255 binary decisions, from counts of bytes."""
     sums, zeros, ones = counts.astype(np.float64), [], []
     for _ in range(8):
-        pairs = sums.reshape(len(counts), -1, 2)
+        pairs = sums.reshape(len(counts), sums.shape[1] // 2, 2)
         zeros.insert(0, pairs[:, :, 0])
         ones.insert(0, pairs[:, :, 1])
         sums = pairs.sum(axis=2)
@@ -88,7 +88,7 @@ def _byte_scores(ones: np.ndarray) -> np.ndarray:
     scores, at = np.zeros((len(ones), 1)), 0
     for level in range(8):
         p = ones[:, at : at + (1 << level)]
-        scores = np.stack([scores + np.log10(1 - p), scores + np.log10(p)], axis=2).reshape(len(ones), -1)
+        scores = np.stack([scores + np.log10(1 - p), scores + np.log10(p)], axis=2).reshape(len(ones), 2 << level)
         at += 1 << level
     return scores.astype(np.float32)
 

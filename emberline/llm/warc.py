@@ -135,7 +135,9 @@ class WarcReader(DataSourceReader):
                     found += [Archive(name) for name in json.loads(file.read())]
         return found
 
-    def read(self, partition: Archive) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: Archive | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # what Spark passes where there are no files
+            return
         system, root = located(self.path)
         schema, rows, held = pa.schema(ARROW_FIELDS), [], 0
         with system.open_input_file(f"{root}/{partition.name}") as file:
