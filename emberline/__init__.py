@@ -6,7 +6,7 @@ Subpackages:
 - ``functions``: column expressions (tokenising, lenient parsing, unit conversion,
   rounding).
 - ``operators``: relational building blocks, graph search, item similarity and
-  frequency sketches.
+  approximate counts.
 - ``plans``: end-to-end jobs over the input tables.
 - ``streaming``: the same analyses as Structured Streaming queries with durable
   state and exactly-once sinks.

@@ -80,7 +80,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "hero_degree_distribution": heroes.hero_degree_distribution_job,
     "hero_neighbour_lists": heroes.hero_neighbour_lists_job,
     "edges_into_hero_count": heroes.edges_into_hero_count_job,
-    "bfs_seed": heroes.bfs_seed_job,
     "movie_similarity": recommendations.movie_similarity_job,
     "similar_movies_all": recommendations.similar_movies_all_job,
     "co_rating_pairs": recommendations.co_rating_pairs_job,
@@ -89,8 +88,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "approx_similar_movies_hashing": recommendations.approx_similar_movies_hashing_job,
     "rating_prediction_model": factors.rating_prediction_model_job,
     "user_top_movie_recommendations": factors.user_top_movie_recommendations_job,
-    "streaming_rating_histogram": streaming.streaming_rating_histogram_job,
-    "streaming_ratings_dedup": streaming.streaming_ratings_dedup_job,
     "streaming_daily_movie_counts": streaming.streaming_daily_movie_counts_job,
     "streaming_hourly_movie_counts_watermarked": streaming.streaming_hourly_movie_counts_watermarked_job,
     "streaming_word_count": streaming.streaming_word_count_job,
@@ -111,6 +108,13 @@ STATEFUL_JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+# Streaming jobs that continue from the --state-dir of an earlier run.
+CONTINUED_STREAMS: dict[str, Callable[..., DataFrame]] = {
+    "streaming_rating_histogram": streaming.streaming_rating_histogram_job,
+    "streaming_ratings_dedup": streaming.streaming_ratings_dedup_job,
+}
+
+
 def _similar_movies(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return recommendations.similar_movies_job(spark, args.data, movie_id=args.movie_id)
 
@@ -126,13 +130,13 @@ def _popular_movies_lookup(spark: SparkSession, args: argparse.Namespace) -> Dat
 
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="emberline", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-    names = sorted([*JOBS, *STATEFUL_JOBS, "similar_movies", "popular_movies_lookup", "ingest"])
+    names = sorted([*JOBS, *STATEFUL_JOBS, *CONTINUED_STREAMS, "similar_movies", "popular_movies_lookup", "ingest"])
     p.add_argument("job", choices=names)
     p.add_argument("--data", required=True, help="folder holding the input tables as <name>.parquet")
     p.add_argument("--out", help="write the result here instead of printing it")
     p.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     p.add_argument("--movie-id", type=int, default=recommendations.ANCHOR_MOVIE, help="movie for similar_movies")
-    p.add_argument("--state-dir", help="durable search state; reuse it to resume a stopped search")
+    p.add_argument("--state-dir", help="durable state of a search or stream; reuse it to resume a stopped one")
     p.add_argument("--catalogue-latin1", help="Latin-1, pipe-delimited id|title catalogue for the lookup")
     p.add_argument("--allow-missing-titles", action="store_true", help="NULL title for ids absent from the catalogue")
     p.add_argument("--master", help="Spark master URL (defaults to the launcher's)")
@@ -157,6 +161,9 @@ def run(argv: list[str] | None = None) -> int:
         result = _popular_movies_lookup(spark, args)
     elif args.job in STATEFUL_JOBS:
         result = STATEFUL_JOBS[args.job](spark, args.data, state_dir=args.state_dir)
+    elif args.job in CONTINUED_STREAMS:
+        job = CONTINUED_STREAMS[args.job]
+        result = job(spark, args.data, max_files_per_trigger=args.max_files_per_trigger, state_dir=args.state_dir)
     elif args.job.startswith("streaming_"):
         result = JOBS[args.job](spark, args.data, max_files_per_trigger=args.max_files_per_trigger)
     else:

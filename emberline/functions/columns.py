@@ -17,8 +17,8 @@ ASCII_NON_WORD = r"[^A-Za-z0-9_]+"
 # The same with Unicode letters and digits counted as word characters.
 UNICODE_NON_WORD = r"(?U)\W+"
 # An integer written as an optional sign followed by digits.
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-EIGHT_DIGITS = r"^[0-9]{8}$"
+SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
+EIGHT_DIGITS = r"\A[0-9]{8}\z"
 
 
 __all__ = [
@@ -91,18 +91,18 @@ def lowercase(c: Column | str) -> Column:
     return F.lower(_col(c))
 
 
-def parse_int_text(c: Column | str, strict: bool = False) -> Column:
-    """Integer from text that is, after trimming spaces, an optional sign and digits.
+def parse_int_text(c: Column | str, strict: bool = False, data_type: str = "int") -> Column:
+    """Whole number from text that is, after trimming spaces, an optional sign and digits.
 
-    Anything else (empty, decimals, words, values outside the int range) is NULL;
-    with ``strict`` such text raises instead.
+    Anything else (empty, decimals, words, a line break at the end, values outside the
+    range of ``data_type``) is NULL; with ``strict`` such text raises instead.
     """
     trimmed = F.trim(_col(c))
-    parsed = trimmed.try_cast("int")
+    parsed = trimmed.try_cast(data_type)
     valid = trimmed.rlike(SIGNED_DIGITS) & parsed.isNotNull()
     if strict:
-        return F.when(_col(c).isNull(), F.lit(None).cast("int")).when(valid, parsed).otherwise(
-            F.raise_error(F.concat(F.lit("not an integer: "), _col(c))).cast("int")
+        return F.when(_col(c).isNull(), F.lit(None).cast(data_type)).when(valid, parsed).otherwise(
+            F.raise_error(F.concat(F.lit("not an integer: "), _col(c))).cast(data_type)
         )
     return F.when(valid, parsed)
 

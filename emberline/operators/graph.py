@@ -90,6 +90,17 @@ class SearchState:
         return _join(self.root, f"level={d}")
 
 
+def _same_request(root: str, edges: DataFrame, *asked: object) -> None:
+    """Notes what a state folder is for, or fails if it holds the state of something else."""
+    spark, prefix = edges.sparkSession, _join(root, "request")
+    own = repr((sorted(edges.inputFiles()), *asked))
+    known = committed(spark, prefix)
+    if known is None:
+        commit_parquet(spark.range(1).select(F.lit(own).alias("request")), prefix)
+    elif spark.read.parquet(known).first()["request"] != own:
+        raise ValueError(f"{root} holds the state of another search or of other input; use a new folder")
+
+
 def multi_source_bfs(
     edges: DataFrame,
     sources: DataFrame,
@@ -114,6 +125,9 @@ def multi_source_bfs(
     """
     spark = edges.sparkSession
     state = SearchState(state_dir or fresh_dir(spark, "bfs"))
+    if state_dir:
+        asked = sources.select(F.col("source").cast("bigint").alias("source")).distinct()
+        _same_request(state.root, edges, asked.agg(F.count("*"), F.bit_xor(F.xxhash64("source"))).first(), target)
     edges_path = committed(spark, state.edges) or commit_parquet(
         edges.where(F.col("dst").isNotNull() & F.col("src").isNotNull()).select("src", "dst"), state.edges
     )
@@ -188,13 +202,6 @@ def bfs_distances(
     return levels.select("hero_id", F.col("distance").cast("int").alias("distance"), "in_edges")
 
 
-def bfs_seed(edges: DataFrame, source: int) -> DataFrame:
-    """Initial search state: the source alone at distance 0, whatever the edges hold."""
-    return edges.agg(F.count(F.lit(1)).alias("_n")).select(
-        F.lit(source).cast("bigint").alias("hero_id"), F.lit(0).alias("distance")
-    )
-
-
 def bfs_expand(frontier: DataFrame, edges: DataFrame, distance: int) -> DataFrame:
     """One candidate ``(hero_id, distance)`` per edge leaving the frontier, repeats kept."""
     return frontier.select(F.col("hero_id").alias("src")).join(edges.where(F.col("dst").isNotNull()), "src").select(
@@ -263,6 +270,8 @@ def connected_components(edges: DataFrame, state_dir: str | None = None) -> Data
     """
     spark = edges.sparkSession
     root = state_dir or fresh_dir(spark, "components")
+    if state_dir:
+        _same_request(root, edges, "components")
     links_prefix = _join(root, "links")
     links_path = committed(spark, links_prefix)
     if links_path is None:

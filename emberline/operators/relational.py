@@ -10,11 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-import pandas as pd
-
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from emberline.functions.columns import cast_text
 
@@ -295,45 +292,7 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-# ------------------------------------------------ UDF surface and observations
-
-
-def udf_broadcast_lookup(
-    df: DataFrame,
-    key: str,
-    mapping: DataFrame,
-    key_col: str,
-    value_col: str,
-    out: str,
-    on_missing: str = "error",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Looks ``key`` up in a broadcast dictionary through an Arrow-batched Python UDF.
-
-    The dictionary is built from ``mapping`` (duplicates keep the greatest value)
-    only after a count proves it within ``max_rows``. Prefer
-    ``join_broadcast_lookup``, which stays inside the JVM; this form exists for
-    lookups that need arbitrary Python per key.
-    """
-    spark: SparkSession = df.sparkSession
-    reduced = pick_one_per_key(mapping, key_col, value_col)
-    n = reduced.count()
-    if n > max_rows:
-        raise ValueError(f"lookup table has {n} rows, more than the broadcast bound {max_rows}")
-    table = {r[0]: r[1] for r in reduced.toLocalIterator()}
-    shared = spark.sparkContext.broadcast(table)
-    strict = on_missing == "error"
-
-    @F.pandas_udf(T.StringType())
-    def lookup(keys: pd.Series) -> pd.Series:
-        d = shared.value
-        if strict:
-            missing = keys[~keys.isin(list(d.keys())) & keys.notna()]
-            if len(missing):
-                raise KeyError(f"unknown key {missing.iloc[0]}")
-        return keys.map(d)
-
-    return df.withColumn(out, lookup(F.col(key)))
+# ---------------------------------------------------------------- observations
 
 
 def observe_count(df: DataFrame, predicate: Column, name: str = "matches") -> tuple[DataFrame, Observation]:

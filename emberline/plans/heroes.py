@@ -17,7 +17,6 @@ from emberline.operators.graph import (
     bfs_expand,
     bfs_merge,
     bfs_progress,
-    bfs_seed,
     connected_components,
     degrees_of_separation,
     edge_list,
@@ -180,10 +179,6 @@ def hero_bfs_progress_job(spark: SparkSession, data_dir: str, state_dir: str | N
     return bfs_progress(levels, vertex_degree(links))
 
 
-def bfs_seed_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bfs_seed(edge_list(_links(spark, data_dir)), SOURCE_HERO)
-
-
 def bfs_expand_round_two_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Second-round candidates: one per edge leaving a hero one hop from the source."""
     edges = edge_list(_links(spark, data_dir))
@@ -256,8 +251,6 @@ SELECT CAST(5306 AS BIGINT) AS source, CAST(14 AS BIGINT) AS target,
          WHERE e.dst = 14 AND dist.distance = (SELECT distance FROM hit) - 1) END AS BIGINT) AS directions
 """
 
-BFS_SEED_SQL = "SELECT CAST(5306 AS BIGINT) AS hero_id, 0 AS distance"
-
 BFS_EXPAND_ROUND_TWO_SQL = _EDGES_SQL + """
 SELECT e.dst AS hero_id, 2 AS distance FROM e JOIN dist ON dist.hero_id = e.src WHERE dist.distance = 1
 """

@@ -34,7 +34,7 @@ def _element_matches(element: str, match: str) -> Column:
 
 def temperature_readings(obs: DataFrame, element: str, match: str = "exact") -> DataFrame:
     """``(station_id, temp_f)`` for rows of ``element`` whose value is a valid integer."""
-    value = parse_int_text("value")
+    value = parse_int_text("value", data_type="double")
     return (
         obs.where(_element_matches(element, match))
         .select("station_id", value.alias("_v"))
@@ -53,8 +53,8 @@ def station_max_temperature(obs: DataFrame, match: str = "exact") -> DataFrame:
     return temperature_readings(obs, "TMAX", match).groupBy("station_id").agg(F.max("temp_f").alias("max_temp_f"))
 
 
-_VALID_VALUE_SQL = "regexp_full_match(trim(value), '[+-]?[0-9]+') AND TRY_CAST(trim(value) AS INTEGER) IS NOT NULL"
-_TEMP_F_SQL = "CAST(TRY_CAST(trim(value) AS INTEGER) AS DOUBLE) * 0.1 * 1.8 + 32"
+_VALID_VALUE_SQL = "regexp_full_match(trim(value), '[+-]?[0-9]+')"
+_TEMP_F_SQL = "TRY_CAST(trim(value) AS DOUBLE) * 0.1 * 1.8 + 32"
 
 STATION_MIN_TEMPERATURE_SQL = f"""
 SELECT station_id, min({_TEMP_F_SQL}) AS min_temp_f FROM weather_obs
@@ -105,7 +105,7 @@ def station_temperature_labels_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def _extremes(obs: DataFrame, keys: list[str]) -> DataFrame:
     """Lowest TMIN and highest TMAX in °F per ``keys``, in one aggregate."""
-    value = parse_int_text("value")
+    value = parse_int_text("value", data_type="double")
     readings = (
         obs.where(F.col("element").isin("TMIN", "TMAX"))
         .select(*keys, "element", tenths_celsius_to_fahrenheit(value).alias("temp_f"))

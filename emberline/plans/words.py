@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from emberline.functions.columns import ascii_word_tokens
 from emberline.operators.relational import top_k
-from emberline.operators.sketches import heavy_hitters
 from emberline.sources.files import scan_text
 from emberline.sources.tables import load_table
 
@@ -86,16 +85,15 @@ def approx_distinct_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_distinct_words(load_table(spark, data_dir, "book_lines").select("value"))
 
 
-def approx_top_words(lines: DataFrame, k: int = 100, capacity: int = 2000) -> DataFrame:
-    """The ``k`` most frequent non-empty words found with bounded per-task counters.
+def approx_top_words(lines: DataFrame, k: int = 100, capacity: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent non-empty words, estimated in one pass.
 
-    Each task keeps a Misra-Gries summary of at most ``capacity`` counters; the
-    summaries merge by addition. Any word more frequent than a
-    ``1 / (capacity + 1)`` share of all tokens is guaranteed a counter. The
-    candidates are then counted exactly in a second pass over a broadcast set of
-    at most ``2k`` words.
+    Each task keeps a sketch of at most ``capacity`` words. A count is exact while the
+    vocabulary fits, and otherwise off by a few times the number of tokens over
+    ``capacity`` at most.
     """
-    return heavy_hitters(words(lines, drop_empty=True), "word", k, capacity)
+    top = words(lines, drop_empty=True).agg(F.call_function("approx_top_k", F.col("word"), F.lit(k), F.lit(capacity)).alias("top"))
+    return top.select(F.inline("top")).toDF("word", "n").orderBy(F.col("n").desc(), "word")
 
 
 def approx_top_words_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def customer_spend_stream(purchases: DataFrame) -> DataFrame:
 
 
 def station_extremes_stream(obs: DataFrame) -> DataFrame:
-    temp = tenths_celsius_to_fahrenheit(parse_int_text("value"))
+    temp = tenths_celsius_to_fahrenheit(parse_int_text("value", data_type="double"))
     readings = obs.where(F.col("element").isin("TMIN", "TMAX")).select("station_id", "element", temp.alias("temp_f"))
     return readings.where(F.col("temp_f").isNotNull()).groupBy("station_id").agg(
         F.min(F.when(F.col("element") == "TMIN", F.col("temp_f"))).alias("min_temp_f"),
@@ -74,13 +74,18 @@ def ratings_dedup_stream(ratings: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- jobs
 
 
-def _dirs(spark: SparkSession, label: str) -> tuple[str, str]:
-    base = fresh_dir(spark, label)
+def _dirs(spark: SparkSession, label: str, state_dir: str | None = None) -> tuple[str, str]:
+    """Folders of the results and of the stream's progress: new ones, or those of
+    ``state_dir``, where a job that was stopped goes on."""
+    base = state_dir or fresh_dir(spark, label)
     return _join(base, "out"), _join(base, "checkpoint")
 
 
-def streaming_rating_histogram_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    sink, ckpt = _dirs(spark, "stream-histogram")
+def streaming_rating_histogram_job(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, state_dir: str | None = None
+) -> DataFrame:
+    """Running totals; with the ``state_dir`` of an earlier run only new files are read."""
+    sink, ckpt = _dirs(spark, "stream-histogram", state_dir)
     return run_changelog_to_end(rating_histogram_stream(stream_table(spark, data_dir, "ratings", max_files_per_trigger)), ["rating"], sink, ckpt)
 
 
@@ -111,13 +116,15 @@ def streaming_daily_movie_counts_job(spark: SparkSession, data_dir: str, max_fil
 
 
 def streaming_hourly_movie_counts_watermarked_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    sink, ckpt = _dirs(spark, "stream-hourly")
-    return run_changelog_to_end(
-        hourly_movie_counts_watermarked(stream_table(spark, data_dir, "ratings", max_files_per_trigger)),
-        ["window_start", "window_end", "movie_id"],
-        sink,
-        ckpt,
-    )
+    return hourly_counts_to_end(stream_table(spark, data_dir, "ratings", max_files_per_trigger))
+
+
+def hourly_counts_to_end(ratings: DataFrame) -> DataFrame:
+    """Hourly counts after all of the stream has been read. A watermark acts between
+    micro-batches, so rows are dropped as late only if the stream comes in several."""
+    sink, ckpt = _dirs(ratings.sparkSession, "stream-hourly")
+    keys = ["window_start", "window_end", "movie_id"]
+    return run_changelog_to_end(hourly_movie_counts_watermarked(ratings), keys, sink, ckpt)
 
 
 def streaming_popular_movies_job(spark: SparkSession, data_dir: str, k: int = 10, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -131,9 +138,11 @@ def streaming_popular_movies_job(spark: SparkSession, data_dir: str, k: int = 10
     return named.select("movie_id", "title", "n").orderBy(F.col("n").desc(), F.col("movie_id").asc())
 
 
-def streaming_ratings_dedup_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    base = fresh_dir(spark, "stream-dedup")
-    table, ckpt = _join(base, "table"), _join(base, "checkpoint")
+def streaming_ratings_dedup_job(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, state_dir: str | None = None
+) -> DataFrame:
+    """Distinct events; with the ``state_dir`` of an earlier run those seen then stay known."""
+    table, ckpt = _dirs(spark, "stream-dedup", state_dir)
     start_append(ratings_dedup_stream(stream_table(spark, data_dir, "ratings", max_files_per_trigger)), table, ckpt).awaitTermination()
     return spark.read.parquet(table)
 

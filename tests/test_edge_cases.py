@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.columns import parse_int_text, parse_yyyymmdd
 from emberline.operators import graph
-from emberline.operators.relational import join_broadcast_lookup, top_k, udf_broadcast_lookup
+from emberline.operators.relational import join_broadcast_lookup, top_k
 from emberline.operators.similarity import anchored_similarity, co_rating_pairs, movie_similarity
 from emberline.plans import heroes, people, purchases, ratings, weather, words
 
@@ -83,8 +83,6 @@ def test_join_is_not_a_lookup(spark):
         ratings.popular_movies_lookup(r, m, on_missing="error").collect()
     ok = join_broadcast_lookup(r.where("movie_id = 1"), m, "movie_id", "title", on_missing="error")
     assert {x.title for x in ok.collect()} == {"b"}
-    via_udf = udf_broadcast_lookup(r, "movie_id", m, "movie_id", "title", "title", on_missing="null")
-    assert sorted((x.movie_id, x.title) for x in via_udf.collect()) == [(1, "b"), (1, "b"), (2, None)]
 
 
 def test_catalog_dedup_prefers_greatest_non_null_title(spark):
@@ -209,11 +207,11 @@ def test_quality_split_keeps_every_row(spark):
     assert sorted(x.reason for x in bad.collect()) == ["null_rating", "rating_out_of_range", "rating_out_of_range"]
 
 
-def test_heavy_hitters_equal_exact_top_words(spark):
+def test_approx_top_words_are_exact_while_all_words_fit(spark):
     text = ["a b c a a", "b a z", "q r s t u v w"] * 50 + ["c c c c"]
     df = spark.createDataFrame([(x,) for x in text], "value string").repartition(4)
     exact = [tuple(r) for r in words.top_words(df, 3).collect()]
-    approx = [tuple(r) for r in words.approx_top_words(df, 3, capacity=4).collect()]
+    approx = [tuple(r) for r in words.approx_top_words(df, 3, capacity=100).collect()]
     assert approx == exact
 
 
@@ -259,3 +257,25 @@ def test_late_report_follows_file_then_row_order(spark, tmp_path):
     r = spark.read.schema(RATINGS).parquet(f"{folder}/part=a", f"{folder}/part=b")
     got = sorted((x.user_id, x.lag_seconds) for x in ratings.late_ratings_report(r, block_rows=2).collect())
     assert got == [(4, 3 * 3600), (6, int(1.5 * 3600))]
+
+
+def test_whole_numbers_in_station_readings(spark):
+    """Made-up readings: large values count, a line break at the end does not belong to a number."""
+    values = ["3000000000", "12\n", " -5 ", "3.5", ""]
+    obs = spark.createDataFrame([(f"S{i}", "20200101", "TMIN", v) for i, v in enumerate(values)], "station_id string, obs_date string, element string, value string")
+    found = {r.station_id: r.min_temp_f for r in weather.station_min_temperature(obs).collect()}
+    assert found == {"S0": 3000000000 * 0.1 * 1.8 + 32, "S2": -5 * 0.1 * 1.8 + 32}
+    parsed = obs.select(parse_int_text("value")).collect()
+    assert [r[0] for r in parsed] == [None, None, -5, None, None]
+
+
+def test_search_state_of_another_request_is_refused(spark, tmp_path):
+    path = str(tmp_path / "edges")
+    spark.createDataFrame([(1, 2), (2, 3), (9, 1)], "src bigint, dst bigint").write.parquet(path)
+    edges, state = spark.read.parquet(path), str(tmp_path / "state")
+    first = sorted(map(tuple, graph.bfs_distances(edges, 1, state_dir=state).collect()))
+    assert sorted(map(tuple, graph.bfs_distances(edges, 1, state_dir=state).collect())) == first
+    with pytest.raises(ValueError, match="another search"):
+        graph.bfs_distances(edges, 9, state_dir=state)
+    with pytest.raises(ValueError, match="another search"):
+        graph.connected_components(edges, state_dir=state)

@@ -206,14 +206,3 @@ def test_broadcast_only_under_the_bound(spark, data_root):
     over = R.join_broadcast_lookup(counts, movies, "movie_id", "title", "null", max_rows=0)
     assert "BroadcastExchange" in _plan(small)
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, over.collect()))
-
-
-def test_heavy_hitters_with_a_dominant_value(spark):
-    from emberline.operators.sketches import heavy_hitters
-
-    values = ["hot"] * 3000 + [f"w{i % 700}" for i in range(6000)]
-    df = spark.createDataFrame([(v,) for v in values], "word string").repartition(6)
-    got = [tuple(r) for r in heavy_hitters(df, "word", 3, capacity=50).collect()]
-    true_counts = {w: values.count(w) for w in set(values)}
-    assert got[0] == ("hot", 3000)
-    assert len(got) == 3 and all(n == true_counts[w] for w, n in got)

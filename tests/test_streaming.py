@@ -96,3 +96,14 @@ def test_many_micro_batches_reach_the_batch_answer(spark, tmp_path):
         spark.createDataFrame(part, RATINGS_SCHEMA).coalesce(1).write.mode("append").parquet(str(data_dir / "ratings.parquet"))
     result = jobs.streaming_rating_histogram_job(spark, str(data_dir), max_files_per_trigger=1)
     assert_same(result, ratings.rating_histogram(spark.read.parquet(str(data_dir / "ratings.parquet"))))
+
+
+def test_jobs_continue_from_their_state(spark, tmp_path):
+    data_dir, table = str(tmp_path / "tables"), str(tmp_path / "tables" / "ratings.parquet")
+    rows = [(u, m, (u + m) % 6, _ts(u + m / 10)) for u in range(12) for m in range(5)]
+    for part in (rows[:40], rows[20:]):  # a third of the rows comes again after the restart
+        spark.createDataFrame(part, RATINGS_SCHEMA).coalesce(1).write.mode("append").parquet(table)
+        totals = jobs.streaming_rating_histogram_job(spark, data_dir, state_dir=str(tmp_path / "totals"))
+        events = jobs.streaming_ratings_dedup_job(spark, data_dir, state_dir=str(tmp_path / "events"))
+        assert_same(totals, ratings.rating_histogram(spark.read.parquet(table)))
+        assert_same(events, spark.read.parquet(table).distinct())

@@ -62,10 +62,11 @@ def test_sampled_histogram_within_bound(spark, sf001):
             assert abs(got[value] - c) <= 4 * math.sqrt(9 * c) + 10
 
 
-def test_approx_top_words_equal_exact_top_words(spark, sf001):
-    approx = [tuple(r) for r in words.approx_top_words_job(spark, sf001).collect()]
-    exact = [tuple(r) for r in words.top_words_job(spark, sf001).collect()]
-    assert approx[:50] == exact[:50]
+def test_approx_top_words_are_near_the_exact_ones(spark, sf001):
+    approx = dict(map(tuple, words.approx_top_words_job(spark, sf001).collect()))
+    exact = dict(map(tuple, words.top_words_job(spark, sf001).collect()))
+    assert len(approx) == 100 and len(approx.keys() & exact.keys()) >= 95
+    assert all(abs(approx[w] - exact[w]) <= 0.02 * exact[w] for w in approx.keys() & exact.keys())
 
 
 def test_preview_rows_are_distinct_people(spark, sf001):
