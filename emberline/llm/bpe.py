@@ -30,7 +30,7 @@ from emberline.llm.tokens import IS_SPACE, Words, find_words, text_bytes
 #: Characters without white space that are encoded in one piece.
 LONG_RUN = 8192
 #: Words whose ids a task keeps; beyond that it starts anew.
-KEPT_WORDS = 3_000_000
+KEPT_WORDS = 1_000_000
 #: Equal ids in a row, at equal places, that make two encodings agree.
 AGREED = 6
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.session import commit_parquet, fresh_dir, table_path
 
 #: Text that a task works on at once; its numpy arrays take some thirty times as much.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ it is frequent; the rest of its parent's text is one more child. Both bound the
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -75,12 +76,26 @@ def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(zeros, axis=1), np.concatenate(ones, axis=1)
 
 
-def _estimate(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Logarithm of the estimator's probability of all it has met, and of a one to come."""
+#: Contexts worked on at once.
+_ROWS = 2048
+
+
+def _by_parts(work: Callable[[np.ndarray], np.ndarray], rows: np.ndarray) -> np.ndarray:
+    return np.concatenate([work(rows[i : i + _ROWS]) for i in range(0, max(1, len(rows)), _ROWS)])
+
+
+def _block(counts: np.ndarray) -> np.ndarray:
+    """Logarithm of the estimator's probability of all that it has met."""
     zeros, ones = _decisions(counts)
     block = _log_gamma(zeros, _AT_HALF, 0.5) + _log_gamma(ones, _AT_HALF, 0.5)
     block -= _log_gamma(zeros + ones, _AT_ONE, 1.0) + np.log(np.pi)
-    return block, (ones + 0.5) / (zeros + ones + 1)
+    return block
+
+
+def _next(counts: np.ndarray) -> np.ndarray:
+    """The estimator's probability of a one to come."""
+    zeros, ones = _decisions(counts)
+    return (ones + 0.5) / (zeros + ones + 1)
 
 
 def _byte_scores(ones: np.ndarray) -> np.ndarray:
@@ -126,8 +141,8 @@ def fit(levels: list[tuple[np.ndarray, np.ndarray]]) -> Model:
     weights: list[np.ndarray] = [np.empty(0)] * len(levels)
     mixed = np.empty(0)
     for d in reversed(range(len(levels))):
-        block = _estimate(levels[d][1])[0]
-        split = _estimate(rests[d])[0]
+        block = _by_parts(_block, levels[d][1])
+        split = _by_parts(_block, rests[d])
         if d + 1 < len(levels):
             np.add.at(split, parents[d + 1], mixed)
         weights[d] = 1 / (1 + np.exp(np.clip(split - block, -700, 700)))
@@ -142,8 +157,8 @@ def fit(levels: list[tuple[np.ndarray, np.ndarray]]) -> Model:
         if d:
             known, left = known[parents[d]], left[parents[d]]
             child[first - sizes[d - 1] + parents[d], own & ((1 << CLASS_BITS) - 1)] = first + np.arange(len(own))
-        known = known + left * weights[d] * _estimate(counts)[1]
+        known = known + left * weights[d] * _by_parts(_next, counts)
         left = left * (1 - weights[d])
-        scores[first : first + len(own)] = _byte_scores(known + left * _estimate(rests[d])[1])
+        scores[first : first + len(own)] = _by_parts(_byte_scores, known + left * _by_parts(_next, rests[d]))
         first += len(own)
     return Model(child, scores)

@@ -27,7 +27,7 @@ CONTEXT_SHARE = 1 / (1 << 16)
 #: A word is known to every task if it is at least this share of all words: a million at most.
 WORD_SHARE = 1 / (1 << 20)
 #: Distinct keys that a task counts before it sends them on.
-TALLY_KEYS = 4_000_000
+TALLY_KEYS = 1_500_000
 
 _END = b" \0 "
 _END_HASH = 1
