@@ -119,39 +119,44 @@ def join_self_pairs(
 
     Output columns: ``group``, ``item<sa>``, ``item<sb>`` and each value column with
     both suffixes. It is a sort-merge equi-join on the group with a ``<`` residual,
-    never a nested loop or a broadcast of either side. A group holding more than ``max_group_rows`` rows is split: its
-    left-side rows are spread over ``n = ceil(rows / max_group_rows)`` salts by a
-    hash of the item, and its right-side rows are copied to all ``n`` salts, so each
-    pair still meets exactly once but a hot group's pairs are produced by ``n``
-    tasks instead of one. Hot groups are found by one grouped count; at most
-    ``rows / max_group_rows`` of them exist, and that list is broadcast only after
-    a count bounds it.
+    never a nested loop or a broadcast of either side.
+
+    A group of more than ``max_group_rows`` rows is cut into ``n = ceil(rows /
+    max_group_rows)`` blocks by a hash of the row. Its pairs are made in a grid of
+    ``n * n`` cells, each of which meets one block with another, so a cell holds about
+    ``max_group_rows`` rows of either side however large the group is. Hot groups are
+    found by one grouped count, and their list is broadcast only after a count bounds it.
     """
     sa, sb = suffixes
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > max_group_rows)
     hot = sizes.select(group, F.ceil(F.col("_rows") / F.lit(max_group_rows)).cast("int").alias("_n"))
     tagged = df.join(bounded_broadcast(hot), group, "left").withColumn("_n", F.coalesce("_n", F.lit(1)))
+    block = F.pmod(F.xxhash64(item, *values), F.col("_n")).cast("int")
+    others = F.sequence(F.lit(0), F.col("_n") - 1)
     a = tagged.select(
         F.col(group).alias("_g"),
         F.col(item).alias(item + sa),
         *[F.col(v).alias(v + sa) for v in values],
-        F.pmod(F.xxhash64(item), F.col("_n")).cast("int").alias("_s"),
+        block.alias("_row"),
+        F.explode(others).alias("_column"),
     )
     b = tagged.select(
         F.col(group).alias("_g2"),
         F.col(item).alias(item + sb),
         *[F.col(v).alias(v + sb) for v in values],
-        F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("_s2"),
+        block.alias("_column2"),
+        F.explode(others).alias("_row2"),
     )
-    cond = (F.col("_g") == F.col("_g2")) & (F.col("_s") == F.col("_s2")) & (F.col(item + sa) < F.col(item + sb))
+    same_cell = (F.col("_g") == F.col("_g2")) & (F.col("_row") == F.col("_row2")) & (F.col("_column") == F.col("_column2"))
     out = [item + sa, item + sb] + [v + sfx for sfx in suffixes for v in values]
     # The output is quadratic in the input, so the join's parallelism is fixed to
     # the configured shuffle width instead of being coalesced by input size; both
     # sides are the same size, so neither is broadcast (sort-merge, can spill).
     width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    a = a.repartition(width, "_g", "_s")
-    b = b.repartition(width, "_g2", "_s2")
-    return a.join(b.hint("merge"), cond, "inner").select(F.col("_g").alias(group), *out)
+    a = a.repartition(width, "_g", "_row", "_column")
+    b = b.repartition(width, "_g2", "_row2", "_column2")
+    met = a.join(b.hint("merge"), same_cell & (F.col(item + sa) < F.col(item + sb)), "inner")
+    return met.select(F.col("_g").alias(group), *out)
 
 
 def pick_one_per_key(dim: DataFrame, on: str, value: str, order_by: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from emberline.plans import factors, people, ratings, words
+from emberline.plans import factors, people, ratings, recommendations, words
 from emberline.sources.tables import load_table
 from tests.oracle import duck
 
@@ -110,34 +110,41 @@ def test_recommendations_skip_seen_movies(spark, sf001):
 
 
 def _full_cosines(rows):
-    vec = {}
+    """Cosine of every two movies' rating vectors, from ``(user, movie, rating)``."""
+    users = {u: i for i, u in enumerate({r[0] for r in rows})}
+    movies = {m: i for i, m in enumerate(sorted({r[1] for r in rows}))}
+    vectors = np.zeros((len(movies), len(users)))
     for u, m, x in rows:
-        vec.setdefault(m, {}).setdefault(u, 0)
-        vec[m][u] += x
-    norms = {m: math.sqrt(sum(v * v for v in d.values())) for m, d in vec.items()}
-    out = {}
-    for a in vec:
-        for b in vec:
-            shared = set(vec[a]) & set(vec[b])
-            if a < b and shared and norms[a] and norms[b]:
-                out[(a, b)] = sum(vec[a][u] * vec[b][u] for u in shared) / (norms[a] * norms[b])
-    return out
-
-
-def test_hashed_candidates_exact_fallback_and_identical_vectors(spark):
-    import datetime
-
-    from emberline.plans.recommendations import approx_similar_movies_hashing
-
-    t0 = datetime.datetime(2020, 1, 1)
-    rows = [(u, m, (u * m) % 5 + 1) for u in range(1, 30) for m in range(1, 9) if (u + m) % 3]
-    rows += [(u, 100, x) for u, m, x in rows if m == 1] + [(u, 101, x) for u, m, x in rows if m == 1]
-    df = spark.createDataFrame([(u, m, x, t0) for u, m, x in rows], "user_id bigint, movie_id bigint, rating int, rated_at timestamp")
-    brute = _full_cosines(rows)
-    got = {(r.movie_a, r.movie_b): (r.score, r.method) for r in approx_similar_movies_hashing(df, max_bucket=0).collect()}
-    assert got and all(method == "exact" for _, method in got.values())
-    assert set(got) == set(brute)
-    assert all(abs(got[k][0] - v) < 1e-9 for k, v in brute.items())
-    hashed = {(r.movie_a, r.movie_b): r.score for r in approx_similar_movies_hashing(df).collect()}
-    assert hashed[(100, 101)] == 1.0 and hashed[(1, 100)] == 1.0
-    assert all(-1.0 <= s <= 1.0 for s in hashed.values())
+        vectors[movies[m], users[u]] += x or 0
+    norms = np.linalg.norm(vectors, axis=1)
+    cosines = vectors @ vectors.T / np.maximum(np.outer(norms, norms), 1e-9)
+    ids = list(movies)
+    return {(ids[i], ids[j]): cosines[i, j] for i, j in zip(*np.triu_indices(len(ids), 1), strict=True)}
+
+
+def _check_hashed(df, floor):
+    brute = _full_cosines([tuple(r) for r in df.select("user_id", "movie_id", "rating").collect()])
+    wanted = {pair for pair, cosine in brute.items() if cosine >= floor}
+    got = {(r.movie_a, r.movie_b): r.score for r in recommendations.approx_similar_movies_hashing(df, floor).collect()}
+    assert all(abs(score - brute[pair]) < 1e-9 and score >= floor for pair, score in got.items())
+    assert wanted and len(wanted & got.keys()) >= 0.9 * len(wanted)
+
+
+def test_hashing_finds_planted_similar_movies(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for group in range(30):  # made-up ratings: five movies of a group share most of their raters
+        raters = rng.choice(2000, 60, replace=False)
+        for movie in range(5):
+            rows += [(int(u), group * 5 + movie, int(rng.integers(2, 6))) for u in raters[rng.random(60) < 0.85]]
+    rows += [(1, 900, 4), (1, 901, 5), (2, 902, None), (2, 903, None)]
+    _check_hashed(spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating int"), 0.7)
+
+
+def test_hashing_finds_the_similar_movies_of_a_table(spark, sf001):
+    _check_hashed(load_table(spark, sf001, "ratings"), 0.7)
+
+
+def test_hashing_without_ratings(spark):
+    empty = spark.createDataFrame([], "user_id bigint, movie_id bigint, rating int")
+    assert recommendations.approx_similar_movies_hashing(empty).isEmpty()
