@@ -101,12 +101,32 @@ def test_prediction_beats_movie_mean_on_held_out_ratings(spark, sf001, tmp_path)
     assert bounds[2] == test.count()
 
 
-def test_recommendations_skip_seen_movies(spark, sf001):
+def test_recommendations_are_ten_unseen_movies(spark, sf001):
     recs = factors.user_top_movie_recommendations_job(spark, sf001).cache()
-    seen = load_table(spark, sf001, "ratings").select("user_id", "movie_id")
+    table = load_table(spark, sf001, "ratings")
+    seen = table.select("user_id", "movie_id").distinct()
     assert recs.join(seen, ["user_id", "movie_id"], "left_semi").count() == 0
-    per_user = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("r"))
-    assert per_user.where((F.col("n") > 10) | (F.col("n") != F.col("r"))).count() == 0
+    bounds = recs.agg(F.min("predicted_rating"), F.max("predicted_rating")).first()
+    assert 1.0 <= bounds[0] and bounds[1] <= 5.0
+    valid = table.where("rating between 1 and 5")
+    rated = valid.select("movie_id").distinct()
+    n_seen = seen.join(rated, "movie_id").groupBy("user_id").count()
+    left = {r.user_id: min(10, rated.count() - r["count"]) for r in n_seen.join(valid, "user_id", "left_semi").collect()}
+    ranks = {r.user_id: sorted(r.ranks) for r in recs.groupBy("user_id").agg(F.collect_list("rank").alias("ranks")).collect()}
+    assert ranks == {user: list(range(1, n + 1)) for user, n in left.items() if n}
+
+
+def test_recommendations_predict_later_ratings(spark, sf001):
+    train, test = factors.train_test_split(load_table(spark, sf001, "ratings"))
+    model = factors.fit_factor_model(train)
+    everything = factors.recommend_unseen(model, train, k=10**6, movies_at_once=50).cache()
+    new = test.join(train.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"], "left_anti").cache()
+    predicted = new.join(everything, ["user_id", "movie_id"])
+    assert predicted.count() == new.count() > 1000
+    error = factors.rmse(predicted, prediction="predicted_rating")
+    assert error <= factors.rmse(factors.movie_mean_baseline(train, new)) + 0.02
+    best = factors.recommend_unseen(model, train).select("user_id", "rank", "movie_id")
+    assert best.exceptAll(everything.where("rank <= 10").select(best.columns)).isEmpty()
 
 
 def _full_cosines(rows):
