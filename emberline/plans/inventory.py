@@ -1,4 +1,4 @@
-"""Row counts of the input tables."""
+"""Row counts of the input tables, and loading of raw lines with a report on their fields."""
 
 from __future__ import annotations
 
@@ -7,7 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.sources.tables import TABLE_NAMES, load_table
+from emberline.functions.columns import parse_int_text, parse_yyyymmdd
+from emberline.session import table_path
+from emberline.sources.files import scan_csv_schema
+from emberline.sources.tables import SCHEMAS, TABLE_NAMES, load_table
+
+#: Fields of raw lines that must parse, by table.
+PARSED_FIELDS = {"persons": ["age", "friend_count"], "purchases": ["amount"], "weather_obs": ["obs_date", "value"]}
 
 
 def table_row_counts(spark: SparkSession, data_dir: str, tables: list[str] | None = None) -> DataFrame:
@@ -24,3 +30,32 @@ def table_row_counts(spark: SparkSession, data_dir: str, tables: list[str] | Non
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS n FROM {name}" for name in TABLE_NAMES
 )
+
+
+def load_raw_lines(spark: SparkSession, paths: dict[str, str], out_dir: str, multi_line: bool = False) -> DataFrame:
+    """Loads comma-delimited lines of people, purchases or weather (``paths`` by table name)
+    into typed tables under ``out_dir`` and reports on the fields that had to parse.
+
+    Lines are read by position. A missing or malformed field becomes NULL and its row stays.
+    The report has one row per table and field: ``source, field, n_rows, n_null,
+    n_distinct`` (non-NULL values). ``multi_line`` allows line breaks in quoted fields.
+    """
+    parts = []
+    for source, path in paths.items():
+        rows = scan_csv_schema(spark, path, SCHEMAS[source], multi_line=multi_line)
+        if source == "weather_obs":
+            rows = rows.withColumns({"obs_date": parse_yyyymmdd("obs_date"), "value": parse_int_text("value")})
+        target = table_path(out_dir, source)
+        rows.write.mode("errorifexists").parquet(target)
+        loaded = spark.read.schema(rows.schema).parquet(target)
+        parts += [
+            loaded.agg(
+                F.lit(source).alias("source"),
+                F.lit(field).alias("field"),
+                F.count("*").alias("n_rows"),
+                F.count_if(F.col(field).isNull()).alias("n_null"),
+                F.count_distinct(field).alias("n_distinct"),
+            )
+            for field in PARSED_FIELDS[source]
+        ]
+    return reduce(DataFrame.unionByName, parts)

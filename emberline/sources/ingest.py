@@ -17,26 +17,40 @@ from emberline.sources.files import scan_csv_schema, scan_csv_untyped, scan_text
 from emberline.sources.tables import SCHEMAS, WEATHER_FIELDS
 
 
+#: Genres in the order of their flags in a catalogue line.
+GENRE_FLAGS = (
+    "unknown Action Adventure Animation Children Comedy Crime Documentary Drama Fantasy "
+    "Noir Horror Musical Mystery Romance SciFi Thriller War Western"
+).split()
+
+
+def read_flagged_catalogue(spark: SparkSession, path: str) -> DataFrame:
+    """Movies from Latin-1 lines of id, title, release date (``01-Jan-1995``), video date, URL
+    and one 0/1 flag per genre, delimited by ``|``.
+
+    ``genres`` holds the names of the set flags in alphabetical order, without ``unknown``;
+    empty text is NULL.
+    """
+    flags = ", ".join(f"`{g}` string" for g in GENRE_FLAGS)
+    schema = f"movie_id bigint, title string, release_date string, video_date string, url string, {flags}"
+    raw = scan_csv_schema(spark, path, schema, sep="|", encoding="ISO-8859-1", multi_line=True)
+    genres = [F.when(F.col(g) == "1", F.lit(g)) for g in sorted(GENRE_FLAGS) if g != "unknown"]
+    return raw.select(
+        "movie_id",
+        F.nullif("title", F.lit("")).alias("title"),
+        F.try_to_date("release_date", "dd-MMM-yyyy").alias("release_date"),
+        F.nullif("url", F.lit("")).alias("url"),
+        F.array_compact(F.array(*genres)).alias("genres"),
+    )
+
+
 def read_text_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """One input table from its text form, typed as the table's fixed schema."""
     if name == "ratings":
         raw = scan_csv_schema(spark, path, "user_id bigint, movie_id bigint, rating int, unix_time bigint", sep="\t")
         return raw.select("user_id", "movie_id", "rating", F.timestamp_seconds("unix_time").alias("rated_at"))
     if name == "movies":
-        raw = scan_csv_schema(
-            spark,
-            path,
-            "movie_id bigint, title string, release_date string, url string, genres string",
-            sep="|",
-            encoding="ISO-8859-1",
-        )
-        return raw.select(
-            "movie_id",
-            "title",
-            F.try_to_date("release_date", "yyyy-MM-dd").alias("release_date"),
-            "url",
-            F.coalesce(F.split("genres", ","), F.array().cast("array<string>")).alias("genres"),
-        )
+        return read_flagged_catalogue(spark, path)
     if name == "persons":
         return scan_csv_schema(spark, path, SCHEMAS["persons"])
     if name == "purchases":

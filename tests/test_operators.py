@@ -175,9 +175,16 @@ def test_text_inputs_load_into_tables(spark, tmp_path):
     got = [tuple(r) for r in loaded.select("user_id", "movie_id", "rating", F.unix_seconds("rated_at")).collect()]
     assert got == [(196, 242, 3, 881250949), (186, 302, None, 891717742)]
     (tmp_path / "m").mkdir()
-    (tmp_path / "m" / "u.item").write_bytes("1|Café (1995)|01-Jan-1995|http://x|Comedy,Drama\n".encode("latin-1"))
-    movie = read_text_table(spark, "movies", str(tmp_path / "m")).first()
-    assert movie.title == "Café (1995)" and movie.release_date is None and movie.genres == ["Comedy", "Drama"]
+    (tmp_path / "m" / "u.item").write_bytes(
+        "1|Café (1995)|01-Jan-1995||http://x|0|0|0|0|0|1|0|0|1|0|0|0|0|0|0|0|0|0|0\n"
+        "2||||| 1|0|0|0|0|0|0|0|0|0|0|0|0|0|0|0|0|0|0\n3|Short|1995-01-01\n".encode("latin-1")
+    )
+    movies = read_text_table(spark, "movies", str(tmp_path / "m")).orderBy("movie_id").collect()
+    assert [tuple(m) for m in movies] == [
+        (1, "Café (1995)", datetime.date(1995, 1, 1), "http://x", ["Comedy", "Drama"]),
+        (2, None, None, None, []),
+        (3, "Short", None, None, []),
+    ]
     (tmp_path / "b").mkdir()
     (tmp_path / "b" / "book.txt").write_text("first line\n\nthird\n")
     book = read_text_table(spark, "book_lines", str(tmp_path / "b")).orderBy("line_no").collect()
@@ -187,6 +194,29 @@ def test_text_inputs_load_into_tables(spark, tmp_path):
     assert read_text_table(spark, "heroes", str(tmp_path / "h")).count() == 2
 
 
+def test_raw_lines_load_with_bad_fields_as_null(spark, tmp_path):
+    from emberline.plans.inventory import load_raw_lines
+
+    # Made-up lines: bad numbers and dates, a quoted comma, missing fields.
+    lines = {
+        "persons": '1,"Doe, Ann",33,5\n2,Bo,x,5\n3,Cy\n',
+        "purchases": "1,10,2.5\n1,11,\n2,12,two\n",
+        "weather_obs": "S1,18000101,TMIN, -75 ,,,E,\nS1,18001301,TMIN,7.5,,,E,\nS1,18000102,TMAX,3000000000,,,E,\n",
+    }
+    for name, text in lines.items():
+        (tmp_path / name).write_text(text)
+    report = load_raw_lines(spark, {name: str(tmp_path / name) for name in lines}, str(tmp_path / "tables"))
+    assert sorted(tuple(r) for r in report.collect()) == [
+        ("persons", "age", 3, 2, 1),
+        ("persons", "friend_count", 3, 1, 1),
+        ("purchases", "amount", 3, 2, 1),
+        ("weather_obs", "obs_date", 3, 1, 2),
+        ("weather_obs", "value", 3, 2, 1),
+    ]
+    people = spark.read.parquet(str(tmp_path / "tables" / "persons.parquet")).orderBy("person_id").collect()
+    assert [tuple(p) for p in people] == [(1, "Doe, Ann", 33, 5), (2, "Bo", None, 5), (3, "Cy", None, None)]
+
+
 def test_dense_index_is_a_bijection_onto_a_range(spark):
     from emberline.operators.ids import dense_index
 
