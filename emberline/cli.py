@@ -66,6 +66,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "word_count": words.word_count_job,
     "top_words": words.top_words_job,
     "word_count_per_book": words.word_count_per_book_job,
+    "book_keywords": words.book_keywords_job,
     "approx_distinct_words": words.approx_distinct_words_job,
     "approx_top_words": words.approx_top_words_job,
     "customer_spend": purchases.customer_spend_job,

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import ascii_word_tokens
-from emberline.operators.relational import top_k
+from emberline.operators.relational import top_k, top_k_per_group
+from emberline.session import durable
 from emberline.sources.files import scan_text
 from emberline.sources.tables import load_table
 
@@ -76,6 +77,34 @@ def word_count_per_book_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_count_per_book(load_table(spark, data_dir, "book_lines").select("book_id", "value"))
 
 
+def book_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """For each book the ``k`` words that set it apart most from the others, ranked.
+
+    A word scores its occurrences in the book times ln((books + 1) / (books with it + 1)),
+    rounded to 6 decimals; a word that every book holds scores 0 and is never listed.
+    """
+    counts = durable(word_count_per_book(lines))
+    holders = counts.groupBy("word").agg(F.count("*").alias("d"))
+    books = counts.agg(F.count_distinct("book_id").alias("books")).scalar()
+    score = F.round(F.col("n") * F.ln((books + F.lit(1)) / (F.col("d") + F.lit(1))), 6)
+    scored = counts.join(holders, "word").withColumn("score", score).where("score > 0")
+    ranked = top_k_per_group(scored, ["book_id"], [F.col("score").desc(), F.col("word").asc()], k)
+    return ranked.select("book_id", F.col("rank").cast("int").alias("rank"), "word", "n", "score")
+
+
+BOOK_KEYWORDS_SQL = _TOKENS_SQL + """,
+c AS (SELECT book_id, word, count(*) AS n FROM t WHERE word <> '' GROUP BY ALL),
+s AS (SELECT book_id, word, n, round(n * ln(((SELECT count(DISTINCT book_id) FROM c) + 1)
+             / (count(*) OVER (PARTITION BY word) + 1)), 6) AS score FROM c),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY book_id ORDER BY score DESC, word) AS INTEGER) AS rank FROM s WHERE score > 0)
+SELECT book_id, rank, word, n, score FROM r WHERE rank <= 10
+"""
+
+
+def book_keywords_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return book_keywords(load_table(spark, data_dir, "book_lines").select("book_id", "value"))
+
+
 def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the vocabulary size, empty token included."""
     return words(lines).agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("n_words_approx"))
