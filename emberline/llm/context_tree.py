@@ -3,25 +3,31 @@
 Each byte is eight binary decisions. For each decision the model keeps a Krichevsky-Trofimov
 estimate in every context along the path from no context to the last six bytes, and mixes
 them with the weights that the counts themselves give to shorter and longer contexts. The
-weights are those of the whole training text, so scoring a byte is a walk down the tree.
+weights are those of the whole training text. Contexts are told apart by 64 classes of bytes.
 
-Contexts are told apart by 64 classes of bytes, and a context is a node of the tree only if
-it is frequent; the rest of its parent's text is one more child. Both bound the model.
+Every context that occurs is a node, so the tree grows with the text and is worked on in
+parts: the contexts that end in the same three bytes form one branch, which needs nothing of
+the others but what all of them add to the trunk, the contexts of up to two bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
 DEPTH = 6
 CLASS_BITS = 6
+#: Length of the contexts at which branches leave the trunk.
+BRANCH = 3
+#: What a gram is shifted by to leave the context of its branch.
+BRANCH_SHIFT = 8 + CLASS_BITS * (DEPTH - BRANCH)
+#: Contexts of the trunk's last level, each with 256 places for decisions, of which 255 are used.
+TRUNK = (1 << CLASS_BITS * (BRANCH - 1), 256)
 
 #: Class of each byte as context: letters, white space and the commonest marks have their
 #: own, digits share one, and bytes of longer characters share some by their low bits.
-CLASSES = np.full(256, 32, dtype=np.uint32)
+CLASSES = np.full(256, 32, dtype=np.int64)
 CLASSES[97:123] = np.arange(1, 27)
 CLASSES[[0x20, 0x00]] = 27, 28
 CLASSES[48:58] = 29
@@ -30,23 +36,17 @@ CLASSES[0x80:0xC0] = 41 + np.arange(64) % 23
 CLASSES[0xC0:] = 33 + np.arange(64) % 8
 
 
-def classes_before(stream: np.ndarray, begins: np.ndarray, back: int) -> np.ndarray:
-    """The class of the byte ``back`` places before each byte; 0 beyond the begin of its text
-    (``begins``: where texts begin)."""
-    seen = np.zeros(len(stream), dtype=np.uint32)
-    seen[back:] = CLASSES[stream[:-back]]
-    for k in range(back):
-        at = begins + k
-        seen[at[at < len(stream)]] = 0
-    return seen
-
-
 def grams(stream: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """For each byte one number: the classes before it, the last one in the highest bits, and
-    the byte itself in the lowest eight."""
-    found = stream.astype(np.int64)
+    the byte itself in the lowest eight. Before the begin of a text (``begins``) they are 0."""
+    found, classes = stream.astype(np.int64), CLASSES[stream]
     for back in range(1, DEPTH + 1):
-        found |= classes_before(stream, begins, back).astype(np.int64) << (8 + CLASS_BITS * (DEPTH - back))
+        found[back:] |= classes[:-back] << (8 + CLASS_BITS * (DEPTH - back))
+    for k in range(DEPTH):
+        at = begins + k
+        at = at[at < len(stream)]
+        beyond = ((1 << CLASS_BITS * (DEPTH - k)) - 1) << 8
+        found[at] &= ~beyond
     return found
 
 
@@ -65,100 +65,127 @@ def _log_gamma(n: np.ndarray, small: np.ndarray, plus: float) -> np.ndarray:
     return found
 
 
-def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones met at each of the 255 binary decisions, from counts of bytes."""
-    sums, zeros, ones = counts.astype(np.float64), [], []
-    for _ in range(8):
-        pairs = sums.reshape(len(counts), sums.shape[1] // 2, 2)
-        zeros.insert(0, pairs[:, :, 0])
-        ones.insert(0, pairs[:, :, 1])
-        sums = pairs.sum(axis=2)
-    return np.concatenate(zeros, axis=1), np.concatenate(ones, axis=1)
-
-
-#: Contexts worked on at once.
-_ROWS = 2048
+def _block(total: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Logarithm of the estimator's probability of all that it has met."""
+    met = _log_gamma(total - ones, _AT_HALF, 0.5) + _log_gamma(ones, _AT_HALF, 0.5)
+    return met - _log_gamma(total, _AT_ONE, 1.0) - np.log(np.pi)
 
 
-def _by_parts(work: Callable[[np.ndarray], np.ndarray], rows: np.ndarray) -> np.ndarray:
-    return np.concatenate([work(rows[i : i + _ROWS]) for i in range(0, max(1, len(rows)), _ROWS)])
+def _own_weight(block: np.ndarray, split: np.ndarray) -> np.ndarray:
+    """Weight of a context's own estimate against those of its longer forms."""
+    return 1 / (1 + np.exp(np.clip(split - block, -700, 700)))
 
 
-def _block(counts: np.ndarray) -> np.ndarray:
-    """Logarithm of the estimator's probability of all that it has met."""
-    zeros, ones = _decisions(counts)
-    block = _log_gamma(zeros, _AT_HALF, 0.5) + _log_gamma(ones, _AT_HALF, 0.5)
-    block -= _log_gamma(zeros + ones, _AT_ONE, 1.0) + np.log(np.pi)
-    return block
+@dataclass
+class Mix:
+    """The estimates along paths from the root: their weighted sum so far, the weight that is
+    left, and the last estimate of a context that training has met."""
 
+    known: np.ndarray
+    left: np.ndarray
+    last: np.ndarray
 
-def _next(counts: np.ndarray) -> np.ndarray:
-    """The estimator's probability of a one to come."""
-    zeros, ones = _decisions(counts)
-    return (ones + 0.5) / (zeros + ones + 1)
+    def at(self, rows: np.ndarray) -> Mix:
+        return Mix(self.known[rows], self.left[rows], self.last[rows])
 
+    def longer(self, total: np.ndarray, ones: np.ndarray, weight: np.ndarray | float) -> Mix:
+        """One context further. What training has not met there adds nothing to the mix."""
+        last = np.where(total > 0, (ones + 0.5) / (total + 1), self.last)
+        own = np.where(total > 0, weight, 0.0)
+        return Mix(self.known + self.left * own * last, self.left * (1 - own), last)
 
-def _byte_scores(ones: np.ndarray) -> np.ndarray:
-    """log10 of each byte's probability from those of a one at each decision."""
-    scores, at = np.zeros((len(ones), 1)), 0
-    for level in range(8):
-        p = ones[:, at : at + (1 << level)]
-        scores = np.stack([scores + np.log10(1 - p), scores + np.log10(p)], axis=2).reshape(len(ones), 2 << level)
-        at += 1 << level
-    return scores.astype(np.float32)
+    def ones(self) -> np.ndarray:
+        """The probability of a one."""
+        return self.known + self.left * self.last
 
 
 @dataclass
-class Model:
-    """``child[node, class]`` leads from a context to a longer one, or to its rest, where the
-    walk ends; ``scores`` has log10 of each next byte's probability where walks end."""
-
-    child: np.ndarray
-    scores: np.ndarray
-
-    def score(self, stream: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """log10 of each text's probability. No text is empty."""
-        at = np.zeros(len(stream), dtype=np.int32)
-        for back in range(1, DEPTH + 1):
-            at = self.child[at, classes_before(stream, begins, back)]
-        found = self.scores[at % len(self.scores), stream]
-        return np.add.reduceat(found.astype(np.float64), begins)
-
-
-def fit(levels: list[tuple[np.ndarray, np.ndarray]]) -> Model:
-    """``levels[d]``: the contexts of ``d`` bytes, ascending, and for each the counts of the
-    256 next bytes. Each context's shorter forms are there as well."""
-    sizes = [len(own) for own, _ in levels]
-    nodes, parents, rests = sum(sizes), [np.empty(0, dtype=np.int64)], []
-    for (above, _), (own, _) in zip(levels[:-1], levels[1:], strict=True):
-        parents.append(np.searchsorted(above, own >> CLASS_BITS))
-    for d, (_, counts) in enumerate(levels):
-        rest = counts.astype(np.int64)
-        if d + 1 < len(levels):
-            np.subtract.at(rest, parents[d + 1], levels[d + 1][1].astype(np.int64))
-        rests.append(rest)
-
-    weights: list[np.ndarray] = [np.empty(0)] * len(levels)
-    mixed = np.empty(0)
-    for d in reversed(range(len(levels))):
-        block = _by_parts(_block, levels[d][1])
-        split = _by_parts(_block, rests[d])
-        if d + 1 < len(levels):
-            np.add.at(split, parents[d + 1], mixed)
-        weights[d] = 1 / (1 + np.exp(np.clip(split - block, -700, 700)))
-        mixed = np.logaddexp(block, split) - np.log(2)
-
-    # Node n's rest is state nodes + n, where a walk stays.
-    child = np.repeat(np.arange(2 * nodes, dtype=np.int32)[:, None], 1 << CLASS_BITS, axis=1)
-    child[:nodes] += nodes
-    scores = np.empty((nodes, 256), dtype=np.float32)
-    known, left, first = np.zeros((1, 255)), np.ones((1, 255)), 0
-    for d, (own, counts) in enumerate(levels):
-        if d:
-            known, left = known[parents[d]], left[parents[d]]
-            child[first - sizes[d - 1] + parents[d], own & ((1 << CLASS_BITS) - 1)] = first + np.arange(len(own))
-        known = known + left * weights[d] * _by_parts(_next, counts)
-        left = left * (1 - weights[d])
-        scores[first : first + len(own)] = _by_parts(_byte_scores, known + left * _by_parts(_next, rests[d]))
-        first += len(own)
-    return Model(child, scores)
+class _Nodes:
+    """One decision in all contexts of one length: what was met, and each node's place among
+    those of the shorter contexts."""
+
+    total: np.ndarray
+    ones: np.ndarray
+    parent: np.ndarray
+    weight: np.ndarray | float = 1.0
+
+
+class Branches:
+    """Whole branches of the tree, from their distinct grams, ascending, and how often each
+    occurs in training. Grams to be scored that training lacks are there with a count of 0."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        # Pairs of context and next byte, for each length of context from the longest to the
+        # trunk's; ``ups`` leads from each to that of the shorter context.
+        self.entries, self.sums, self.ups = [keys], [counts.astype(np.float64)], []
+        for _ in range(DEPTH - BRANCH + 1):
+            longer = self.entries[-1]
+            found, up = np.unique((longer >> (8 + CLASS_BITS) << 8) | (longer & 255), return_inverse=True)
+            self.sums.append(np.bincount(up, weights=self.sums[-1], minlength=len(found)))
+            self.entries.append(found)
+            self.ups.append(up)
+
+    def _decision(self, level: int) -> tuple[list[_Nodes], np.ndarray, np.ndarray, np.ndarray]:
+        """The nodes of one of the eight decisions, longest contexts first; the node of each
+        gram; the places in the trunk where the branches begin, and their probability there."""
+        owners, firsts = [], []
+        for own in self.entries:
+            node = own >> (8 - level)
+            new = np.concatenate([[True], node[1:] != node[:-1]])
+            firsts.append(np.flatnonzero(new))
+            owners.append(np.cumsum(new) - 1)
+        nodes: list[_Nodes] = []
+        mixed = np.empty(0)
+        for i, up in enumerate(self.ups):
+            total = np.add.reduceat(self.sums[i], firsts[i])
+            ones = np.add.reduceat(self.sums[i] * (self.entries[i] >> (7 - level) & 1), firsts[i])
+            block, weight = _block(total, ones), 1.0
+            if nodes:
+                split = np.bincount(nodes[-1].parent, weights=mixed, minlength=len(total))
+                weight = _own_weight(block, split)
+                mixed = np.logaddexp(block, split) - np.log(2)
+            else:
+                mixed = block
+            nodes.append(_Nodes(total, ones, owners[i + 1][up[firsts[i]]], weight))
+        first = self.entries[-1][firsts[-1]]
+        place = (first >> 8 << 8) | (1 << level) | ((first & 255) >> (8 - level))
+        return nodes, owners[0], place, mixed
+
+    def trunk(self) -> list[np.ndarray]:
+        """What these branches add to the trunk: places there, decisions met, ones among them,
+        and the logarithm of the branches' probability."""
+        found = []
+        for level in range(8):
+            nodes, _, place, mixed = self._decision(level)
+            last = nodes[-1]
+            found.append([place, *(np.bincount(last.parent, weights=x, minlength=len(place)) for x in (last.total, last.ones, mixed))])
+        return [np.concatenate(x) for x in zip(*found, strict=True)]
+
+    def scores(self, trunk: Mix) -> np.ndarray:
+        """log10 of the probability of each gram's byte after its context."""
+        keys = self.entries[0]
+        found = np.zeros(len(keys))
+        for level in range(8):
+            nodes, owner, place, _ = self._decision(level)
+            mix = trunk.at(place)
+            for n in reversed(nodes):
+                mix = mix.at(n.parent).longer(n.total, n.ones, n.weight)
+            ones = mix.ones()[owner]
+            found += np.log10(np.where(keys >> (7 - level) & 1, ones, 1 - ones))
+        return found
+
+
+def fit_trunk(place: np.ndarray, total: np.ndarray, ones: np.ndarray, split: np.ndarray) -> Mix:
+    """The mix at the end of the trunk, from the sums of what all branches add to it."""
+    sums = [np.bincount(place, weights=x, minlength=TRUNK[0] * TRUNK[1]).reshape(TRUNK) for x in (total, ones, split)]
+    levels = []
+    for _ in range(BRANCH):
+        block = _block(*sums[:2])
+        levels.append((*sums[:2], _own_weight(block, sums[2])))
+        sums[2] = np.logaddexp(block, sums[2]) - np.log(2)
+        if len(block) > 1:
+            sums = [x.reshape(-1, 1 << CLASS_BITS, TRUNK[1]).sum(axis=1) for x in sums]
+    mix = Mix(np.zeros((1, TRUNK[1])), np.ones((1, TRUNK[1])), np.full((1, TRUNK[1]), 0.5))
+    for total, ones, weight in reversed(levels):
+        mix = mix.at(np.arange(len(total)) >> CLASS_BITS).longer(total, ones, weight)
+    return Mix(mix.known.ravel(), mix.left.ravel(), mix.last.ravel())

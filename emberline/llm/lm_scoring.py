@@ -1,11 +1,11 @@
 """Scores whole texts by a language model that learns from four documents in five.
 
 The model is context-tree weighting over the bytes of a text's words in lower case, each
-followed by one space, and an end mark. Every task counts the bytes that follow each
-context in its share of the training texts; the sums of all tasks fit the model, whose
-size a parameter limits. For comparison each text also gets the score of its words drawn
-one by one by their frequency in training. Frequent words, whose number is limited, are
-known to every task; the others meet their counts in a join.
+followed by one space, and an end mark. Every context that occurs in training is part of
+it, so it grows with the texts and lies in parts by the last bytes of its contexts. For
+comparison each text also gets the score of its words drawn one by one by their frequency
+in training. Frequent words and frequent bytes after a context, whose number is limited,
+are known to every task; the others meet their counts or scores in a join.
 """
 
 from __future__ import annotations
@@ -14,16 +14,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm import context_tree
 from emberline.llm.common import documents, stored, text_slices
-from emberline.llm.tokens import IS_SPACE, Words, find_words, text_bytes
-
-#: A context is part of the model if at least this share of all bytes follow it, which
-#: limits the model to some 65,000 contexts of each length.
-CONTEXT_SHARE = 1 / (1 << 16)
+from emberline.llm.tokens import IS_SPACE, TO_LOWER, WORD_BASE, Words, find_words, text_bytes
+
+#: A gram (a byte and the context before it) is known to every task if it is at least this
+#: share of all: two million at most.
+GRAM_SHARE = 1 / (1 << 21)
+#: Distinct grams in a part of the model, and grams of training for each part at most.
+PART_GRAMS, PART_BYTES = 1 << 19, 1 << 26
+#: Grams whose branches are worked on at once, if they belong to more than one branch.
+BRANCH_GRAMS = 1 << 17
 #: A word is known to every task if it is at least this share of all words: a million at most.
 WORD_SHARE = 1 / (1 << 20)
 #: Distinct keys that a task counts before it sends them on.
@@ -40,10 +45,11 @@ class Tally:
         self.parts: list[tuple[np.ndarray, np.ndarray]] = []
         self.held = 0
 
-    def add(self, keys: np.ndarray) -> None:
-        part = np.unique(keys, return_counts=True)
-        self.parts.append(part)
-        self.held += len(part[0])
+    def add(self, keys: np.ndarray, times: int = 1) -> None:
+        """Counts each key ``times`` times; with 0 it is only listed."""
+        found, counts = np.unique(keys, return_counts=True)
+        self.parts.append((found, counts * times))
+        self.held += len(found)
 
     def merge(self) -> tuple[np.ndarray, np.ndarray]:
         if not self.parts:
@@ -54,23 +60,28 @@ class Tally:
         return keys, counts
 
 
-def _read(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-    """Words with their hashes, the end mark among them; the bytes to model, and where each
-    text begins there."""
+def _words(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """Words with their hashes, the end mark among them."""
     words = find_words(texts, lower=True, tail=_END)
     hashes = words.hashes().view(np.int64)
     hashes[words.first[1:] - 1] = _END_HASH
-    space = IS_SPACE[words.data]
+    return words, hashes
+
+
+def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The grams of the bytes to model, and where each text begins there."""
+    data, begins = text_bytes(texts, _END)
+    space = IS_SPACE[data]
     keep = ~space
     keep[1:] |= keep[:-1]
     place = np.concatenate([[0], np.cumsum(keep)])
-    _, begins = text_bytes(texts, _END)
-    stream = np.where(space, np.uint8(0x20), words.data)[keep]
-    return words, hashes, stream, place[begins[:-1]]
+    stream = np.where(space, np.uint8(0x20), TO_LOWER[data])[keep]
+    return context_tree.grams(stream, place[begins[:-1]]), place[begins]
 
 
 def training_counts(docs: DataFrame) -> DataFrame:
-    """``kind`` ('word' or 'gram'), ``key`` and ``n``: how often each occurs in ``docs``."""
+    """``kind`` ('word' or 'gram'), ``key`` and ``n``: how often each occurs in the texts that
+    are not ``held_out``. Grams of held-out texts alone are there with a count of 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = {"word": Tally(), "gram": Tally()}
@@ -83,49 +94,180 @@ def training_counts(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array([kind] * len(k)), pa.array(k), pa.array(n)], names=["kind", "key", "n"])
 
         for part in text_slices(batches):
-            _, hashes, stream, begins = _read(part.column("text"))
-            for kind, keys in (("word", hashes), ("gram", context_tree.grams(stream, begins))):
-                tallies[kind].add(keys)
-                if tallies[kind].held > TALLY_KEYS and len(tallies[kind].merge()[0]) > TALLY_KEYS // 2:
+            held_out = part.column("held_out")
+            training = part.column("text").filter(pc.invert(held_out))
+            if len(training):
+                tallies["word"].add(_words(training)[1])
+                tallies["gram"].add(_grams(training)[0])
+            if len(training) < len(part):
+                tallies["gram"].add(_grams(part.column("text").filter(held_out))[0], times=0)
+            for kind, tally in tallies.items():
+                if tally.held > TALLY_KEYS and len(tally.merge()[0]) > TALLY_KEYS // 2:
                     yield from sent(kind)
         for kind in tallies:
             yield from sent(kind)
 
-    found = docs.select("text").mapInArrow(run, "kind string, key long, n long")
+    found = docs.select("text", "held_out").mapInArrow(run, "kind string, key long, n long")
     return found.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def fit_model(grams: DataFrame, total: int) -> context_tree.Model:
-    """The model of counted ``key, n``; only frequent contexts reach the driver."""
-    depth, bits = context_tree.DEPTH, context_tree.CLASS_BITS
-    lengths = F.explode(
-        F.array(*[F.struct(F.lit(d).alias("d"), F.shiftright("key", 8 + bits * (depth - d)).alias("context")) for d in range(depth + 1)])
+_SPREAD = 0x9E3779B1
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers as bytes, all lowest bytes first, which compresses well."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(data, dtype=np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+
+
+def _part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    return ((keys >> context_tree.BRANCH_SHIFT) * _SPREAD >> 16) % parts
+
+
+def gram_scores(grams: DataFrame, total: int, parts: int) -> DataFrame:
+    """The model of counted ``key, n``: ``part, frequent, keys, scores``, where the last two
+    are packed grams, ascending, and log10 of their bytes' probabilities. Rows marked
+    ``frequent`` repeat the frequent grams of the others."""
+
+    def branches(group: pa.Table) -> pa.Table:
+        keys, counts = group.column("key").to_numpy(), group.column("n").to_numpy()
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        branch = keys >> context_tree.BRANCH_SHIFT
+        begins = np.flatnonzero(np.concatenate([[True], branch[1:] != branch[:-1]]))
+        # Each run of branches begins with the first one beyond a multiple of the wished size.
+        cuts = np.append(begins[np.unique(begins // BRANCH_GRAMS, return_index=True)[1]], len(keys))
+        runs = list(zip(cuts[:-1], cuts[1:], strict=True))
+        return pa.table(
+            {
+                "part": pa.array(_part_of(keys[cuts[:-1]], parts).astype(np.int32)),
+                "keys": pa.array([_packed(keys[a:b]) for a, b in runs], pa.binary()),
+                "counts": pa.array([_packed(counts[a:b]) for a, b in runs], pa.binary()),
+            }
+        )
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for part, keys, counts in zip(*(batch.column(c) for c in ("part", "keys", "counts")), strict=True):
+                yield part.as_py(), _unpacked(keys.as_py(), np.int64), _unpacked(counts.as_py(), np.int64)
+
+    def trunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, keys, counts in read(batches):
+            added = context_tree.Branches(keys, counts).trunk()
+            yield pa.record_batch([pa.array(x) for x in added], names=["place", "total", "ones", "split"])
+
+    part = F.shiftright(F.shiftright("key", context_tree.BRANCH_SHIFT) * F.lit(_SPREAD), 16) % parts
+    tree = stored(
+        grams.select(part.alias("part"), "key", "n").groupBy("part").applyInArrow(branches, "part int, keys binary, counts binary"),
+        "context-tree",
     )
-    counts = grams.select(lengths.alias("at"), F.col("key").bitwiseAND(F.lit(255)).cast("int").alias("byte"), "n")
-    nexts = counts.groupBy("at.d", "at.context", "byte").agg(F.sum("n").alias("n"))
-    frequent = (
-        nexts.groupBy("d", "context")
-        .agg(F.sum("n").alias("total"), F.collect_list("byte").alias("bytes"), F.collect_list("n").alias("counts"))
-        .where(F.col("total") >= max(1, total * CONTEXT_SHARE))
+    sums = tree.mapInArrow(trunk, "place long, total double, ones double, split double").groupBy("place")
+    added = sums.agg(*[F.sum(c).alias(c) for c in ("total", "ones", "split")]).toArrow()
+    shared = grams.sparkSession.sparkContext.broadcast(context_tree.fit_trunk(*(c.to_numpy() for c in added.columns)))
+    often = max(1, total * GRAM_SHARE)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, keys, counts in read(batches):
+            scores = context_tree.Branches(keys, counts).scores(shared.value)
+            both = [counts >= often, slice(None)]
+            columns = [
+                pa.array([part, part], pa.int32()),
+                pa.array([True, False]),
+                pa.array([_packed(keys[x]) for x in both], pa.binary()),
+                pa.array([_packed(scores[x]) for x in both], pa.binary()),
+            ]
+            yield pa.record_batch(columns, names=["part", "frequent", "keys", "scores"])
+
+    return stored(tree.mapInArrow(score, "part int, frequent boolean, keys binary, scores binary"), "gram-scores")
+
+
+def _table_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Grams, ascending, and their scores, from packed rows."""
+    keys, scores = (
+        np.concatenate([np.empty(0, kind), *(_unpacked(x.as_py(), kind) for x in rows.column(c))])
+        for c, kind in (("keys", np.int64), ("scores", np.float64))
+    )
+    order = np.argsort(keys)
+    return keys[order], scores[order]
+
+
+class Lookup:
+    """Scores of frequent grams, one at most in each slot. A gram without a slot is not known."""
+
+    def __init__(self, keys: np.ndarray, scores: np.ndarray):
+        self.bits = max(1, 2 * len(keys)).bit_length()
+        self.keys, self.scores = np.full(1 << self.bits, -1), np.zeros(1 << self.bits)
+        self.keys[self._slots(keys)] = keys
+        own = self.keys[self._slots(keys)] == keys
+        self.scores[self._slots(keys[own])] = scores[own]
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(WORD_BASE) >> np.uint64(64 - self.bits)).view(np.int64)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each gram is known, and its score or 0."""
+        slots = self._slots(keys)
+        known = self.keys[slots] == keys
+        return known, np.where(known, self.scores[slots], 0.0)
+
+
+def model_scores(docs: DataFrame, model: DataFrame, parts: int) -> DataFrame:
+    """``doc_id, text_key, score``: log10 of each text's probability, one row for equal rows."""
+    shared = docs.sparkSession.sparkContext.broadcast(Lookup(*_table_of(model.where("frequent").select("keys", "scores").toArrow())))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What frequent grams give to each text, and the other grams by parts of the model."""
+        for batch in text_slices(batches):
+            found, begins = _grams(batch.column("text"))
+            known, scores = shared.value.find(found)
+            sums = np.add.reduceat(scores, begins[:-1])
+            ids, text_keys = batch.column("doc_id"), batch.column("text_key")
+            left = np.flatnonzero(~known)
+            owner = np.searchsorted(begins, left, side="right") - 1
+            distinct, which = np.unique(found[left], return_inverse=True)
+            part_of = _part_of(distinct, parts)[which]
+            order = np.argsort(part_of, kind="stable")
+            ends = np.searchsorted(part_of[order], np.arange(parts + 1))
+            rows = [(0, ids, text_keys, _packed(sums), b"", b"", b"")]
+            for part in np.flatnonzero(np.diff(ends)):
+                at = order[ends[part] : ends[part + 1]]
+                own, index = np.unique(which[at], return_inverse=True)
+                texts, sizes = np.unique(owner[at], return_counts=True)
+                of = pa.array(texts)
+                rows.append((part, ids.take(of), text_keys.take(of), b"", _packed(distinct[own]), _packed(index.astype(np.uint32)), _packed(sizes.astype(np.uint32))))
+            for part, *lists, sums_, keys, index, sizes in rows:
+                columns = [pa.array([part], pa.int32())]
+                columns += [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists]
+                columns += [pa.array([x], pa.binary()) for x in (sums_, keys, index, sizes)]
+                yield pa.record_batch(columns, names=["part", "doc_ids", "text_keys", "sums", "keys", "index", "sizes"])
+
+    def meet(texts: pa.Table, scored: pa.Table) -> pa.Table:
+        own, scores = _table_of(scored)
+        sums, rows = [np.empty(0)], [np.empty(0, dtype=np.int64)]
+        for known, keys, index, sizes in zip(*(texts.column(c) for c in ("sums", "keys", "index", "sizes")), strict=True):
+            if known.as_py():
+                sums.append(_unpacked(known.as_py(), np.float64))
+                rows.append(np.ones(len(sums[-1]), dtype=np.int64))
+                continue
+            found = scores[np.searchsorted(own, _unpacked(keys.as_py(), np.int64))]
+            many = _unpacked(sizes.as_py(), np.uint32).astype(np.int64)
+            sums.append(np.add.reduceat(found[_unpacked(index.as_py(), np.uint32)], np.cumsum(many) - many))
+            rows.append(np.zeros(len(many), dtype=np.int64))
+        lists = [pc.list_flatten(texts.column(c)) for c in ("doc_ids", "text_keys")]
+        return pa.table([*lists, pa.array(np.concatenate(sums)), pa.array(np.concatenate(rows))], names=["doc_id", "text_key", "score", "rows"])
+
+    kinds = "part int, doc_ids array<long>, text_keys array<long>, sums binary, keys binary, index binary, sizes binary"
+    rest = model.where("not frequent").select("part", "keys", "scores")
+    met = docs.mapInArrow(split, kinds).groupBy("part").cogroup(rest.groupBy("part"))
+    return (
+        met.applyInArrow(meet, "doc_id long, text_key long, score double, rows long")
+        .groupBy("doc_id", "text_key")
+        .agg((F.sum("score") / F.sum("rows")).alias("score"))
     )
-    rows = frequent.orderBy("d", "context").toArrow()
-    lengths_of, contexts = rows.column("d").to_numpy(), rows.column("context").to_numpy()
-    levels = []
-    for d in range(depth + 1):
-        own = np.flatnonzero(lengths_of == d)
-        table = np.zeros((len(own), 256))
-        if len(own):
-            part = rows.slice(own[0], len(own))
-            lists = part.column("bytes").combine_chunks()
-            sizes = np.diff(lists.offsets.to_numpy()) if len(lists) else []
-            row = np.repeat(np.arange(len(own)), sizes)
-            table[row, lists.flatten().to_numpy()] = part.column("counts").combine_chunks().flatten().to_numpy()
-        if not len(own) and d == 0:
-            own, table = np.zeros(1, dtype=np.int64), np.zeros((1, 256))
-            levels.append((own, table))
-        else:
-            levels.append((contexts[own], table))
-    return context_tree.fit(levels)
 
 
 def _held_out(doc_id: str) -> Column:
@@ -142,20 +284,22 @@ def score_texts(docs: DataFrame) -> DataFrame:
     An empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    counts = stored(training_counts(docs.where(~_held_out("doc_id"))), "training-counts")
+    counts = stored(training_counts(docs.withColumn("held_out", _held_out("doc_id"))), "training-counts")
     totals = {r["kind"]: (r["total"], r["kinds"]) for r in counts.groupBy("kind").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).collect()}
     tokens, vocabulary = totals.get("word", (0, 0))
-    model = fit_model(counts.where("kind = 'gram'"), totals.get("gram", (0, 0))[0])
+    grams, distinct_grams = totals.get("gram", (0, 0))
+    parts = 1 + max(distinct_grams // PART_GRAMS, grams // PART_BYTES)
+    model = gram_scores(counts.where("kind = 'gram'"), grams, parts)
     words = counts.where("kind = 'word'").select(F.col("key").alias("word"), "n")
     frequent = words.where(F.col("n") >= tokens * WORD_SHARE).toArrow()
     order = np.argsort(frequent.column("word").to_numpy())
     known_words, known_counts = frequent.column("word").to_numpy()[order], frequent.column("n").to_numpy()[order]
-    shared = docs.sparkSession.sparkContext.broadcast((model, known_words, known_counts))
+    shared = docs.sparkSession.sparkContext.broadcast((known_words, known_counts))
     unit = float(np.log10(tokens + 0.5 * (vocabulary + 1)))
 
     def lookup(hashes: np.ndarray) -> np.ndarray:
         """How often each word occurs in training; 0 if it is not among the frequent ones."""
-        _, own, n = shared.value
+        own, n = shared.value
         if not len(own):
             return np.zeros(len(hashes), dtype=np.int64)
         place = np.minimum(np.searchsorted(own, hashes), len(own) - 1)
@@ -163,7 +307,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            found, hashes, stream, begins = _read(part.column("text"))
+            found, hashes = _words(part.column("text"))
             distinct, which = np.unique(hashes, return_inverse=True)
             n = lookup(distinct)[which]
             first = found.first[:-1]
@@ -173,9 +317,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 pa.array(found.counts()),
                 pa.array(np.add.reduceat((n > 0).astype(np.int64), first)),
                 pa.array(np.add.reduceat(np.log10(n + 0.5) - unit, first)),
-                pa.array(shared.value[0].score(stream, begins)),
             ]
-            yield pa.record_batch(columns, names=["doc_id", "text_key", "n_tokens", "frequent", "base", "score"])
+            yield pa.record_batch(columns, names=["doc_id", "text_key", "n_tokens", "frequent", "base"])
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -191,7 +334,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             yield pa.record_batch(columns, names=["word", "doc_id", "text_key"])
 
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    scored = keyed.mapInArrow(run, "doc_id long, text_key long, n_tokens long, frequent long, base double, score double")
+    scored = keyed.mapInArrow(run, "doc_id long, text_key long, n_tokens long, frequent long, base double")
     others = (
         keyed.mapInArrow(rare, "word long, doc_id long, text_key long")
         .join(words.where(F.col("n") < tokens * WORD_SHARE), "word", "left")
@@ -204,7 +347,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     )
     # Equal rows that repeat an id share one row of ``others``; each takes its part of it.
     part = (F.col("n_tokens") - F.col("frequent")) / F.col("met")
-    joined = scored.join(others.withColumnsRenamed({"doc_id": "other_id", "text_key": "other_key"}), (F.col("doc_id").eqNullSafe(F.col("other_id"))) & (F.col("text_key") == F.col("other_key")), "left")
+    joined = scored
+    for more, kind in ((others, "left"), (model_scores(keyed, model, parts), "inner")):
+        more = more.withColumnsRenamed({"doc_id": "other_id", "text_key": "other_key"})
+        same = F.col("doc_id").eqNullSafe(F.col("other_id")) & (F.col("text_key") == F.col("other_key"))
+        joined = joined.join(more, same, kind).drop("other_id", "other_key")
     return joined.select(
         "doc_id",
         _held_out("doc_id").alias("held_out"),

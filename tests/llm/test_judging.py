@@ -10,7 +10,8 @@ from math import isclose, log10
 import numpy as np
 from pyspark.sql import functions as F
 
-from emberline.llm.context_tree import DEPTH, fit
+from emberline.llm import lm_scoring
+from emberline.llm.context_tree import Branches, fit_trunk
 from emberline.llm.lm_scoring import score_texts
 from emberline.llm.quality import judged
 from emberline.llm.sharding import permuted, shard
@@ -59,13 +60,33 @@ def test_scores(spark):
     assert score_texts(docs.limit(0)).collect() == []
 
 
+def test_rare_contexts_are_learned_from_large_texts(spark, monkeypatch):
+    """A passage met three times among a million bytes is as well known as among few. Scores
+    are the same if no gram is known to every task."""
+    rng = np.random.default_rng(5)
+    passage = "".join(rng.choice(list("bcdfghjklmnpqrstvwxz"), 400))  # made up
+    ids = {held: [i for i in range(400) if (zlib.crc32(str(i).encode()) % 5 == 1) == held] for held in (True, False)}
+    filler = [" ".join(rng.choice(["stone", "river", "light", "cloud"], 900)) for _ in range(200)]
+    rows = [*zip(ids[False], [passage] * 3 + filler), (ids[True][0], passage), (ids[True][0], passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r.doc_id, r.score) for r in score_texts(docs).collect())
+    scores = [s for i, s in found if i == ids[True][0]]
+    assert len(scores) == 2 and min(scores) > 400 * log10(0.5)
+    monkeypatch.setattr(lm_scoring, "GRAM_SHARE", 1)
+    monkeypatch.setattr(lm_scoring, "PART_GRAMS", 1000)
+    again = sorted((r.doc_id, r.score) for r in score_texts(docs).collect())
+    assert all(i == j and isclose(x, y, rel_tol=1e-9) for (i, x), (j, y) in zip(found, again, strict=True))
+
+
 def test_each_context_has_a_distribution():
-    counts = np.zeros((1, 256))
-    counts[0, [97, 98]] = 900, 100
-    deeper = np.zeros((1, 256))
-    deeper[0, 98] = 100
-    model = fit([(np.array([0]), counts), (np.array([1]), deeper)] + [(np.empty(0, int), np.zeros((0, 256)))] * (DEPTH - 1))
-    assert np.allclose((10.0 ** model.scores.astype(float)).sum(axis=1), 1, atol=1e-5)
+    """After contexts that training has met, and after one that it has not."""
+    contexts = np.array([1, 2, 1 << 35])
+    keys = ((contexts[:, None] << 8) | np.arange(256)).ravel()
+    counts = np.zeros((3, 256), dtype=np.int64)
+    counts[0, [97, 98]], counts[1, 98] = (900, 100), 100
+    branches = Branches(keys, counts.ravel())
+    scores = branches.scores(fit_trunk(*branches.trunk())).reshape(3, 256)
+    assert np.allclose((10.0**scores).sum(axis=1), 1, atol=1e-5)
 
 
 def test_urls(spark):
