@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm.common import documents, free_name, stored
+from emberline.llm.common import documents, drop_marked, stored
 
 #: DuckDB form of the result, over a view ``documents``.
 EXACT_DEDUP_SQL = """
@@ -76,10 +76,9 @@ def _joined(rows: DataFrame, groups: DataFrame, on: list[str]) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    key = free_name(docs, "copy_id")
-    copies = exact_groups(docs).where(~F.col("kept")).select(F.col("doc_id").alias(key))
-    return docs.join(copies, docs["doc_id"] == F.col(key), "left_anti")
+    """One row of each group of equal texts, with all its columns."""
+    groups = exact_groups(docs).where("group_size > 1").withColumnRenamed("text_sha256", "key")
+    return drop_marked(docs, F.sha2(one_spaced(F.col("text")), 256), groups)
 
 
 def exact_dedup_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,12 +13,12 @@ each task, so a source that holds a third of all rows is no heavier than others.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm.common import documents, free_name, stored
+from emberline.llm.common import documents, matching, stored
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -151,16 +151,17 @@ def _central(rows: DataFrame, by: list[str], share: float) -> DataFrame:
     return estimate
 
 
-def judged(docs: DataFrame) -> DataFrame:
+def judged(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per document: ``doc_id``, its counts, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 20 words, or more than 30 in 100 of them in windows of 8
     words that the text repeats. Such documents are rejected and left out of the
     estimates. Null languages and sources form groups of their own; groups of fewer than
-    50 documents are judged by the estimate of all. An empty table gives no rows.
+    50 documents are judged by the estimate of all. An empty table gives no rows. The columns
+    ``keep`` of ``docs`` follow.
     """
     kind = F.to_json(F.struct("lang", "source")).alias("kind")
-    counts = stored(text_counts(docs.select("doc_id", "text", kind), ["doc_id", "kind"]), "text-counts")
+    counts = stored(text_counts(docs.select("doc_id", "text", kind, *keep), ["doc_id", "kind", *keep]), "text-counts")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = counts.withColumns({**_features(), "base_failed": failed})
     sound = rows.where(~F.col("base_failed"))
@@ -183,14 +184,14 @@ def judged(docs: DataFrame) -> DataFrame:
         "base_failed",
         (~F.col("base_failed") & ~far).alias("kept"),
         _distance().alias("distance"),
+        *keep,
     )
 
 
 def drop_poor(docs: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns."""
-    key = free_name(docs, "poor_id")
-    poor = judged(docs).where(~F.col("kept")).select(F.col("doc_id").alias(key))
-    return docs.join(poor, docs["doc_id"] == F.col(key), "left_anti")
+    texts = docs.select("doc_id", "text", "lang", "source", F.xxhash64("text").alias("key"))
+    return matching(docs, F.xxhash64(docs["text"]), judged(texts, ["key"]).where(~F.col("kept")), "left_anti")
 
 
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,16 +9,17 @@ with the guaranteed 5 are compared bit by bit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
-from emberline.llm.common import documents, free_name, stored, text_slices
+from emberline.llm.common import documents, drop_marked, stored, text_slices
 from emberline.llm.components import components
 
 SHINGLE_WORDS = 3
@@ -53,15 +54,18 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view(np.int64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, bits`` (the fingerprint as a signed 64-bit number) for every document."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the columns ``keep`` and ``bits`` (the fingerprint as a signed 64-bit number)
+    for every document."""
+    own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *keep, "text")
+    kinds = StructType(own.schema.fields[:-1]).add("bits", "long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             bits = [fingerprint(t, shingle_words) for t in part.column("text").to_pylist()]
-            yield pa.record_batch([part.column("doc_id"), pa.array(bits, pa.int64())], names=["doc_id", "bits"])
+            yield pa.record_batch([*part.columns[:-1], pa.array(bits, pa.int64())], names=kinds.names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, bits long")
+    return own.mapInArrow(run, kinds)
 
 
 def _byte(bits: str | Column, position: int) -> Column:
@@ -110,15 +114,17 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS, long_list: int = LO
     )
 
 
-def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+def near_groups(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per document: ``doc_id, fingerprint`` (16 hex digits) and ``component_id``, the
     smallest id that links of close fingerprints reach from it, itself included.
 
     Null and empty texts have fingerprint zero and link like any other. Rows that repeat
     an id with other texts are linked through their texts alone. An empty table gives no
-    rows.
+    rows. The columns ``keep`` of ``docs`` follow.
     """
-    prints = stored(fingerprints(docs, shingle_words), "fingerprints")
+    prints = stored(fingerprints(docs, shingle_words, keep), "fingerprints")
     distinct = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     found = close_pairs(distinct.select("bits"), max_bits)
     links = (
@@ -129,15 +135,15 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
     joined = distinct.join(components(links), F.col("first_id") == F.col("node"), "left")
     classes = joined.select("bits", F.coalesce("component", "first_id").alias("component_id"))
     return prints.join(classes, "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", *keep
     )
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """The document with the smallest id of each group, with all its columns."""
-    key = free_name(docs, "copy_id")
-    copies = near_groups(docs).where("doc_id <> component_id").select(F.col("doc_id").alias(key))
-    return docs.join(copies, docs["doc_id"] == F.col(key), "left_anti")
+    groups = near_groups(docs.select("doc_id", "text", F.xxhash64("text").alias("key")), keep=["key"])
+    kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
+    return drop_marked(docs, F.xxhash64(docs["text"]), groups.withColumn("kept", kept))
 
 
 def simhash_dedup_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from xxhash import xxh64_intdigest
 
 from emberline.llm.components import components
 from emberline.llm.exact_dedup import EXACT_DEDUP_SQL, drop_exact_copies, exact_dedup_job, exact_groups
+from emberline.llm.quality import drop_poor
 from emberline.llm.simhash import close_pairs, drop_near_copies, near_groups
 from emberline.llm.substring_dedup import drop_repeats, strip_repeats
 from tests.llm.samples import by_id, ids_and_texts, table, texts
@@ -102,3 +103,14 @@ def test_empty_table(docs, run):
 def test_repeated_rows(docs):
     twice = docs.unionByName(docs)
     assert exact_groups(twice).count() == near_groups(twice).count() == strip_repeats(twice).count() == 2 * docs.count()
+
+
+def test_rows_that_share_an_id(spark):
+    """Equal rows leave one; a text stays although another one under its id is dropped."""
+    one, two, three = (" ".join(f"{w}{i}" for i in range(30)) for w in ("stone", "river", "cloud"))
+    rows = [(1, one), (1, one), (2, one), (2, two), (3, three), (3, "too short")]
+    docs = spark.createDataFrame([(i, t, "en", "web") for i, t in rows], "doc_id long, text string, lang string, source string")
+    left = [(1, one), (2, two), (3, three), (3, "too short")]
+    for drop in (drop_exact_copies, drop_near_copies):
+        assert sorted((r.doc_id, r.text) for r in drop(docs).collect()) == left
+    assert sorted((r.doc_id, r.text) for r in drop_poor(docs).collect()) == sorted(rows[:5])
