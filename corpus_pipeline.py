@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.llm.bpe import vocabulary
 from emberline.llm.common import documents, stored
 from emberline.llm.exact_dedup import drop_exact_copies
-from emberline.llm.packing import packing_digest
+from emberline.llm.packing import pack
 from emberline.llm.quality import drop_poor
 from emberline.llm.simhash import drop_near_copies
 from emberline.llm.substring_dedup import drop_repeats
@@ -39,8 +39,8 @@ def substring_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
-    return packing_digest(docs, vocabulary("byte_bpe_50k.json"))
+    """Every piece of every document with its ids and its place in the training sequences."""
+    return pack(docs, vocabulary("byte_bpe_50k.json"))
 
 
 STAGES = [

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import packing_stage
 from emberline.llm.bpe import decode_ids, encode_texts, encode_unsplit, vocabulary
 from emberline.llm.packing import pack
 from tests.llm.samples import by_id, ids_and_texts, table, texts
@@ -63,3 +64,11 @@ def test_packing(docs):
     tokens = sum(sum(p.values()) for p in sequences.values())
     assert tokens > 0.97 * 64 * len(sequences)
     assert pack(docs.limit(0), vocab).collect() == []
+
+
+def test_training_sequences_carry_their_ids(spark, docs):
+    plain = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    found = packing_stage(spark, docs.where("length(text) between 1 and 500"), "").collect()
+    whole = {r.doc_id: np.frombuffer(r.ids, dtype="<u4").tolist() for r in found if r.length == r.doc_tokens}
+    texts_of = dict(ids_and_texts(docs))
+    assert whole and all(ids == plain.encode(texts_of[i], add_special_tokens=False).ids + [0] for i, ids in whole.items())
