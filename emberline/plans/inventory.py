@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,17 +33,18 @@ TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
 )
 
 
-def load_raw_lines(spark: SparkSession, paths: dict[str, str], out_dir: str, multi_line: bool = False) -> DataFrame:
+def load_raw_lines(spark: SparkSession, paths: dict[str, str], out_dir: str, multi_line: Collection[str] = ()) -> DataFrame:
     """Loads comma-delimited lines of people, purchases or weather (``paths`` by table name)
     into typed tables under ``out_dir`` and reports on the fields that had to parse.
 
     Lines are read by position. A missing or malformed field becomes NULL and its row stays.
     The report has one row per table and field: ``source, field, n_rows, n_null,
-    n_distinct`` (non-NULL values). ``multi_line`` allows line breaks in quoted fields.
+    n_distinct`` (non-NULL values). ``multi_line`` names the tables
+    whose quoted fields may hold line breaks; each of their files is read by one task.
     """
     parts = []
     for source, path in paths.items():
-        rows = scan_csv_schema(spark, path, SCHEMAS[source], multi_line=multi_line)
+        rows = scan_csv_schema(spark, path, SCHEMAS[source], multi_line=source in multi_line)
         if source == "weather_obs":
             rows = rows.withColumns({"obs_date": parse_yyyymmdd("obs_date"), "value": parse_int_text("value")})
         target = table_path(out_dir, source)
