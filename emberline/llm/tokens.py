@@ -90,14 +90,14 @@ def text_bytes(texts: pa.Array, tail: bytes = b" ") -> tuple[np.ndarray, np.ndar
     return np.frombuffer(tail.join([*raw, b""]), dtype=np.uint8), begins
 
 
-def find_words(texts: pa.Array, lower: bool = False, tail: bytes = b" ") -> Words:
+def find_words(texts: pa.Array, lower: bool = False, tail: bytes = b" ", between: np.ndarray = IS_SPACE) -> Words:
     """The words of an Arrow column of strings, A-Z in lower case if asked for. ``tail``
-    follows each text; it ends in white space."""
+    follows each text; it ends in white space. ``between`` marks the bytes that part words."""
     data, begins = text_bytes(texts, tail)
     if lower:
         data = TO_LOWER[data]
     inside = np.zeros(len(data) + 1, dtype=np.int8)
-    inside[1:] = ~IS_SPACE[data]
+    inside[1:] = ~between[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     return Words(data, starts, ends, np.searchsorted(starts, begins))
