@@ -10,6 +10,7 @@ are known to every task; the others meet their counts or scores in a join.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,8 @@ GRAM_SHARE = 1 / (1 << 21)
 PART_GRAMS, PART_BYTES = 1 << 19, 1 << 26
 #: Grams whose branches are worked on at once, if they belong to more than one branch.
 BRANCH_GRAMS = 1 << 17
+#: Grams of texts that meet a part of the model at once, about.
+CELL_GRAMS = 1 << 23
 #: A word is known to every task if it is at least this share of all words: a million at most.
 WORD_SHARE = 1 / (1 << 20)
 #: Distinct keys that a task counts before it sends them on.
@@ -36,6 +39,8 @@ TALLY_KEYS = 1_500_000
 
 _END = b" \0 "
 _END_HASH = 1
+#: Set in the keys of words, so that they are below zero and those of grams are not.
+_WORD_SIGN = np.int64(-(1 << 63))
 
 
 class Tally:
@@ -61,11 +66,11 @@ class Tally:
 
 
 def _words(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """Words with their hashes, the end mark among them."""
+    """Words with their keys, the end mark among them."""
     words = find_words(texts, lower=True, tail=_END)
     hashes = words.hashes().view(np.int64)
     hashes[words.first[1:] - 1] = _END_HASH
-    return words, hashes
+    return words, hashes | _WORD_SIGN
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,8 +85,8 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def training_counts(docs: DataFrame) -> DataFrame:
-    """``kind`` ('word' or 'gram'), ``key`` and ``n``: how often each occurs in the texts that
-    are not ``held_out``. Grams of held-out texts alone are there with a count of 0."""
+    """``key, n``: how often each word (keys below zero) and gram occurs in the texts that are
+    not ``held_out``. Grams of held-out texts alone are there with a count of 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = {"word": Tally(), "gram": Tally()}
@@ -90,8 +95,7 @@ def training_counts(docs: DataFrame) -> DataFrame:
             keys, counts = tallies[kind].merge()
             tallies[kind] = Tally()
             for at in range(0, len(keys), 1 << 18):
-                k, n = keys[at : at + (1 << 18)], counts[at : at + (1 << 18)]
-                yield pa.record_batch([pa.array([kind] * len(k)), pa.array(k), pa.array(n)], names=["kind", "key", "n"])
+                yield pa.record_batch([pa.array(x[at : at + (1 << 18)]) for x in (keys, counts)], names=["key", "n"])
 
         for part in text_slices(batches):
             held_out = part.column("held_out")
@@ -107,8 +111,7 @@ def training_counts(docs: DataFrame) -> DataFrame:
         for kind in tallies:
             yield from sent(kind)
 
-    found = docs.select("text", "held_out").mapInArrow(run, "kind string, key long, n long")
-    return found.groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    return docs.select("text", "held_out").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 _SPREAD = 0x9E3779B1
@@ -129,9 +132,10 @@ def _part_of(keys: np.ndarray, parts: int) -> np.ndarray:
 
 
 def gram_scores(grams: DataFrame, total: int, parts: int) -> DataFrame:
-    """The model of counted ``key, n``: ``part, frequent, keys, scores``, where the last two
-    are packed grams, ascending, and log10 of their bytes' probabilities. Rows marked
-    ``frequent`` repeat the frequent grams of the others."""
+    """The model of counted ``key, n``: ``part, frequent, size, met, keys, scores``, where the
+    last two are packed grams, ascending, and log10 of their bytes' probabilities. Rows marked
+    ``frequent`` repeat the frequent grams of the others. ``size`` is the number of grams in a
+    row, and ``met`` how often training met those that are not frequent."""
 
     def branches(group: pa.Table) -> pa.Table:
         keys, counts = group.column("key").to_numpy(), group.column("n").to_numpy()
@@ -173,16 +177,41 @@ def gram_scores(grams: DataFrame, total: int, parts: int) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, keys, counts in read(batches):
             scores = context_tree.Branches(keys, counts).scores(shared.value)
-            both = [counts >= often, slice(None)]
+            both = [counts >= often, np.full(len(keys), True)]
             columns = [
                 pa.array([part, part], pa.int32()),
                 pa.array([True, False]),
+                pa.array([int(x.sum()) for x in both], pa.int64()),
+                pa.array([0, int(counts[~both[0]].sum())], pa.int64()),
                 pa.array([_packed(keys[x]) for x in both], pa.binary()),
                 pa.array([_packed(scores[x]) for x in both], pa.binary()),
             ]
-            yield pa.record_batch(columns, names=["part", "frequent", "keys", "scores"])
+            yield pa.record_batch(columns, names=["part", "frequent", "size", "met", "keys", "scores"])
 
-    return stored(tree.mapInArrow(score, "part int, frequent boolean, keys binary, scores binary"), "gram-scores")
+    return stored(tree.mapInArrow(score, "part int, frequent boolean, size long, met long, keys binary, scores binary"), "gram-scores")
+
+
+class Cells:
+    """How texts and model meet in groups of bounded size, whatever part is large.
+
+    A part of the model with many grams is split by one more byte of the contexts into
+    ``bins``. If texts have many grams of a part, they are dealt to several ``cells``, each of
+    which gets the part's bins whole.
+    """
+
+    def __init__(self, model: DataFrame, parts: int):
+        sums = model.where("not frequent").groupBy("part").agg(F.sum("size").alias("size"), F.sum("met").alias("met")).toArrow()
+        part = sums.column("part").to_numpy()
+        bins, self.cells = np.ones(parts, dtype=np.int64), np.ones(parts, dtype=np.int64)
+        bins[part] += np.minimum(sums.column("size").to_numpy() // (4 * PART_GRAMS), (1 << context_tree.CLASS_BITS) - 1)
+        # One text in five is held out, and not counted.
+        self.cells[part] += sums.column("met").to_numpy() * 5 // 4 // CELL_GRAMS
+        self.parts, self.bins, self.first = parts, bins, np.cumsum(bins) - bins
+        self.part = np.repeat(np.arange(parts), bins)
+
+    def bin_of(self, keys: np.ndarray) -> np.ndarray:
+        part = _part_of(keys, self.parts)
+        return self.first[part] + (keys >> (context_tree.BRANCH_SHIFT - context_tree.CLASS_BITS)) % (1 << context_tree.CLASS_BITS) % self.bins[part]
 
 
 def _table_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -215,9 +244,19 @@ class Lookup:
         return known, np.where(known, self.scores[slots], 0.0)
 
 
+def _by_bin(bins: np.ndarray) -> tuple[np.ndarray, Iterator[tuple[int, int, int]]]:
+    """An order by bin, and each bin with where it begins and ends there."""
+    order = np.argsort(bins, kind="stable")
+    found, begins = np.unique(bins[order], return_index=True)
+    ends = np.append(begins, len(bins))[1:]
+    return order, zip(found.tolist(), begins.tolist(), ends.tolist(), strict=True)
+
+
 def model_scores(docs: DataFrame, model: DataFrame, parts: int) -> DataFrame:
     """``doc_id, text_key, score``: log10 of each text's probability, one row for equal rows."""
-    shared = docs.sparkSession.sparkContext.broadcast(Lookup(*_table_of(model.where("frequent").select("keys", "scores").toArrow())))
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast(Lookup(*_table_of(model.where("frequent").select("keys", "scores").toArrow())))
+    dealt = context.broadcast(Cells(model, parts))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What frequent grams give to each text, and the other grams by parts of the model."""
@@ -229,21 +268,36 @@ def model_scores(docs: DataFrame, model: DataFrame, parts: int) -> DataFrame:
             left = np.flatnonzero(~known)
             owner = np.searchsorted(begins, left, side="right") - 1
             distinct, which = np.unique(found[left], return_inverse=True)
-            part_of = _part_of(distinct, parts)[which]
-            order = np.argsort(part_of, kind="stable")
-            ends = np.searchsorted(part_of[order], np.arange(parts + 1))
-            rows = [(0, ids, text_keys, _packed(sums), b"", b"", b"")]
-            for part in np.flatnonzero(np.diff(ends)):
-                at = order[ends[part] : ends[part + 1]]
+            order, bins = _by_bin(dealt.value.bin_of(distinct)[which])
+            # Any number that spreads the slices will do, if it comes out the same again.
+            spread = zlib.crc32(f"{ids[0]} {text_keys[0]} {len(found)}".encode())
+            anywhere = spread % len(dealt.value.part)
+            rows = [(anywhere, spread % dealt.value.cells[dealt.value.part[anywhere]], ids, text_keys, _packed(sums), b"", b"", b"")]
+            for bin_, begin, end in bins:
+                at = order[begin:end]
                 own, index = np.unique(which[at], return_inverse=True)
                 texts, sizes = np.unique(owner[at], return_counts=True)
                 of = pa.array(texts)
-                rows.append((part, ids.take(of), text_keys.take(of), b"", _packed(distinct[own]), _packed(index.astype(np.uint32)), _packed(sizes.astype(np.uint32))))
-            for part, *lists, sums_, keys, index, sizes in rows:
-                columns = [pa.array([part], pa.int32())]
+                cell = spread % dealt.value.cells[dealt.value.part[bin_]]
+                rows.append((bin_, cell, ids.take(of), text_keys.take(of), b"", _packed(distinct[own]), _packed(index.astype(np.uint32)), _packed(sizes.astype(np.uint32))))
+            for bin_, cell, *lists, sums_, keys, index, sizes in rows:
+                columns = [pa.array([bin_], pa.int32()), pa.array([cell], pa.int32())]
                 columns += [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists]
                 columns += [pa.array([x], pa.binary()) for x in (sums_, keys, index, sizes)]
-                yield pa.record_batch(columns, names=["part", "doc_ids", "text_keys", "sums", "keys", "index", "sizes"])
+                yield pa.record_batch(columns, names=["bin", "cell", "doc_ids", "text_keys", "sums", "keys", "index", "sizes"])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The model by bins, once for each cell that meets them."""
+        for batch in batches:
+            for part, keys, scores in zip(*(batch.column(c) for c in ("part", "keys", "scores")), strict=True):
+                keys, scores = _unpacked(keys.as_py(), np.int64), _unpacked(scores.as_py(), np.float64)
+                cells = int(dealt.value.cells[part.as_py()])
+                order, bins = _by_bin(dealt.value.bin_of(keys))
+                for bin_, begin, end in bins:
+                    at = order[begin:end]
+                    columns = [pa.array([bin_] * cells, pa.int32()), pa.array(range(cells), pa.int32())]
+                    columns += [pa.array([x] * cells, pa.binary()) for x in (_packed(keys[at]), _packed(scores[at]))]
+                    yield pa.record_batch(columns, names=["bin", "cell", "keys", "scores"])
 
     def meet(texts: pa.Table, scored: pa.Table) -> pa.Table:
         own, scores = _table_of(scored)
@@ -260,9 +314,9 @@ def model_scores(docs: DataFrame, model: DataFrame, parts: int) -> DataFrame:
         lists = [pc.list_flatten(texts.column(c)) for c in ("doc_ids", "text_keys")]
         return pa.table([*lists, pa.array(np.concatenate(sums)), pa.array(np.concatenate(rows))], names=["doc_id", "text_key", "score", "rows"])
 
-    kinds = "part int, doc_ids array<long>, text_keys array<long>, sums binary, keys binary, index binary, sizes binary"
-    rest = model.where("not frequent").select("part", "keys", "scores")
-    met = docs.mapInArrow(split, kinds).groupBy("part").cogroup(rest.groupBy("part"))
+    kinds = "bin int, cell int, doc_ids array<long>, text_keys array<long>, sums binary, keys binary, index binary, sizes binary"
+    rest = model.where("not frequent").select("part", "keys", "scores").mapInArrow(deal, "bin int, cell int, keys binary, scores binary")
+    met = docs.mapInArrow(split, kinds).groupBy("bin", "cell").cogroup(rest.groupBy("bin", "cell"))
     return (
         met.applyInArrow(meet, "doc_id long, text_key long, score double, rows long")
         .groupBy("doc_id", "text_key")
@@ -285,12 +339,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     counts = stored(training_counts(docs.withColumn("held_out", _held_out("doc_id"))), "training-counts")
-    totals = {r["kind"]: (r["total"], r["kinds"]) for r in counts.groupBy("kind").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).collect()}
-    tokens, vocabulary = totals.get("word", (0, 0))
-    grams, distinct_grams = totals.get("gram", (0, 0))
+    is_word = F.col("key") < 0
+    totals = {r["word"]: (r["total"], r["kinds"]) for r in counts.groupBy(is_word.alias("word")).agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).collect()}
+    tokens, vocabulary = totals.get(True, (0, 0))
+    grams, distinct_grams = totals.get(False, (0, 0))
     parts = 1 + max(distinct_grams // PART_GRAMS, grams // PART_BYTES)
-    model = gram_scores(counts.where("kind = 'gram'"), grams, parts)
-    words = counts.where("kind = 'word'").select(F.col("key").alias("word"), "n")
+    model = gram_scores(counts.where(~is_word), grams, parts)
+    words = counts.where(is_word).select(F.col("key").alias("word"), "n")
     frequent = words.where(F.col("n") >= tokens * WORD_SHARE).toArrow()
     order = np.argsort(frequent.column("word").to_numpy())
     known_words, known_counts = frequent.column("word").to_numpy()[order], frequent.column("n").to_numpy()[order]
@@ -323,7 +378,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             found = find_words(part.column("text"), lower=True)
-            distinct, which = np.unique(found.hashes().view(np.int64), return_inverse=True)
+            distinct, which = np.unique(found.hashes().view(np.int64) | _WORD_SIGN, return_inverse=True)
             left = np.flatnonzero((lookup(distinct) == 0)[which])
             owner = found.owner()[left]
             columns = [

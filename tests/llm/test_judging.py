@@ -3,15 +3,16 @@
 import re
 import zlib
 from base64 import b32encode
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 from hashlib import sha1
-from math import isclose, log10
+from math import exp, inf, isclose, lgamma, log, log10, pi
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from emberline.llm import lm_scoring
-from emberline.llm.context_tree import Branches, fit_trunk
+from emberline.llm.context_tree import CLASSES, Branches, fit_trunk
 from emberline.llm.lm_scoring import score_texts
 from emberline.llm.quality import judged
 from emberline.llm.sharding import permuted, shard
@@ -74,10 +75,67 @@ def test_rare_contexts_are_learned_from_large_texts(spark, monkeypatch):
     assert len(scores) == 2 and min(scores) > 400 * log10(0.5)
     monkeypatch.setattr(lm_scoring, "GRAM_SHARE", 1)
     monkeypatch.setattr(lm_scoring, "PART_GRAMS", 1000)
+    monkeypatch.setattr(lm_scoring, "CELL_GRAMS", 20_000)
     again = sorted((r.doc_id, r.score) for r in score_texts(docs).collect())
     assert all(i == j and isclose(x, y, rel_tol=1e-9) for (i, x), (j, y) in zip(found, again, strict=True))
 
 
+def plain_score(text: str, training: list[str]) -> float:
+    """log10 of a text's probability by context-tree weighting, straight from its definition:
+    at each node, the mean of its own estimate's probability of all that it has met and the
+    product of its longer contexts' probabilities."""
+
+    def steps(t: str) -> list[tuple[tuple, int]]:
+        """Each binary decision: the classes before its byte, nearest first, with its earlier bits."""
+        data = b" ".join(t.lower().encode().split()) + (b" " if t.split() else b"") + b"\0 "
+        classes = [0] * 6 + [int(CLASSES[b]) for b in data]
+        return [((tuple(classes[k : k + 6][::-1]), 1 << i | b >> (8 - i)), b >> (7 - i) & 1) for k, b in enumerate(data) for i in range(8)]
+
+    met = defaultdict(lambda: [0, 0])
+    longer = defaultdict(set)
+    for t in training:
+        for (context, earlier), bit in steps(t):
+            for depth in range(7):
+                met[context[:depth], earlier][bit] += 1
+                if depth:
+                    longer[context[: depth - 1], earlier].add(context[:depth])
+
+    def own(n: list[int]) -> float:
+        return lgamma(n[0] + 0.5) + lgamma(n[1] + 0.5) - lgamma(sum(n) + 1) - log(pi)
+
+    @cache
+    def mixed(context: tuple, earlier: int) -> float:
+        alone = own(met[context, earlier])
+        if len(context) == 6:
+            return alone
+        return float(np.logaddexp(alone, sum(mixed(c, earlier) for c in longer[context, earlier]))) - log(2)
+
+    total = 0.0
+    for (context, earlier), bit in steps(text):
+        known, left, last = 0.0, 1.0, 0.5
+        for depth in range(7):
+            n = met.get((context[:depth], earlier))
+            if n is None:
+                break
+            last = (n[1] + 0.5) / (sum(n) + 1)
+            split = sum(mixed(c, earlier) for c in longer[context[:depth], earlier]) if depth < 6 else -inf
+            weight = 1 / (1 + exp(split - own(n))) if depth < 6 else 1.0
+            known, left = known + left * weight * last, left * (1 - weight)
+        one = known + left * last
+        total += log10(one if bit else 1 - one)
+    return total
+
+
+def test_scores_match_a_direct_calculation(spark):
+    rows = list(enumerate(["the river runs", "the riven stone", "a river, a stone", "Über the river", "", "rivers run\nto the sea 42", None, "the the the"]))
+    held = [zlib.crc32(str(i).encode()) % 5 == 1 for i, _ in rows]
+    assert any(held)
+    training = [t or "" for (_, t), h in zip(rows, held, strict=True) if not h]
+    found = by_id(score_texts(spark.createDataFrame(rows, "doc_id long, text string")))
+    for i, t in rows:
+        assert isclose(found[i].score, plain_score(t or "", training), rel_tol=1e-6), t
+
+
 def test_each_context_has_a_distribution():
     """After contexts that training has met, and after one that it has not."""
     contexts = np.array([1, 2, 1 << 35])
