@@ -244,12 +244,19 @@ class Lookup:
         return known, np.where(known, self.scores[slots], 0.0)
 
 
-def _by_bin(bins: np.ndarray) -> tuple[np.ndarray, Iterator[tuple[int, int, int]]]:
-    """An order by bin, and each bin with where it begins and ends there."""
-    order = np.argsort(bins, kind="stable")
-    found, begins = np.unique(bins[order], return_index=True)
-    ends = np.append(begins, len(bins))[1:]
-    return order, zip(found.tolist(), begins.tolist(), ends.tolist(), strict=True)
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each run of equal values begins and ends, and its value."""
+    changes = np.flatnonzero(values[1:] != values[:-1]) + 1
+    begins = np.concatenate([[0], changes]) if len(values) else changes
+    return begins, np.append(begins, len(values))[1:], values[begins]
+
+
+def _by_bin(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """An order by bin that leaves equals as they are; where each bin begins and ends in it,
+    and the bins."""
+    small = bins.astype(np.uint16) if bins.max(initial=0) < 1 << 16 else bins  # sorted in linear time
+    order = np.argsort(small, kind="stable")
+    return order, *_runs(bins[order])
 
 
 def model_scores(docs: DataFrame, model: DataFrame, parts: int) -> DataFrame:
@@ -268,18 +275,21 @@ def model_scores(docs: DataFrame, model: DataFrame, parts: int) -> DataFrame:
             left = np.flatnonzero(~known)
             owner = np.searchsorted(begins, left, side="right") - 1
             distinct, which = np.unique(found[left], return_inverse=True)
-            order, bins = _by_bin(dealt.value.bin_of(distinct)[which])
+            bin_of = dealt.value.bin_of(distinct)
+            listed, list_begins, list_ends, _ = _by_bin(bin_of)
+            place = np.empty(len(distinct), dtype=np.uint32)  # of each gram in its bin's list
+            place[listed] = np.arange(len(distinct)) - np.repeat(list_begins, list_ends - list_begins)
+            order, *bins = _by_bin(bin_of[which])
             # Any number that spreads the slices will do, if it comes out the same again.
             spread = zlib.crc32(f"{ids[0]} {text_keys[0]} {len(found)}".encode())
             anywhere = spread % len(dealt.value.part)
             rows = [(anywhere, spread % dealt.value.cells[dealt.value.part[anywhere]], ids, text_keys, _packed(sums), b"", b"", b"")]
-            for bin_, begin, end in bins:
-                at = order[begin:end]
-                own, index = np.unique(which[at], return_inverse=True)
-                texts, sizes = np.unique(owner[at], return_counts=True)
+            for begin, end, bin_, list_begin, list_end in zip(*bins, list_begins, list_ends, strict=True):
+                at, own = order[begin:end], listed[list_begin:list_end]
+                text_begins, text_ends, texts = _runs(owner[at])
                 of = pa.array(texts)
                 cell = spread % dealt.value.cells[dealt.value.part[bin_]]
-                rows.append((bin_, cell, ids.take(of), text_keys.take(of), b"", _packed(distinct[own]), _packed(index.astype(np.uint32)), _packed(sizes.astype(np.uint32))))
+                rows.append((bin_, cell, ids.take(of), text_keys.take(of), b"", _packed(distinct[own]), _packed(place[which[at]]), _packed((text_ends - text_begins).astype(np.uint32))))
             for bin_, cell, *lists, sums_, keys, index, sizes in rows:
                 columns = [pa.array([bin_], pa.int32()), pa.array([cell], pa.int32())]
                 columns += [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists]
@@ -292,8 +302,8 @@ def model_scores(docs: DataFrame, model: DataFrame, parts: int) -> DataFrame:
             for part, keys, scores in zip(*(batch.column(c) for c in ("part", "keys", "scores")), strict=True):
                 keys, scores = _unpacked(keys.as_py(), np.int64), _unpacked(scores.as_py(), np.float64)
                 cells = int(dealt.value.cells[part.as_py()])
-                order, bins = _by_bin(dealt.value.bin_of(keys))
-                for bin_, begin, end in bins:
+                order, *bins = _by_bin(dealt.value.bin_of(keys))
+                for begin, end, bin_ in zip(*bins, strict=True):
                     at = order[begin:end]
                     columns = [pa.array([bin_] * cells, pa.int32()), pa.array(range(cells), pa.int32())]
                     columns += [pa.array([x] * cells, pa.binary()) for x in (_packed(keys[at]), _packed(scores[at]))]
