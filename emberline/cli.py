@@ -106,6 +106,9 @@ STATEFUL_JOBS: dict[str, Callable[..., DataFrame]] = {
     "bfs_merge_round_two": heroes.bfs_merge_round_two_job,
     "hero_connected_components": heroes.hero_connected_components_job,
     "hero_reach_within_bound": heroes.hero_reach_within_bound_job,
+    "hero_bfs_level_sizes_by_source": heroes.hero_bfs_level_sizes_by_source_job,
+    "hero_shortest_chain": heroes.hero_shortest_chain_job,
+    "hero_influence": heroes.hero_influence_job,
 }
 
 

@@ -90,7 +90,7 @@ class SearchState:
         return _join(self.root, f"level={d}")
 
 
-def _same_request(root: str, edges: DataFrame, *asked: object) -> None:
+def same_request(root: str, edges: DataFrame, *asked: object) -> None:
     """Notes what a state folder is for, or fails if it holds the state of something else."""
     spark, prefix = edges.sparkSession, _join(root, "request")
     own = repr((sorted(edges.inputFiles()), *asked))
@@ -127,7 +127,7 @@ def multi_source_bfs(
     state = SearchState(state_dir or fresh_dir(spark, "bfs"))
     if state_dir:
         asked = sources.select(F.col("source").cast("bigint").alias("source")).distinct()
-        _same_request(state.root, edges, asked.agg(F.count("*"), F.bit_xor(F.xxhash64("source"))).first(), target)
+        same_request(state.root, edges, asked.agg(F.count("*"), F.bit_xor(F.xxhash64("source"))).first(), target)
     edges_path = committed(spark, state.edges) or commit_parquet(
         edges.where(F.col("dst").isNotNull() & F.col("src").isNotNull()).select("src", "dst"), state.edges
     )
@@ -255,6 +255,29 @@ def degrees_of_separation(
     )
 
 
+def shortest_chain(edges: DataFrame, source: int, target: int, max_depth: int = 10, state_dir: str | None = None) -> DataFrame:
+    """``(step, hero_id)`` along a path from ``source`` to ``target`` with the fewest edges; of
+    several such paths, the one with the smaller id where they first differ.
+
+    The search runs backwards from the target, so every vertex that it reaches knows how
+    far it is from there. From the source on, the chain then takes the smallest neighbour
+    that is one edge nearer: one pass over the stored edges for each of at most
+    ``max_depth`` steps. No rows if there is no path of up to ``max_depth`` edges.
+    """
+    spark = edges.sparkSession
+    root = state_dir or fresh_dir(spark, "chain")
+    backwards = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    levels = bfs_distances(backwards, target, max_depth, root, target=source)
+    start = levels.where(F.col("hero_id") == source).first()
+    chain = [source] if start else []
+    if start:
+        links = spark.read.schema(EDGES_SCHEMA).parquet(committed(spark, SearchState(root).edges))
+        for left in range(start["distance"] - 1, -1, -1):
+            nearer = levels.where(F.col("distance") == left).select(F.col("hero_id").alias("src"))
+            chain.append(links.where(F.col("dst") == chain[-1]).join(nearer, "src").agg(F.min("src")).first()[0])
+    return spark.createDataFrame(list(enumerate(chain)), "step int, hero_id bigint")
+
+
 # ------------------------------------------------------ connected components
 
 
@@ -271,7 +294,7 @@ def connected_components(edges: DataFrame, state_dir: str | None = None) -> Data
     spark = edges.sparkSession
     root = state_dir or fresh_dir(spark, "components")
     if state_dir:
-        _same_request(root, edges, "components")
+        same_request(root, edges, "components")
     links_prefix = _join(root, "links")
     links_path = committed(spark, links_prefix)
     if links_path is None:

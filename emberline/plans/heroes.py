@@ -22,8 +22,10 @@ from emberline.operators.graph import (
     edge_list,
     multi_source_bfs,
     parse_adjacency,
+    shortest_chain,
     vertex_degree,
 )
+from emberline.operators.influence import influence
 from emberline.operators.relational import join_scalar_aggregate, observe_count, top_k, top_one
 from emberline.sources.files import scan_csv_space_delimited
 from emberline.sources.tables import HEROES_SCHEMA, load_table
@@ -198,24 +200,54 @@ def hero_connected_components_job(spark: SparkSession, data_dir: str, state_dir:
     return connected_components(parse_adjacency(_links(spark, data_dir)), state_dir)
 
 
-def reach_within_bound(lines: DataFrame, n_sources: int = 40, max_depth: int = MAX_DEPTH, state_dir: str | None = None) -> DataFrame:
-    """For the ``n_sources`` heroes of greatest out-degree: heroes reached within
-    ``max_depth`` hops (the source included) and the greatest distance.
+def search_from_busiest(lines: DataFrame, n_sources: int = 40, max_depth: int = MAX_DEPTH, state_dir: str | None = None) -> DataFrame:
+    """Search levels of the ``n_sources`` heroes of greatest out-degree, all searched together,
+    one durable level at a time."""
+    busiest = top_k(vertex_degree(lines), "degree", n_sources, tie_break=["hero_id"])
+    return multi_source_bfs(edge_list(lines), busiest.select(F.col("hero_id").alias("source")), max_depth, state_dir)
 
-    All sources are searched together, one durable level at a time.
-    """
-    degrees = vertex_degree(lines)
-    sources = top_k(degrees, "degree", n_sources, tie_break=["hero_id"]).select(F.col("hero_id").alias("source"))
-    levels = multi_source_bfs(edge_list(lines), sources, max_depth, state_dir)
+
+def reach_within_bound(lines: DataFrame, n_sources: int = 40, max_depth: int = MAX_DEPTH, state_dir: str | None = None) -> DataFrame:
+    """For each of the busiest heroes: heroes reached within ``max_depth`` hops (itself
+    included) and the greatest distance."""
+    levels = search_from_busiest(lines, n_sources, max_depth, state_dir)
     return levels.groupBy(F.col("source").alias("hero_id")).agg(
         F.count(F.lit(1)).alias("reached"), F.max("distance").cast("int").alias("max_distance")
     )
 
 
+def level_sizes_by_source(lines: DataFrame, n_sources: int = 40, max_depth: int = MAX_DEPTH, state_dir: str | None = None) -> DataFrame:
+    """For each of the busiest heroes: how many heroes lie at each distance from it."""
+    levels = search_from_busiest(lines, n_sources, max_depth, state_dir)
+    return levels.groupBy(F.col("source").alias("hero_id"), "distance").agg(F.count(F.lit(1)).alias("heroes"))
+
+
 def hero_reach_within_bound_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     return reach_within_bound(_links(spark, data_dir), state_dir=state_dir)
 
 
+def hero_bfs_level_sizes_by_source_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    return level_sizes_by_source(_links(spark, data_dir), state_dir=state_dir)
+
+
+def _named(rows: DataFrame, heroes: DataFrame) -> DataFrame:
+    """``rows`` with the heroes' names after their ids, NULL for those without one."""
+    name = heroes.select("hero_id", "name")
+    at = rows.columns.index("hero_id") + 1
+    return rows.join(name, "hero_id", "left").select(*rows.columns[:at], "name", *rows.columns[at:])
+
+
+def hero_shortest_chain_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The heroes on the shortest chain of co-appearances between two heroes."""
+    chain = shortest_chain(edge_list(_links(spark, data_dir)), SOURCE_HERO, TARGET_HERO, MAX_DEPTH, state_dir)
+    return _named(chain, load_table(spark, data_dir, "heroes")).orderBy("step")
+
+
+def hero_influence_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every hero's influence: links from influential heroes count for more."""
+    return _named(influence(parse_adjacency(_links(spark, data_dir)), state_dir=state_dir), load_table(spark, data_dir, "heroes"))
+
+
 def read_heroes_space_delimited(spark: SparkSession, path: str) -> DataFrame:
     """Hero names from ``id "NAME"`` lines: space-delimited, names quoted."""
     return scan_csv_space_delimited(spark, path, HEROES_SCHEMA)
@@ -297,3 +329,32 @@ walk(s, hero_id, d) AS (
 dist AS (SELECT s, hero_id, min(d) AS d FROM walk GROUP BY s, hero_id)
 SELECT s AS hero_id, count(*) AS reached, CAST(max(d) AS INTEGER) AS max_distance FROM dist GROUP BY s
 """
+
+HERO_BFS_LEVEL_SIZES_BY_SOURCE_SQL = _TOKENS_SQL + r"""
+, e AS (SELECT CAST(t[1] AS BIGINT) AS src, CAST(unnest(t[2:]) AS BIGINT) AS dst FROM toks),
+srcs AS (SELECT hero_id AS s FROM deg ORDER BY degree DESC, hero_id LIMIT 40),
+walk(s, hero_id, d) AS (
+  SELECT s, s, 0 FROM srcs
+  UNION SELECT walk.s, e.dst, walk.d + 1 FROM walk JOIN e ON e.src = walk.hero_id WHERE walk.d < 10),
+dist AS (SELECT s, hero_id, min(d) AS d FROM walk GROUP BY s, hero_id)
+SELECT s AS hero_id, CAST(d AS INTEGER) AS distance, count(*) AS heroes FROM dist GROUP BY s, d
+"""
+
+# Distances to the target lead the chain from the source: each step takes the smallest
+# neighbour that is one edge nearer.
+HERO_SHORTEST_CHAIN_SQL = r"""
+WITH RECURSIVE toks AS (
+  SELECT regexp_split_to_array(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS t
+  FROM hero_links WHERE regexp_replace(line, '\s', '', 'g') <> ''),
+e AS (SELECT DISTINCT CAST(t[1] AS BIGINT) AS src, CAST(unnest(t[2:]) AS BIGINT) AS dst FROM toks),
+back(hero_id, d) AS (
+  SELECT CAST(14 AS BIGINT), 0 UNION SELECT e.src, back.d + 1 FROM back JOIN e ON e.dst = back.hero_id WHERE back.d < 10),
+away AS (SELECT hero_id, min(d) AS d FROM back GROUP BY hero_id),
+nearer AS (
+  SELECT e.src, min(e.dst) AS dst FROM e JOIN away a ON a.hero_id = e.src JOIN away b ON b.hero_id = e.dst
+  WHERE b.d = a.d - 1 GROUP BY e.src),
+chain(step, hero_id) AS (
+  SELECT 0, hero_id FROM away WHERE hero_id = 5306
+  UNION ALL SELECT step + 1, nearer.dst FROM chain JOIN nearer ON nearer.src = chain.hero_id)
+SELECT step, hero_id, name FROM chain LEFT JOIN heroes USING (hero_id) ORDER BY step
+"""
