@@ -10,6 +10,8 @@ a stopped run goes on after the last one that finished.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -66,9 +68,11 @@ def influence(edges: DataFrame, follow: float = 0.85, tolerance: float = 1e-3, s
         stuck, moved = last["stuck"] or 0.0, last["moved"] or 0.0
     count = spark.read.parquet(committed(spark, shares(done))).count()
 
-    # What is left to move after a round is at most follow / (1 - follow) times what it moved,
-    # and no influence is below (1 - follow) / count.
-    while moved * follow / (1 - follow) > tolerance * (1 - follow) / max(1, count):
+    # No later round moves any influence by a larger share than the last one did, and all that
+    # is moved shrinks by ``follow`` with each round. After so many rounds, what is still to
+    # come is less than the least influence there can be, (1 - follow) / count, times that share.
+    ahead = math.ceil(math.log(count / (1 - follow) ** 2) / -math.log(follow)) + 1 if count and follow else 0
+    while moved * ahead > tolerance:
         before = spark.read.schema(SHARES_SCHEMA).parquet(committed(spark, shares(done)))
         given = before.where("edges_out > 0").select(F.col("hero_id").alias("src"), (F.col("influence") / F.col("edges_out")).alias("given"))
         gains = links_table.join(given, "src").select(F.col("dst").alias("hero_id"), (F.col("given") * F.col("n")).alias("gain"))
@@ -78,7 +82,7 @@ def influence(edges: DataFrame, follow: float = 0.85, tolerance: float = 1e-3, s
             own.unionByName(gains, allowMissingColumns=True)
             .groupBy("hero_id")
             .agg(F.max("edges_out").alias("edges_out"), (F.lit(jumped) + follow * F.sum("gain")).alias("influence"), F.max("old").alias("old"))
-            .select("hero_id", "edges_out", "influence", F.abs(F.col("influence") - F.col("old")).alias("moved"))
+            .select("hero_id", "edges_out", "influence", F.abs(1 - F.col("old") / F.col("influence")).alias("moved"))
         )
         done += 1
         stuck, moved = write(after, done)
@@ -86,5 +90,6 @@ def influence(edges: DataFrame, follow: float = 0.85, tolerance: float = 1e-3, s
 
 
 def _sums() -> list:
-    """What a round leaves at vertices without edges, and how much it moved in all."""
-    return [F.sum(F.when(F.col("edges_out") == 0, F.col("influence"))).alias("stuck"), F.sum("moved").alias("moved")]
+    """What a round leaves at vertices without edges, and the largest share by which it moved
+    an influence."""
+    return [F.sum(F.when(F.col("edges_out") == 0, F.col("influence"))).alias("stuck"), F.max("moved").alias("moved")]
