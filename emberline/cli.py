@@ -116,6 +116,7 @@ STATEFUL_JOBS: dict[str, Callable[..., DataFrame]] = {
 CONTINUED_STREAMS: dict[str, Callable[..., DataFrame]] = {
     "streaming_rating_histogram": streaming.streaming_rating_histogram_job,
     "streaming_ratings_dedup": streaming.streaming_ratings_dedup_job,
+    "streaming_current_ratings": streaming.streaming_current_ratings_job,
 }
 
 

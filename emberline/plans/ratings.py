@@ -366,10 +366,11 @@ def late_ratings_report(ratings: DataFrame, lateness_seconds: int = 3600, block_
     ``ratings`` must come straight from a file scan, since arrival order is read from
     the file metadata. The running maximum over the whole arrival order is computed
     as a two-level prefix maximum: rows are cut into blocks of ``block_rows``
-    consecutive rows; a window per block gives the maximum of earlier rows in the
-    same block, and a window over the small table of block maxima (one row per
-    block) gives the maximum of all earlier blocks. No window ever holds more than
-    one block, and the block table is broadcast only after a count bounds it.
+    consecutive rows; a window over the small table of block maxima (one row per
+    block) gives the maximum of all earlier blocks, and a window per block that of
+    earlier rows in the same block. Blocks whose earliest event is not late against
+    anything up to their end hold no late row and are not sorted. No window ever holds
+    more than one block, and the block table is broadcast only after a count bounds it.
     """
     from pyspark.sql import Window
 
@@ -377,16 +378,17 @@ def late_ratings_report(ratings: DataFrame, lateness_seconds: int = 3600, block_
 
     t = F.unix_micros("rated_at")
     rows = arrival_order(ratings).withColumn("_t", t).withColumn("_blk", F.floor(F.col("_row") / F.lit(block_rows)))
-    block_max = rows.groupBy("_file", "_blk").agg(F.max("_t").alias("_bmax"))
+    block_max = rows.groupBy("_file", "_blk").agg(F.max("_t").alias("_bmax"), F.min("_t").alias("_bmin"))
     earlier_blocks = Window.orderBy("_file", "_blk").rowsBetween(Window.unboundedPreceding, -1)
-    block_prefix = block_max.select("_file", "_blk", F.max("_bmax").over(earlier_blocks).alias("_before_blk"))
+    block_prefix = block_max.select("_file", "_blk", "_bmax", "_bmin", F.max("_bmax").over(earlier_blocks).alias("_before_blk"))
+    late = F.lit(lateness_seconds * 1_000_000)
+    may_be_late = F.greatest("_before_blk", "_bmax") - F.col("_bmin") > late
     within = Window.partitionBy("_file", "_blk").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-    with_prev = rows.withColumn("_before_row", F.max("_t").over(within)).join(
-        bounded_broadcast(block_prefix), ["_file", "_blk"], "left"
-    )
+    suspects = rows.join(bounded_broadcast(block_prefix.where(may_be_late)), ["_file", "_blk"])
+    with_prev = suspects.withColumn("_before_row", F.max("_t").over(within))
     prev = F.greatest(F.col("_before_row"), F.col("_before_blk"))
     lag = prev - F.col("_t")
-    return with_prev.where(lag > F.lit(lateness_seconds * 1_000_000)).select(
+    return with_prev.where(lag > late).select(
         "user_id",
         "movie_id",
         "rating",

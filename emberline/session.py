@@ -116,6 +116,12 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files below ``path``."""
+    fs, jpath = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(jpath).getLength())
+
+
 def committed(spark: SparkSession, prefix: str) -> str | None:
     """The first finished write under ``prefix``, or None."""
     for name in list_folders(spark, prefix):

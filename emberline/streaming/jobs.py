@@ -18,7 +18,7 @@ from emberline.operators.relational import join_broadcast_lookup, top_k
 from emberline.plans.words import words
 from emberline.session import _join, fresh_dir
 from emberline.sources.tables import load_table, stream_table
-from emberline.streaming.runner import run_changelog_to_end, start_append
+from emberline.streaming.runner import appended, run_changelog_to_end, start_append
 
 # ------------------------------------------------------------ aggregations
 
@@ -71,6 +71,11 @@ def ratings_dedup_stream(ratings: DataFrame) -> DataFrame:
     return ratings.dropDuplicates(["user_id", "movie_id", "rating", "rated_at"])
 
 
+def rating_events(ratings: DataFrame) -> DataFrame:
+    """Events that set a user's rating of a movie; those without stars don't."""
+    return ratings.where(F.col("rating").isNotNull()).select("user_id", "movie_id", "rating", "rated_at")
+
+
 # ------------------------------------------------------------------- jobs
 
 
@@ -143,8 +148,35 @@ def streaming_ratings_dedup_job(
 ) -> DataFrame:
     """Distinct events; with the ``state_dir`` of an earlier run those seen then stay known."""
     table, ckpt = _dirs(spark, "stream-dedup", state_dir)
-    start_append(ratings_dedup_stream(stream_table(spark, data_dir, "ratings", max_files_per_trigger)), table, ckpt).awaitTermination()
-    return spark.read.parquet(table)
+    events = ratings_dedup_stream(stream_table(spark, data_dir, "ratings", max_files_per_trigger))
+    start_append(events, table, ckpt).awaitTermination()
+    return appended(events, table)
+
+
+def current_ratings_to_end(ratings: DataFrame, state_dir: str | None = None) -> DataFrame:
+    """Every user's current rating of each movie, after all of the stream has been read.
+
+    The event with the latest ``rated_at`` counts (of several, the greatest rating), whenever
+    it arrives. No state but the result itself is kept: each batch adds its newest events
+    to the log, and the log's own order by event time settles the rest.
+    """
+    sink, ckpt = _dirs(ratings.sparkSession, "stream-current", state_dir)
+    return run_changelog_to_end(rating_events(ratings), ["user_id", "movie_id"], sink, ckpt, newest=["rated_at", "rating"])
+
+
+def streaming_current_ratings_job(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, state_dir: str | None = None
+) -> DataFrame:
+    """Current ratings; with the ``state_dir`` of an earlier run only new files are read."""
+    return current_ratings_to_end(stream_table(spark, data_dir, "ratings", max_files_per_trigger), state_dir)
+
+
+STREAMING_CURRENT_RATINGS_SQL = """
+SELECT user_id, movie_id, rating, rated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) AS age
+  FROM ratings WHERE rating IS NOT NULL)
+WHERE age = 1
+"""
 
 
 def ingest_stream(

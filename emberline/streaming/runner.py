@@ -1,12 +1,16 @@
 """Running streaming aggregations into durable, exactly-once tables.
 
-Aggregations run in ``update`` mode: each micro-batch emits the keys whose value
-changed. ``start_changelog`` writes every micro-batch under a folder named by its
-batch id, as a new write-once attempt; if a batch is replayed after a failure, its
-first finished attempt is the one read, so a restart never duplicates or loses a
-batch and nothing is ever overwritten. The current value of every key is the row
-from its latest batch (``latest_state``). State lives in the checkpoint folder, so a
-stopped query resumes its running totals.
+Each micro-batch gives rows with the new value of some keys. ``start_changelog`` writes
+them under a folder named by the batch id, as a new write-once attempt; if a batch is
+replayed after a failure, its first finished attempt is the one read, so a restart never
+duplicates or loses a batch and nothing is ever overwritten.
+
+The current value of a key is its newest row (``latest_state``): that of the latest batch,
+or by columns of its own such as an event time. So that neither readers nor the log's
+upkeep go through all past batches, the newest rows are gathered in a snapshot whenever the
+batches since the last one have grown as large as that snapshot. Each row is then rewritten
+a few times at most, and readers need one snapshot and the batches after it. Earlier
+folders stay; they may be deleted by hand.
 """
 
 from __future__ import annotations
@@ -17,23 +21,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from emberline.session import _join, commit_parquet, committed, list_folders
+from emberline.session import _join, commit_parquet, committed, list_folders, path_exists, stored_bytes
 
 BATCH_COL = "batch"
+SNAPSHOT = "upto"
+#: Batches after a snapshot before another one is considered.
+SNAPSHOT_BATCHES = 8
+
+
+def newest_rows(rows: DataFrame, keys: Sequence[str], newest: Sequence[str] = (BATCH_COL,)) -> DataFrame:
+    """One row per key: the one with the greatest values of the columns ``newest``."""
+    values = [c for c in rows.columns if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*newest)).alias("_v"))
+    return latest.select(*[F.col(f"_v.{c}").alias(c) if c in values else F.col(c) for c in rows.columns])
+
+
+def _ids(names: list[str], kind: str) -> list[int]:
+    return sorted(int(n.partition("=")[2]) for n in names if n.startswith(f"{kind}="))
+
+
+def _live_parts(spark: SparkSession, sink_dir: str) -> tuple[int, str | None, dict[int, str]]:
+    """The last snapshot's batch id (-1: none) and path, and the finished batches after it."""
+    names = list_folders(spark, sink_dir)
+    upto, snapshot = -1, None
+    for i in reversed(_ids(names, SNAPSHOT)):
+        if snapshot := committed(spark, _join(sink_dir, f"{SNAPSHOT}={i}")):
+            upto = i
+            break
+    later = {i: committed(spark, _join(sink_dir, f"{BATCH_COL}={i}")) for i in _ids(names, BATCH_COL) if i > upto}
+    return upto, snapshot, {i: path for i, path in later.items() if path}
+
+
+def _take_snapshot(spark: SparkSession, sink_dir: str, keys: Sequence[str], newest: Sequence[str]) -> None:
+    """Gathers the newest rows, if the batches since the last snapshot are worth it."""
+    _, snapshot, later = _live_parts(spark, sink_dir)
+    if len(later) < SNAPSHOT_BATCHES:
+        return
+    if snapshot and sum(stored_bytes(spark, p) for p in later.values()) < stored_bytes(spark, snapshot):
+        return
+    log = spark.read.parquet(*([snapshot] if snapshot else []), *later.values())
+    commit_parquet(newest_rows(log, keys, newest), _join(sink_dir, f"{SNAPSHOT}={max(later)}"))
 
 
 def start_changelog(
     stream: DataFrame,
+    keys: Sequence[str],
     sink_dir: str,
     checkpoint_dir: str,
+    newest: Sequence[str] = (BATCH_COL,),
     available_now: bool = True,
     processing_time: str | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Starts ``stream`` in update mode, writing each micro-batch to ``sink_dir/batch=<id>``."""
+    """Starts ``stream`` in update mode, writing each micro-batch to ``sink_dir/batch=<id>``.
+
+    Rows are newer by the columns ``newest``; with columns of the stream itself, a batch
+    may hold several rows of a key, and only the newest is written.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        commit_parquet(batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")), _join(sink_dir, f"{BATCH_COL}={batch_id}"))
+        rows = batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
+        if tuple(newest) != (BATCH_COL,):
+            rows = newest_rows(rows, keys, newest)
+        commit_parquet(rows, _join(sink_dir, f"{BATCH_COL}={batch_id}"))
+        _take_snapshot(batch.sparkSession, sink_dir, keys, newest)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
     if query_name:
@@ -45,28 +96,21 @@ def start_changelog(
     return writer.start()
 
 
-def latest_state(spark: SparkSession, sink_dir: str, keys: Sequence[str]) -> DataFrame:
-    """Current value of every key: its row from the highest batch id in the changelog."""
-    batches = [committed(spark, _join(sink_dir, name)) for name in list_folders(spark, sink_dir)]
-    log = spark.read.parquet(*[b for b in batches if b])
-    values = [c for c in log.columns if c not in keys and c != BATCH_COL]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def latest_state(spark: SparkSession, sink_dir: str, keys: Sequence[str], newest: Sequence[str] = (BATCH_COL,)) -> DataFrame:
+    """Current value of every key, from the last snapshot and the batches after it."""
+    _, snapshot, later = _live_parts(spark, sink_dir)
+    log = spark.read.parquet(*([snapshot] if snapshot else []), *later.values())
+    return newest_rows(log, keys, newest).drop(BATCH_COL)
 
 
 def run_changelog_to_end(
-    stream: DataFrame,
-    keys: Sequence[str],
-    sink_dir: str,
-    checkpoint_dir: str,
+    stream: DataFrame, keys: Sequence[str], sink_dir: str, checkpoint_dir: str, newest: Sequence[str] = (BATCH_COL,)
 ) -> DataFrame:
     """Consumes everything available, then returns the latest value per key."""
-    query = start_changelog(stream, sink_dir, checkpoint_dir, available_now=True)
-    query.awaitTermination()
+    start_changelog(stream, keys, sink_dir, checkpoint_dir, newest).awaitTermination()
     spark = stream.sparkSession
-    if not any(committed(spark, _join(sink_dir, n)) for n in list_folders(spark, sink_dir)):
-        return _empty_like(stream)
-    return latest_state(spark, sink_dir, keys)
+    _, snapshot, later = _live_parts(spark, sink_dir)
+    return latest_state(spark, sink_dir, keys, newest) if snapshot or later else _empty_like(stream)
 
 
 def start_append(
@@ -85,5 +129,13 @@ def start_append(
     return writer.start(table_dir)
 
 
+def appended(stream: DataFrame, table_dir: str) -> DataFrame:
+    """The table that ``start_append`` wrote from ``stream``; empty if nothing has arrived yet."""
+    spark = stream.sparkSession
+    if not path_exists(spark, table_dir):
+        return _empty_like(stream)
+    return spark.read.schema(stream.schema).parquet(table_dir)
+
+
 def _empty_like(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.createDataFrame([], stream.schema)

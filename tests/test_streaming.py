@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime
+import random
 import time
 
 from pyspark.sql import functions as F
 
 from emberline.plans import purchases, ratings, weather, words
 from emberline.sources.tables import RATINGS_SCHEMA
-from emberline.streaming import jobs
+from emberline.streaming import jobs, runner
 from emberline.streaming.runner import run_changelog_to_end
 from tests.oracle import assert_same, duck
 
@@ -67,13 +68,13 @@ def test_ingest_resumes_without_loss_or_duplicates(spark, tmp_path):
     assert_same(spark.read.parquet(table), expected)
 
 
-def test_watermarked_counts_keep_rows_within_the_delay(spark, tmp_path):
-    # Spark guarantees that rows within the delay are counted; rows later than the
-    # watermark may be dropped once their window's state has been released.
+def test_watermarked_counts_drop_rows_beyond_the_delay(spark, tmp_path):
+    """The second file moves the watermark, which holds from the next micro-batch on."""
     batches = [
         [(1, 7, 4, _ts(0.1)), (1, 7, 4, _ts(0.2))],
         [(2, 7, 4, _ts(5.0))],
-        [(3, 7, 4, _ts(4.5)), (4, 7, 4, _ts(0.5))],
+        [(2, 8, 4, _ts(5.1))],
+        [(3, 7, 4, _ts(4.5)), (4, 7, 4, _ts(0.5)), (4, 9, 4, _ts(0.5))],
     ]
     source = str(tmp_path / "source")
     _write_batches(spark, source, batches)
@@ -84,8 +85,9 @@ def test_watermarked_counts_keep_rows_within_the_delay(spark, tmp_path):
         str(tmp_path / "out"),
         str(tmp_path / "ckpt"),
     )
-    got = {r.window_start.hour: r.n for r in result.select(F.col("window_start"), "n").collect()}
-    assert got[4] == 1 and got[5] == 1 and got[0] in (2, 3)
+    got = {(r.hour, r.movie_id): r.n for r in result.select(F.hour("window_start").alias("hour"), "movie_id", "n").collect()}
+    first = (_ts(0).astimezone().hour, 7)
+    assert got.pop(first) == 2 and sorted(got.values()) == [1, 1, 1] and 9 not in {movie for _, movie in got}
 
 
 def test_many_micro_batches_reach_the_batch_answer(spark, tmp_path):
@@ -107,3 +109,41 @@ def test_jobs_continue_from_their_state(spark, tmp_path):
         events = jobs.streaming_ratings_dedup_job(spark, data_dir, state_dir=str(tmp_path / "events"))
         assert_same(totals, ratings.rating_histogram(spark.read.parquet(table)))
         assert_same(events, spark.read.parquet(table).distinct())
+
+
+def test_current_ratings_whatever_the_order(spark, tmp_path, monkeypatch):
+    """Late, repeated and reordered events, in several cuts with stops between, end the same.
+    Batches that a snapshot holds are not read again."""
+    monkeypatch.setattr(runner, "SNAPSHOT_BATCHES", 2)
+    rng = random.Random(2)  # made-up events; users change their minds within hours
+    rows = [(u, m, rng.choice([None, 0, 1, 2, 3, 4, 5]), _ts(rng.randrange(9))) for u in range(6) for m in range(4) for _ in range(9)]
+    want = {}
+    for user, movie, rating, at in rows:
+        if rating is not None:
+            want[user, movie] = max(want.get((user, movie), (at, rating)), (at, rating))
+    expected = [(user, movie, rating, at) for (user, movie), (at, rating) in want.items()]
+    for trial in range(2):
+        rng.shuffle(rows)
+        data_dir, state = str(tmp_path / f"tables{trial}"), str(tmp_path / f"state{trial}")
+        sent = rows + rows[:40]
+        for begin in range(0, len(sent), 64):
+            part = spark.createDataFrame(sent[begin : begin + 64], RATINGS_SCHEMA)
+            part.repartition(2).write.mode("append").parquet(f"{data_dir}/ratings.parquet")
+            current = jobs.streaming_current_ratings_job(spark, data_dir, max_files_per_trigger=1, state_dir=state)
+        assert_same(current, expected)
+        read = {path.split("/attempt=")[0].rpartition("/")[2] for path in current.inputFiles()}
+        snapshots = {int(name[5:]) for name in read if name.startswith("upto=")}
+        batches = {int(name[6:]) for name in read if name.startswith("batch=")}
+        assert len(snapshots) == 1 and min(snapshots) > 2 and all(b > min(snapshots) for b in batches)
+
+
+def test_current_ratings_of_a_table(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        data = f"{data_root}/{folder}"
+        assert_same(jobs.streaming_current_ratings_job(spark, data), duck(data).execute(jobs.STREAMING_CURRENT_RATINGS_SQL).fetchall())
+
+
+def test_streams_without_rows(spark, tmp_path):
+    spark.createDataFrame([], RATINGS_SCHEMA).write.parquet(str(tmp_path / "ratings.parquet"))
+    for job in (jobs.streaming_current_ratings_job, jobs.streaming_ratings_dedup_job, jobs.streaming_rating_histogram_job):
+        assert job(spark, str(tmp_path)).collect() == []
