@@ -24,7 +24,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.plans import factors, heroes, inventory, people, purchases, ratings, recommendations, weather, words
+from emberline.plans import factors, heroes, inventory, people, purchases, ratings, recommendations, retention, weather, words
 from emberline.session import build_session
 from emberline.sources.files import scan_csv_encoded
 from emberline.sources.ingest import ingest_text_table
@@ -85,6 +85,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "similar_movies_all": recommendations.similar_movies_all_job,
     "co_rating_pairs": recommendations.co_rating_pairs_job,
     "table_row_counts": inventory.table_row_counts,
+    "station_temperature_anomalies": weather.station_temperature_anomalies_job,
+    "station_temperature_trends": weather.station_temperature_trends_job,
+    "customer_value_classes": purchases.customer_value_classes_job,
+    "user_retention_cohorts": retention.user_retention_cohorts_job,
+    "book_phrases": words.book_phrases_job,
     "genre_popularity": ratings.genre_popularity_job,
     "approx_similar_movies_hashing": recommendations.approx_similar_movies_hashing_job,
     "rating_prediction_model": factors.rating_prediction_model_job,

@@ -9,7 +9,7 @@ share of rows is reduced before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import (
@@ -248,3 +248,112 @@ WHERE regexp_full_match(obs_date, '[0-9]{8}') AND try_strptime(obs_date, '%Y%m%d
 def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headerless comma-delimited observations, every field as text, fields named."""
     return scan_csv_untyped(spark, path, ",", WEATHER_FIELDS)
+
+
+# ------------------------------------------------------- anomalies and trends
+
+MISSING_VALUE = -9999
+
+
+def daily_temperatures(obs: DataFrame) -> DataFrame:
+    """``(station_id, obs_date, element, temp_f)``: per day the least ``TMIN`` and the greatest
+    ``TMAX`` reading in °F. Invalid dates and values, and the mark for a missing one, are left out."""
+    value = parse_int_text("value", data_type="double")
+    readings = obs.where(F.col("element").isin("TMIN", "TMAX")).select(
+        "station_id", parse_yyyymmdd("obs_date").alias("obs_date"), "element", value.alias("_v")
+    )
+    sound = readings.where(F.col("obs_date").isNotNull() & (F.col("_v") != MISSING_VALUE))
+    temp = tenths_celsius_to_fahrenheit("_v")
+    return sound.groupBy("station_id", "obs_date", "element").agg(
+        F.when(F.col("element") == "TMIN", F.min(temp)).otherwise(F.max(temp)).alias("temp_f")
+    )
+
+
+def _time_of_year() -> WindowSpec:
+    """All days of one station, element and calendar month: 31 for each year at most, however
+    many readings a station sends."""
+    return Window.partitionBy("station_id", "element", F.month("obs_date"))
+
+
+def station_temperature_anomalies(obs: DataFrame, spreads: float = 3.0, min_days: int = 30) -> DataFrame:
+    """Days that were unusually hot or cold for the time of year: more than ``spreads`` standard
+    deviations from the station's mean of that month. Months with fewer than ``min_days`` days
+    over all years, or without any spread, give none."""
+    group = _time_of_year()
+    known = daily_temperatures(obs).select(
+        "*",
+        F.avg("temp_f").over(group).alias("normal_f"),
+        F.stddev_pop("temp_f").over(group).alias("_spread"),
+        F.count(F.lit(1)).over(group).alias("_days"),
+    )
+    away = F.col("temp_f") - F.col("normal_f")
+    odd = known.where((F.col("_days") >= min_days) & (F.col("_spread") > 0) & (F.abs(away) > spreads * F.col("_spread")))
+    return odd.select("station_id", "obs_date", "element", "temp_f", "normal_f", (away / F.col("_spread")).alias("deviation"))
+
+
+def station_temperature_trends(obs: DataFrame, days_per_unit: float = 3652.5) -> DataFrame:
+    """Per station and element, how fast it gets warmer: the slope of a straight line through
+    the days' departures from their month's mean, in °F for ten years, and its standard error.
+
+    Days are dealt by station and element once; the monthly means and the line then need
+    no further shuffle.
+    """
+    days = daily_temperatures(obs).repartition("station_id", "element")
+    departures = days.select(
+        "station_id",
+        "element",
+        F.datediff("obs_date", F.lit("1970-01-01")).cast("double").alias("_x"),
+        (F.col("temp_f") - F.avg("temp_f").over(_time_of_year())).alias("_y"),
+    )
+    sums = departures.groupBy("station_id", "element").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.regr_sxx("_y", "_x").alias("_xx"),
+        F.regr_sxy("_y", "_x").alias("_xy"),
+        F.regr_syy("_y", "_x").alias("_yy"),
+    )
+    left = F.col("_yy") - F.col("_xy") * F.col("_xy") / F.col("_xx")
+    # Below this share of the whole, what is left is rounding of a perfect fit.
+    left = F.when(left > 1e-12 * F.col("_yy"), left).otherwise(0.0)
+    return sums.where("days >= 3").select(
+        "station_id",
+        "element",
+        "days",
+        F.round(F.col("_xy") / F.col("_xx") * days_per_unit, 6).alias("trend"),
+        F.round(F.sqrt(left / (F.col("days") - 2) / F.col("_xx")) * days_per_unit, 6).alias("std_error"),
+    )
+
+
+_DAILY_SQL = f"""
+WITH r AS (
+  SELECT station_id, CAST(try_strptime(obs_date, '%Y%m%d') AS DATE) AS obs_date, element, {_TEMP_F_SQL} AS f
+  FROM weather_obs
+  WHERE element IN ('TMIN', 'TMAX') AND {_VALID_VALUE_SQL} AND TRY_CAST(trim(value) AS DOUBLE) <> -9999
+    AND regexp_full_match(obs_date, '[0-9]{{8}}') AND try_strptime(obs_date, '%Y%m%d') IS NOT NULL),
+d AS (SELECT station_id, obs_date, element, CASE element WHEN 'TMIN' THEN min(f) ELSE max(f) END AS temp_f
+      FROM r GROUP BY station_id, obs_date, element)
+"""
+
+STATION_TEMPERATURE_ANOMALIES_SQL = _DAILY_SQL + """,
+g AS (SELECT station_id, element, month(obs_date) AS m, avg(temp_f) AS normal_f, stddev_pop(temp_f) AS s
+      FROM d GROUP BY ALL HAVING count(*) >= 30 AND s > 0)
+SELECT station_id, obs_date, element, temp_f, normal_f, (temp_f - normal_f) / s AS deviation
+FROM d JOIN g USING (station_id, element) WHERE month(obs_date) = m AND abs(temp_f - normal_f) > 3 * s
+"""
+
+STATION_TEMPERATURE_TRENDS_SQL = _DAILY_SQL + """,
+p AS (SELECT station_id, element, date_diff('day', DATE '1970-01-01', obs_date) AS x,
+             temp_f - avg(temp_f) OVER (PARTITION BY station_id, element, month(obs_date)) AS y FROM d),
+l AS (SELECT station_id, element, count(*) AS days, regr_slope(y, x) AS b, avg(x) AS mx, avg(y) AS my,
+             regr_sxx(y, x) AS xx FROM p GROUP BY ALL HAVING count(*) >= 3)
+SELECT station_id, element, days, round(any_value(b) * 3652.5, 6) AS trend,
+       round(sqrt(sum(pow(y - my - b * (x - mx), 2)) / (days - 2) / any_value(xx)) * 3652.5, 6) AS std_error
+FROM p JOIN l USING (station_id, element) GROUP BY station_id, element, days
+"""
+
+
+def station_temperature_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_temperature_anomalies(load_table(spark, data_dir, "weather_obs"))
+
+
+def station_temperature_trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_temperature_trends(load_table(spark, data_dir, "weather_obs"))

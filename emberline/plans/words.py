@@ -8,7 +8,7 @@ words (and the empty token) are reduced before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import ascii_word_tokens
@@ -105,6 +105,46 @@ def book_keywords_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return book_keywords(load_table(spark, data_dir, "book_lines").select("book_id", "value"))
 
 
+def book_phrases(lines: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` two-word phrases whose words go together far more often than by chance.
+
+    A phrase is two words that follow each other within a line. It scores its occurrences
+    times the logarithm of how many times more often it occurs than if first and second
+    words were paired at random. Pairs are counted once; the words' own counts are sums
+    over distinct pairs.
+    """
+    tokens = F.filter(F.transform(ascii_word_tokens("value"), F.lower), lambda w: w != "")
+    following = F.greatest(F.size("t") - 1, F.lit(0))
+    pairs = lines.select(tokens.alias("t")).select(
+        F.explode(F.arrays_zip(F.slice("t", 1, following).alias("first_word"), F.slice("t", 2, following).alias("second_word"))).alias("p")
+    )
+    counts = durable(pairs.groupBy("p.first_word", "p.second_word").agg(F.count(F.lit(1)).alias("n")))
+    n_all = counts.agg(F.sum("n").cast("double")).scalar()
+    for side in ("first_word", "second_word"):
+        counts = counts.join(counts.groupBy(side).agg(F.sum("n").cast("double").alias(f"_{side}")), side)
+    score = F.round(F.col("n") * F.ln(F.col("n") * n_all / (F.col("_first_word") * F.col("_second_word"))), 6)
+    scored = counts.select("first_word", "second_word", "n", score.alias("score")).where("score > 0")
+    best = top_k(scored, "score", k, tie_break=["first_word", "second_word"])
+    rank = F.row_number().over(Window.orderBy(F.desc("score"), "first_word", "second_word"))  # over k rows
+    return best.select(rank.alias("rank"), "first_word", "second_word", "n", "score")
+
+
+BOOK_PHRASES_SQL = """
+WITH l AS (SELECT list_filter(regexp_split_to_array(lower(value), '[^a-z0-9_]+'), lambda w: w <> '') AS t
+           FROM (SELECT translate(value, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS value FROM book_lines)),
+p AS (SELECT unnest(list_zip(t[:-2], t[2:])) AS p FROM l WHERE len(t) > 1),
+c AS (SELECT p[1] AS first_word, p[2] AS second_word, count(*) AS n FROM p GROUP BY ALL),
+s AS (SELECT *, round(n * ln(n * CAST(sum(n) OVER () AS DOUBLE)
+             / (CAST(sum(n) OVER (PARTITION BY first_word) AS DOUBLE) * sum(n) OVER (PARTITION BY second_word))), 6) AS score FROM c)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, first_word, second_word) AS INTEGER) AS rank, first_word, second_word, n, score
+FROM s WHERE score > 0 ORDER BY rank LIMIT 100
+"""
+
+
+def book_phrases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return book_phrases(load_table(spark, data_dir, "book_lines").select("value"))
+
+
 def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the vocabulary size, empty token included."""
     return words(lines).agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("n_words_approx"))
