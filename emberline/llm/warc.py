@@ -5,11 +5,16 @@ its compressed length in the gzip header. A reader therefore takes a record's he
 and passes over the rest of any record whose type, address or id a filter excludes, without
 unpacking its payload. Files count only once a finished write has listed them, so a task
 that ran twice leaves nothing behind.
+
+Archives of other writers (``.warc`` and ``.warc.gz``, a file or a folder of them) are read
+as well, headers first: an excluded record's payload is passed over unread in plain files,
+and unpacked but not kept in compressed ones.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import struct
 import uuid
 import zlib
@@ -109,7 +114,11 @@ class WarcWriter(DataSourceArrowWriter):
 
 @dataclass
 class Archive(InputPartition):
-    name: str
+    path: str
+    indexed: bool  # written here, so records name their compressed length
+
+
+OWN_FILE = re.compile(r"part-[0-9a-f]{32}\.warc\.gz")
 
 
 class WarcReader(DataSourceReader):
@@ -128,25 +137,40 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[Archive]:
         system, root = located(self.path)
-        found = []
-        for info in system.get_file_info(fs.FileSelector(root)):
-            if info.base_name.startswith(MANIFEST):
-                with system.open_input_stream(info.path) as file:
-                    found += [Archive(name) for name in json.loads(file.read())]
+        if system.get_file_info(root).type == fs.FileType.File:
+            return [Archive(root, OWN_FILE.fullmatch(root.rpartition("/")[2]) is not None)]
+        infos = system.get_file_info(fs.FileSelector(root))
+        manifests = [i.path for i in infos if i.base_name.startswith(MANIFEST)]
+        found = [Archive(i.path, False) for i in infos if i.base_name.endswith((".warc", ".warc.gz")) and not OWN_FILE.fullmatch(i.base_name)]
+        for path in manifests:
+            with system.open_input_stream(path) as file:
+                found += [Archive(f"{root}/{name}", True) for name in json.loads(file.read())]
+        if not found and not manifests:
+            raise ValueError(f"{self.path} holds no finished web archive")
         return found
 
+    def records(self, archive: Archive) -> Iterator[dict]:
+        system, _ = located(self.path)
+        if archive.indexed:
+            with system.open_input_file(archive.path) as file:
+                yield from read_records(file, file.size(), self.wanted)
+        elif archive.path.endswith(".gz"):
+            with system.open_input_stream(archive.path, compression="gzip") as file:
+                yield from read_plain_records(file, archive.path, self.wanted)
+        else:
+            with system.open_input_file(archive.path) as file:
+                yield from read_plain_records(file, archive.path, self.wanted)
+
     def read(self, partition: Archive | None) -> Iterator[pa.RecordBatch]:
         if partition is None:  # what Spark passes where there are no files
             return
-        system, root = located(self.path)
         schema, rows, held = pa.schema(ARROW_FIELDS), [], 0
-        with system.open_input_file(f"{root}/{partition.name}") as file:
-            for row in read_records(file, file.size(), self.wanted):
-                rows.append(row)
-                held += len(row["payload"] or b"")
-                if held > BATCH_BYTES or len(rows) == 10_000:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, held = [], 0
+        for row in self.records(partition):
+            rows.append(row)
+            held += len(row["payload"] or b"")
+            if held > BATCH_BYTES or len(rows) == 10_000:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, held = [], 0
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
@@ -154,8 +178,107 @@ class WarcReader(DataSourceReader):
 ARROW_FIELDS = [(c, pa.string()) for c in HEADERS] + [("payload_bytes", pa.int64()), ("payload", pa.binary())]
 
 
+def _fields(head: bytes) -> dict[str, str]:
+    """The headers by their names in lower case; a line that begins with a blank goes on."""
+    lines = re.sub(rb"\r?\n[ \t]+", b" ", head).decode("utf-8", "replace").splitlines()[1:]
+    pairs = (line.partition(":") for line in lines)
+    return {name.strip().lower(): value.strip() for name, _, value in pairs}
+
+
+def _row(fields: dict[str, str]) -> dict:
+    return {c: fields.get(h.lower()) for c, h in HEADERS.items()}
+
+
+_CONTENT_LENGTH = re.compile(rb"^content-length:\s*(\d+)", re.IGNORECASE | re.MULTILINE)
+
+
+def _with_payload(row: dict, fields: dict[str, str], block: bytes) -> dict:
+    """The record with its payload: an HTTP message's body, or the whole block of other kinds.
+    A revisit has none, only its length, where the HTTP headers state it."""
+    payload = block
+    http = b""
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+    if row["record_type"] == "revisit":
+        stated = _CONTENT_LENGTH.search(http)
+        return {**row, "payload_bytes": int(stated[1]) if stated else None, "payload": None}
+    return {**row, "payload_bytes": len(payload), "payload": payload}
+
+
+class _Unread:
+    """What is left of a file, read as far as it is asked for."""
+
+    def __init__(self, file: pa.NativeFile):
+        self.file, self.held, self.at = file, b"", 0
+
+    def _more(self, size: int) -> bool:
+        more = self.file.read(size)
+        self.held, self.at = self.held[self.at :] + more, 0
+        return bool(more)
+
+    def upto(self, end: re.Pattern) -> bytes | None:
+        """Everything before the next match of ``end``, which is passed; None if there is none."""
+        while not (found := end.search(self.held, self.at)):
+            if not self._more(FETCH):
+                return None
+        taken, self.at = self.held[self.at : found.start()], found.end()
+        return taken
+
+    def left(self) -> bytes:
+        return self.held[self.at :]
+
+    def take(self, size: int) -> bytes:
+        while len(self.held) - self.at < size and self._more(max(FETCH, size - len(self.held) + self.at)):
+            pass
+        taken = self.held[self.at : self.at + size]
+        self.at += len(taken)
+        return taken
+
+    def skip(self, size: int) -> bool:
+        """Whether there was so much to pass over."""
+        beyond = size - (len(self.held) - self.at)
+        if beyond <= 0:
+            self.at += size
+            return True
+        self.held, self.at = b"", 0
+        if self.file.seekable():
+            self.file.seek(min(self.file.tell() + beyond, self.file.size()))
+            return self.file.tell() <= self.file.size()
+        while beyond > 0 and (more := self.file.read(min(beyond, FETCH))):
+            beyond -= len(more)
+        return beyond == 0
+
+
+_HEAD_END = re.compile(rb"\r?\n\r?\n")
+
+
+def read_plain_records(file: pa.NativeFile, name: str, wanted: dict[str, set]) -> Iterator[dict]:
+    """Records of any WARC file whose headers have one of the wanted values in each column
+    named. Fails where a record is broken off or isn't one, so that none is lost unseen."""
+    unread, n = _Unread(file), 0
+    while (head := unread.upto(_HEAD_END)) is not None:
+        head = head.lstrip(b"\r\n")
+        fields = _fields(head)
+        if not head.startswith(b"WARC/") or not fields.get("content-length", "").isdigit():
+            raise ValueError(f"{name}: what follows record {n} is no WARC record")
+        n += 1
+        size, row = int(fields["content-length"]), _row(fields)
+        if all(row[c] in values for c, values in wanted.items()):
+            block = unread.take(size)
+            whole = len(block) == size
+            if whole:
+                yield _with_payload(row, fields, block)
+        else:
+            whole = unread.skip(size)
+        if not whole or not unread.take(4).strip(b"\r\n") == b"":
+            raise ValueError(f"{name}: record {n} is broken off")
+    if not n or unread.left().strip():
+        raise ValueError(f"{name}: what follows record {n} is no WARC record")
+
+
 def read_records(file: pa.NativeFile, size: int, wanted: dict[str, set]) -> Iterator[dict]:
-    """Records whose headers have one of the wanted values in each column named."""
+    """Records of a file written here whose headers have one of the wanted values in each
+    column named."""
     at, begin, buffer = 0, 0, b""
 
     def fetch(start: int, length: int) -> bytes:
@@ -171,16 +294,12 @@ def read_records(file: pa.NativeFile, size: int, wanted: dict[str, set]) -> Iter
         while b"\r\n\r\n" not in start:
             start = zlib.decompressobj(-15).decompress(fetch(at + 32, min(reach, member - 40)), 8 * reach)
             reach *= 4
-        head = start.partition(b"\r\n\r\n")[0].decode()
-        fields = dict(line.split(": ", 1) for line in head.split("\r\n")[1:])
-        row = {c: fields.get(h) for c, h in HEADERS.items()}
+        head = start.partition(b"\r\n\r\n")[0]
+        fields = _fields(head)
+        row = _row(fields)
         if all(row[c] in values for c, values in wanted.items()):
             record = zlib.decompress(fetch(at + 32, member - 40), -15, length)
-            block = record[len(head.encode()) + 4 : -4]
-            http, _, payload = block.partition(b"\r\n\r\n")
-            row["payload_bytes"] = int(http.rpartition(b"Content-Length: ")[2])
-            row["payload"] = None if row["record_type"] == "revisit" else payload
-            yield row
+            yield _with_payload(row, fields, record[len(head) + 4 : -4])
         at += member
 
 

@@ -1,5 +1,6 @@
 """Quality rules, scores, URL filters, shards and archives against plain Python."""
 
+import gzip
 import re
 import zlib
 from base64 import b32encode
@@ -9,6 +10,7 @@ from hashlib import sha1
 from math import exp, inf, isclose, lgamma, log, log10, pi
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from emberline.llm import lm_scoring
@@ -17,7 +19,7 @@ from emberline.llm.lm_scoring import score_texts
 from emberline.llm.quality import judged
 from emberline.llm.sharding import permuted, shard
 from emberline.llm.url_filters import RULES, judged_urls, rule_table
-from emberline.llm.warc import archive, read_archive
+from emberline.llm.warc import archive, read_archive, warc_round_trip_job
 from emberline.session import fresh_dir
 from tests.llm.samples import by_id, ids_and_texts, table, texts
 
@@ -197,3 +199,52 @@ def test_archive(spark):
     empty = fresh_dir(spark, "archive-test")
     archive(pages.limit(0), empty)
     assert read_archive(spark, empty).collect() == []
+
+
+def _plain_record(kind: str, uri: str, block: bytes, http: bool = True, name: str = "Content-Length") -> bytes:
+    """As another writer may put it: other order and case of headers, some more of them."""
+    content = "application/http;msgtype=response" if http else "text/plain"
+    head = f"WARC/1.0\r\n{name}: {len(block)}\r\nWARC-Type: {kind}\r\nwarc-target-uri: {uri}\r\nContent-Type: {content}\r\nX-Note: two\r\n  lines\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    body = "<p>é</p>\r\n\r\nmore".encode() * 50_000
+    http = b"HTTP/1.1 200 OK\r\nServer: x\r\ncontent-length: 7\r\n\r\n"
+    records = [
+        _plain_record("warcinfo", "", b"software: made up", http=False),
+        _plain_record("response", "http://x/1", http + body),
+        _plain_record("response", "http://x/2", http, name="content-length"),
+        _plain_record("revisit", "http://x/3", http),
+        _plain_record("resource", "http://x/4", body, http=False),
+    ]
+    want = [("warcinfo", 17), ("response", len(body)), ("response", 0), ("revisit", 7), ("resource", len(body))]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "c.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    (tmp_path / "notes.txt").write_text("not an archive")
+    rows = read_archive(spark, str(tmp_path)).collect()
+    assert sorted((r.record_type, r.payload_bytes) for r in rows) == sorted(want * 3)
+    assert {r.payload for r in rows if r.target_uri in ("http://x/1", "http://x/4")} == {body}
+    for name in ("a.warc", "b.warc.gz"):
+        only = read_archive(spark, str(tmp_path / name)).where("target_uri = 'http://x/2'").collect()
+        assert [(r.record_type, r.payload) for r in only] == [("response", b"")]
+
+
+@pytest.mark.parametrize("data", [b"", b"no archive\r\n\r\n", _plain_record("response", "x", b"text")[:-9], _plain_record("response", "x", b"text") + b"junk"])
+def test_unreadable_archives_fail(spark, tmp_path, data):
+    (tmp_path / "a.warc").write_bytes(data)
+    for found in (read_archive(spark, str(tmp_path)), read_archive(spark, str(tmp_path)).where("record_type = 'none'")):
+        with pytest.raises(Exception, match="WARC record|broken off"):
+            found.collect()
+
+
+def test_a_folder_without_archives_fails(spark, tmp_path):
+    with pytest.raises(Exception, match="no finished web archive"):
+        read_archive(spark, str(tmp_path)).collect()
+
+
+def test_archived_pages_keep_their_digests(spark, odd_dir):
+    pages = {r.page_id: (r.html or "").encode() for r in spark.read.parquet(f"{odd_dir}/pages.parquet").collect()}
+    for r in warc_round_trip_job(spark, odd_dir).collect():
+        assert (r.payload_bytes, r.payload_digest) == (len(pages[r.page_id]), b32encode(sha1(pages[r.page_id]).digest()).decode())
