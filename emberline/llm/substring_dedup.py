@@ -8,8 +8,9 @@ Most windows occur once, so they are not sent anywhere: each window first names
 the run of 7 words within it with the smallest hash. Equal windows name equal anchors, and
 neighbouring windows mostly share theirs. Anchors that only one document has rule out
 their windows. The others are noted in a bitmap of limited size, which every task gets; it
-may let through windows in vain, and never holds one back. What remains is decided by the
-windows' own hashes.
+may let through windows in vain, and never holds one back. The windows left are compared by
+hash, and the shared ones among them noted in the same way. Only these are sent with all
+that is needed to remove them, and a second hash confirms that their words are equal.
 """
 
 from __future__ import annotations
@@ -24,12 +25,15 @@ from pyspark.sql import functions as F
 
 from emberline.llm.common import documents, free_name, stored, text_slices
 from emberline.llm.exact_dedup import one_spaced
-from emberline.llm.tokens import Words, find_words, window_hashes
+from emberline.llm.tokens import Words, find_words, scramble, window_hashes
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 7
 #: Bits of the largest bitmap: 64 MB. A fuller bitmap only lets more windows through.
 MAX_BITMAP_BITS = 29
+#: Windows that occur more often than this, and in more than one of so many that are shared,
+#: are known to every task.
+COMMON, COMMON_SHARE = 10_000, 10_000
 
 
 def _anchored(words: Words, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,7 +48,7 @@ def _anchored(words: Words, window: int, anchor: int) -> tuple[np.ndarray, np.nd
 
 
 def shared_anchors(docs: DataFrame, window: int, anchor: int) -> DataFrame:
-    """Anchors (as signed 64-bit hashes) that occur in more than one document."""
+    """``hash`` of each anchor that occurs in more than one document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -53,49 +57,83 @@ def shared_anchors(docs: DataFrame, window: int, anchor: int) -> DataFrame:
             owner = words.owner()[first]
             new = np.ones(len(first), dtype=bool)
             new[1:] = (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1])
-            ids = part.column("doc_id").to_numpy(zero_copy_only=False)[owner[new]]
-            yield pa.record_batch([pa.array(anchors[new].view(np.int64)), pa.array(ids, pa.int64())], names=["anchor", "doc_id"])
+            ids = part.column("doc_id").take(pa.array(owner[new]))
+            yield pa.record_batch([pa.array(anchors[new].view(np.int64)), ids], names=["hash", "doc_id"])
 
-    found = docs.mapInArrow(run, "anchor long, doc_id long")
-    ranges = found.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-    return ranges.where("least < most").select("anchor")
+    return _shared_hashes(docs.select("doc_id", "text").mapInArrow(run, "hash long, doc_id long"))
 
 
-def _bitmap(anchors: DataFrame, bits: int) -> np.ndarray:
-    """One bit for each value of the anchors' lowest ``bits`` bits, as bytes."""
-    low = F.col("anchor").bitwiseAND(F.lit((1 << bits) - 1))
-    parts = anchors.select(low.alias("at")).groupBy(F.shiftright("at", 15).alias("part"))
-    rows = parts.agg(F.bitmap_construct_agg(F.col("at").bitwiseAND(F.lit(32767))).alias("bits")).toLocalIterator()
-    bitmap = np.zeros((max(1, 1 << (bits - 15)), 4096), dtype=np.uint8)
-    for row in rows:
-        bitmap[row["part"]] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return bitmap.reshape(-1)
+class Noted:
+    """A set of 64-bit hashes as a bitmap over their lowest bits."""
 
+    def __init__(self, hashes: DataFrame):
+        """``hashes`` has one column, ``hash``, of signed numbers."""
+        self.bits = min(MAX_BITMAP_BITS, max(15, (16 * hashes.count()).bit_length()))
+        low = F.col("hash").bitwiseAND(F.lit((1 << self.bits) - 1))
+        parts = hashes.select(low.alias("at")).groupBy(F.shiftright("at", 15).alias("part"))
+        rows = parts.agg(F.bitmap_construct_agg(F.col("at").bitwiseAND(F.lit(32767))).alias("bits")).toLocalIterator()
+        bitmap = np.zeros((1 << (self.bits - 15), 4096), dtype=np.uint8)
+        for row in rows:
+            bitmap[row["part"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+        self.bitmap = bitmap.reshape(-1)
 
-def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
-    """``doc_id, first_word`` of each window that a document with a smaller id has as well."""
-    anchors = stored(shared_anchors(docs, window, anchor), "shared-anchors")
-    bits = min(MAX_BITMAP_BITS, max(15, (16 * anchors.count()).bit_length()))
-    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(anchors, bits))
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """Where hashes stand that are in the set, and few others."""
+        low = (hashes & np.uint64((1 << self.bits) - 1)).astype(np.int64)
+        return np.flatnonzero(self.bitmap[low >> 3] >> (low & 7).astype(np.uint8) & 1)
+
+
+def _shared_hashes(found: DataFrame) -> DataFrame:
+    """The hashes of ``hash, doc_id`` that more than one document has."""
+    ranges = found.groupBy("hash").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+    return ranges.where("least < most").select("hash")
+
+
+def shared_windows(docs: DataFrame, window: int, anchor: int) -> DataFrame:
+    """``hash`` of each window that more than one document has."""
+    noted = docs.sparkSession.sparkContext.broadcast(Noted(stored(shared_anchors(docs, window, anchor), "shared-anchors")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             words = find_words(part.column("text"))
             first, found, anchors = _anchored(words, window, anchor)
-            low = (anchors & np.uint64((1 << bits) - 1)).astype(np.int64)
-            near = np.flatnonzero(bitmap.value[low >> 3] >> (low & 7).astype(np.uint8) & 1)
+            near = noted.value.places(anchors)
+            ids = part.column("doc_id").take(pa.array(words.owner()[first[near]]))
+            yield pa.record_batch([pa.array(found[near].view(np.int64)), ids], names=["hash", "doc_id"])
+
+    return _shared_hashes(docs.select("doc_id", "text").mapInArrow(run, "hash long, doc_id long"))
+
+
+def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
+    """``doc_id, text_key, first_word`` of each window that a document with a smaller id has as
+    well. ``text_key`` of ``docs`` tells apart rows that share an id."""
+    noted = docs.sparkSession.sparkContext.broadcast(Noted(stored(shared_windows(docs, window, anchor), "shared-windows")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            words = find_words(part.column("text"))
+            hashes = words.hashes()
+            first, found = window_hashes(words, hashes, window)
+            near = noted.value.places(found)
+            _, confirmed = window_hashes(words, scramble(~hashes), window)
             owner = words.owner()[first[near]]
             columns = [
                 pa.array(found[near].view(np.int64)),
-                pa.array(part.column("doc_id").to_numpy(zero_copy_only=False)[owner], pa.int64()),
+                pa.array(confirmed[near].view(np.int64)),
+                *(part.column(c).take(pa.array(owner)) for c in ("doc_id", "text_key")),
                 pa.array((first[near] - words.first[owner]).astype(np.int32)),
             ]
-            yield pa.record_batch(columns, names=["hash", "doc_id", "first_word"])
+            yield pa.record_batch(columns, names=["hash", "confirmed", "doc_id", "text_key", "first_word"])
 
-    found = docs.mapInArrow(run, "hash long, doc_id long, first_word int")
-    ranges = found.groupBy("hash").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-    first = ranges.where("least < most").select("hash", "least")
-    return found.join(first, "hash").where("doc_id > least").select("doc_id", "first_word")
+    own = docs.select("doc_id", "text_key", "text")
+    found = stored(own.mapInArrow(run, "hash long, confirmed long, doc_id long, text_key long, first_word int"), "windows")
+    same = ["hash", "confirmed"]
+    ranges = found.groupBy(*same).agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count("*").alias("n"))
+    firsts = stored(ranges.where("least < most").select(*same, "least", "n"), "first-windows")
+    common = F.col("n") > max(COMMON, found.count() // COMMON_SHARE)
+    often = F.broadcast(firsts.where(common).drop("n"))  # fewer than COMMON_SHARE rows
+    others = found.join(often, same, "left_anti").join(firsts.where(~common).drop("n"), same)
+    return found.join(often, same).unionByName(others).where("doc_id > least").select("doc_id", "text_key", "first_word")
 
 
 def _cut(text: str, repeats: np.ndarray, window: int) -> tuple[int, int, str]:
@@ -113,19 +151,14 @@ def _cut(text: str, repeats: np.ndarray, window: int) -> tuple[int, int, str]:
     return n, n - int(stays.sum()), b"\n".join(parts).decode()
 
 
-def strip_repeats(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
-    """Every document with all its columns, its text without repeated passages, and two more
-    columns: ``n_words`` and ``n_removed``, its words before and those removed.
-
-    A null text has no words and stays null; a text that is repeated as a whole becomes
-    empty. Rows that repeat an id count as one document, which repeats nothing of itself.
-    An empty table gives no rows.
-    """
-    own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    key, places = free_name(docs, "marked_id"), free_name(docs, "places")
+def _with_cut(docs: DataFrame, name: str, window: int, anchor: int) -> DataFrame:
+    """``docs`` with one more column ``name``: ``n_words, n_removed`` and the ``text`` left."""
+    text_key = F.xxhash64(docs["text"])
+    own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", text_key.alias("text_key"))
+    marked_id, marked_key, places = (free_name(docs, c) for c in ("marked_id", "marked_key", "places"))
     marks = (
         repeated_windows(own, window, anchor)
-        .groupBy(F.col("doc_id").alias(key))
+        .groupBy(F.col("doc_id").alias(marked_id), F.col("text_key").alias(marked_key))
         .agg(F.sort_array(F.collect_set("first_word")).alias(places))
     )
 
@@ -139,20 +172,36 @@ def strip_repeats(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANC
                 rows.append(_cut(text or "", np.asarray(at, dtype=np.int64), window))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "text"])
 
-    result = free_name(docs, "cut")
-    joined = docs.join(marks, docs["doc_id"] == F.col(key), "left").withColumn(result, cut("text", places))
-    return joined.select(
-        *[F.col(f"`{result}`.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
-        F.col(f"`{result}`.n_words"),
-        F.col(f"`{result}`.n_removed"),
+    joined = docs.join(marks, (docs["doc_id"] == F.col(marked_id)) & (text_key == F.col(marked_key)), "left")
+    return joined.withColumn(name, cut("text", places)).drop(marked_id, marked_key, places)
+
+
+def strip_repeats(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
+    """Every document with all its columns, its text without repeated passages, and two more
+    columns: ``n_words`` and ``n_removed``, its words before and those removed. Columns that
+    had these names are replaced.
+
+    A null text has no words and stays null; a text that is repeated as a whole becomes
+    empty. Rows that share an id count as one document, which repeats nothing of itself, and
+    each loses what earlier documents have of its own text. An empty table gives no rows.
+    """
+    name = free_name(docs, "cut")
+    others = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed")]
+    return _with_cut(docs, name, window, anchor).select(
+        *[F.col(f"`{name}`.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in others],
+        F.col(f"`{name}`.n_words"),
+        F.col(f"`{name}`.n_removed"),
     )
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
     """The documents without repeated passages, with the columns they had. ``n_chars``, where
     there is one, is the new length of the text."""
-    stripped = strip_repeats(docs).select(*[F.col(f"`{c}`") for c in docs.columns])
-    return stripped.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else stripped
+    name = free_name(docs, "cut")
+    text = F.col(f"`{name}`.text")
+    new = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}
+    found = _with_cut(docs, name, WINDOW_WORDS, ANCHOR_WORDS)
+    return found.select(*[new[c].alias(c) if c in new else F.col(f"`{c}`") for c in docs.columns])
 
 
 def substring_dedup_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,17 +1,19 @@
 """Exact, near and passage de-duplication against plain Python."""
 
+import random
 import re
 from hashlib import sha256
 
 import pytest
 from xxhash import xxh64_intdigest
 
+from emberline.llm import substring_dedup
 from emberline.llm.components import components
 from emberline.llm.exact_dedup import EXACT_DEDUP_SQL, drop_exact_copies, exact_dedup_job, exact_groups
 from emberline.llm.quality import drop_poor
 from emberline.llm.simhash import close_pairs, drop_near_copies, near_groups
-from emberline.llm.substring_dedup import drop_repeats, strip_repeats
-from tests.llm.samples import by_id, ids_and_texts, table, texts
+from emberline.llm.substring_dedup import drop_repeats, strip_repeats, substring_dedup_job
+from tests.llm.samples import by_id, ids_and_texts, sentence, table, texts
 from tests.oracle import assert_same, duck
 
 
@@ -114,3 +116,29 @@ def test_rows_that_share_an_id(spark):
     for drop in (drop_exact_copies, drop_near_copies):
         assert sorted((r.doc_id, r.text) for r in drop(docs).collect()) == left
     assert sorted((r.doc_id, r.text) for r in drop_poor(docs).collect()) == sorted(rows[:5])
+
+
+def test_passages_of_rows_that_share_an_id(spark):
+    """Each row loses what its own text repeats, and nothing else."""
+    rng = random.Random(4)
+    passage, clean = sentence(rng, 30), " ".join(f"word{i}" for i in range(90))
+    rows = [(1, f"x {passage}"), (2, f"a b {passage} c"), (2, "a b c"), (2, clean), (3, clean), (3, clean), (None, passage), (4, None)]
+    docs = spark.createDataFrame([(i, t, 5, "own") for i, t in rows], "doc_id long, text string, n_words int, n_removed string")
+    found = sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in strip_repeats(docs).collect())
+    assert found == [(0, 30, 0), (1, 31, 0), (2, 3, 0), (2, 33, 30), (2, 90, 0), (3, 90, 90), (3, 90, 90), (4, 0, 0)]
+    left = drop_repeats(docs)
+    assert left.columns == docs.columns and {(r.n_words, r.n_removed) for r in left.collect()} == {(5, "own")}
+
+
+def test_common_passages_are_spread(spark, docs, monkeypatch):
+    want = {i: r.n_removed for i, r in by_id(strip_repeats(docs)).items()}
+    monkeypatch.setattr(substring_dedup, "COMMON", 2)
+    assert {i: r.n_removed for i, r in by_id(strip_repeats(docs)).items()} == want
+
+
+def test_passage_digests(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    left = by_id(strip_repeats(docs))
+    for r in substring_dedup_job(spark, str(tmp_path)).collect():
+        words = (left[r.doc_id].text or "").encode().split()
+        assert r.kept_sha256 == sha256(b" ".join(words)).hexdigest()
