@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.common import documents, matching, stored
+from emberline.operators.relational import bounded_broadcast
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -32,8 +33,8 @@ MAX_DISTANCE = 35.0
 #: Least standard deviation of each feature: smaller differences are no reason to reject.
 #: Those of repeats let a heading that a short text has twice pass.
 FLOORS = {"word_length": 0.1, "symbols": 0.1, "dup_lines": 0.15, "repeats": 0.15}
-#: Groups of fewer documents take the estimate of all documents together.
-MIN_GROUP = 50
+#: Documents of a group that weigh as much as what is known of all documents together.
+COMMON_DOCUMENTS = 50
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -101,24 +102,34 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _moments(rows: DataFrame, by: list[str]) -> DataFrame:
-    """Means ``m0..`` and the lower triangle ``l00, l10, ..`` of the covariances' Cholesky
-    factor for each group."""
+_PAIRS = [(i, j) for i in range(len(FLOORS)) for j in range(i + 1)]
+
+
+def _moments(rows: DataFrame) -> DataFrame:
+    """For each ``kind``: ``n`` documents, means ``m0..`` and the lower triangle ``c00, c10, ..`` of
+    the covariances, with the features' floors added to their variances."""
     names = list(FLOORS)
-    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
     means = [F.avg(x).alias(f"m{i}") for i, x in enumerate(names)]
-    products = [F.avg(F.col(names[i]) * F.col(names[j])).alias(f"p{i}{j}") for i, j in pairs]
-    found = rows.groupBy(*by).agg(*means, *products)
-    for i, j in pairs:  # column by column within each row of the triangle
+    products = [F.avg(F.col(names[i]) * F.col(names[j])).alias(f"p{i}{j}") for i, j in _PAIRS]
+    found = rows.groupBy("kind").agg(F.count("*").alias("n"), *means, *products)
+    covariances = []
+    for i, j in _PAIRS:
         value = F.col(f"p{i}{j}") - F.col(f"m{i}") * F.col(f"m{j}")
+        covariances.append((F.greatest(value, F.lit(0.0)) + FLOORS[names[i]] ** 2 if i == j else value).alias(f"c{i}{j}"))
+    return found.select("kind", "n", *[f"m{i}" for i in range(len(names))], *covariances)
+
+
+def _factored(estimates: DataFrame) -> DataFrame:
+    """``kind, m0..`` and the Cholesky factor ``l00, l10, ..`` of the covariances."""
+    floors = list(FLOORS.values())
+    found = estimates
+    for i, j in _PAIRS:  # column by column within each row of the triangle
+        value = F.col(f"c{i}{j}")
         for k in range(j):
             value -= F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
-        if i == j:
-            floor = FLOORS[names[i]] ** 2
-            found = found.withColumn(f"l{i}{j}", F.sqrt(F.greatest(value, F.lit(0.0)) + F.lit(floor)))
-        else:
-            found = found.withColumn(f"l{i}{j}", value / F.col(f"l{j}{j}"))
-    return found.select(*by, *[f"m{i}" for i in range(len(names))], *[f"l{i}{j}" for i, j in pairs])
+        # Without rounding, no variance would fall below its floor.
+        found = found.withColumn(f"l{i}{j}", F.sqrt(F.greatest(value, F.lit(floors[i] ** 2))) if i == j else value / F.col(f"l{j}{j}"))
+    return found.select("kind", *[f"m{i}" for i in range(len(floors))], *[f"l{i}{j}" for i, j in _PAIRS])
 
 
 def _distance() -> Column:
@@ -132,23 +143,34 @@ def _distance() -> Column:
     return sum((z * z for z in solved[1:]), solved[0] * solved[0])
 
 
-def _central(rows: DataFrame, by: list[str], share: float) -> DataFrame:
-    """Estimates from the most central ``share`` of each group."""
+def central_estimates(rows: DataFrame, share: float = CENTRAL_SHARE) -> DataFrame:
+    """Estimates, as of ``_moments``, from the most central ``share`` of the documents of each
+    ``kind``. Estimates are few, so rows stay where they are and each task gets them all."""
     names = list(FLOORS)
-    middle = rows.groupBy(*by).agg(
+    middle = rows.groupBy("kind").agg(
         *[F.percentile_approx(x, 0.5, 1000).alias(f"m{i}") for i, x in enumerate(names)],
         *[(F.percentile_approx(x, 0.75, 1000) - F.percentile_approx(x, 0.25, 1000)).alias(f"q{i}") for i, x in enumerate(names)],
     )
-    for i, name in enumerate(names):
-        middle = middle.withColumn(f"l{i}{i}", F.greatest(F.col(f"q{i}") / 1.349, F.lit(FLOORS[name])))
-        for j in range(i):
-            middle = middle.withColumn(f"l{i}{j}", F.lit(0.0))
-    estimate = stored(middle.drop(*[f"q{i}" for i in range(len(names))]), "centre")
+    spreads = {(i, i): F.greatest(F.col(f"q{i}") / 1.349, F.lit(floor)) for i, floor in enumerate(FLOORS.values())}
+    factors = [spreads.get(pair, F.lit(0.0)).alias("l{}{}".format(*pair)) for pair in _PAIRS]
+    factored = stored(middle.select("kind", *[f"m{i}" for i in range(len(names))], *factors), "centre")
     for _ in range(STEPS):
-        near = rows.join(estimate, by).select(*by, *names, _distance().alias("distance"))
-        limits = stored(near.groupBy(*by).agg(F.percentile_approx("distance", share, 1000).alias("limit")), "limits")
-        estimate = stored(_moments(near.join(limits, by).where("distance <= limit"), by), "centre")
-    return estimate
+        near = rows.join(bounded_broadcast(factored), "kind").select("kind", *names, _distance().alias("distance"))
+        limits = stored(near.groupBy("kind").agg(F.percentile_approx("distance", share, 1000).alias("limit")), "limits")
+        estimates = stored(_moments(near.join(bounded_broadcast(limits), "kind").where("distance <= limit")), "centre")
+        factored = _factored(estimates)
+    return estimates
+
+
+def _blended(estimates: DataFrame) -> DataFrame:
+    """Each kind's estimate drawn towards that of all documents (kind ``''``), the more so the
+    fewer documents it rests on."""
+    columns = [c for c in estimates.columns if c not in ("kind", "n")]
+    common = estimates.where("kind = ''").first()
+    if common is None:
+        return estimates
+    own = F.col("n") / (F.col("n") + COMMON_DOCUMENTS)
+    return estimates.select("kind", *[(own * F.col(c) + (1 - own) * common[c]).alias(c) for c in columns])
 
 
 def judged(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -156,25 +178,19 @@ def judged(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     ``base_failed``: fewer than 20 words, or more than 30 in 100 of them in windows of 8
     words that the text repeats. Such documents are rejected and left out of the
-    estimates. Null languages and sources form groups of their own; groups of fewer than
-    50 documents are judged by the estimate of all. An empty table gives no rows. The columns
-    ``keep`` of ``docs`` follow.
+    estimates. Null languages and sources form groups of their own. A group's estimate is
+    blended with that of all documents, which weighs as much as 50 documents. An empty table
+    gives no rows. The columns ``keep`` of ``docs`` follow.
     """
     kind = F.to_json(F.struct("lang", "source")).alias("kind")
     counts = stored(text_counts(docs.select("doc_id", "text", kind, *keep), ["doc_id", "kind", *keep]), "text-counts")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = counts.withColumns({**_features(), "base_failed": failed})
-    sound = rows.where(~F.col("base_failed"))
-    counted = sound.groupBy("kind").count().where(F.col("count") >= MIN_GROUP)
-    large = stored(counted.select("kind", F.lit(1).alias("large")), "large-groups")
-    grouped = stored(
-        rows.join(large, "kind", "left").withColumn("kind", F.when(F.col("large") == 1, F.col("kind")).otherwise("")).drop("large"),
-        "text-features",
-    )
-    both = F.explode(F.array_distinct(F.array("kind", F.lit("")))).alias("kind")
-    estimates = _central(grouped.where(~F.col("base_failed")).select(both, *FLOORS), ["kind"], CENTRAL_SHARE)
+    both = F.explode(F.array("kind", F.lit(""))).alias("kind")
+    estimates = central_estimates(rows.where(~F.col("base_failed")).select(both, *FLOORS))
+    known = stored(_factored(_blended(estimates)), "estimates")
     far = F.coalesce(_distance() > MAX_DISTANCE, F.lit(False))
-    return grouped.join(estimates, "kind", "left").select(
+    return rows.join(bounded_broadcast(known), "kind", "left").select(
         "doc_id",
         "n_words",
         "word_chars",

@@ -13,10 +13,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from emberline.llm import lm_scoring
+from emberline.llm import lm_scoring, quality
 from emberline.llm.context_tree import CLASSES, Branches, fit_trunk
 from emberline.llm.lm_scoring import score_texts
-from emberline.llm.quality import judged
+from emberline.llm.quality import FLOORS, judged
 from emberline.llm.sharding import permuted, shard
 from emberline.llm.url_filters import RULES, judged_urls, rule_table
 from emberline.llm.warc import archive, read_archive, warc_round_trip_job
@@ -82,6 +82,41 @@ def test_rare_contexts_are_learned_from_large_texts(spark, monkeypatch):
     assert all(i == j and isclose(x, y, rel_tol=1e-9) for (i, x), (j, y) in zip(found, again, strict=True))
 
 
+def test_estimates_and_distances(spark):
+    """Against numpy, with junk in a group, a small group, and one whose features are all equal."""
+    rng = np.random.default_rng(12)
+    kinds = {"a": rng.normal(1, 0.3, (400, 4)) @ rng.normal(0.5, 0.5, (4, 4)), "b": rng.normal(2, 1, (12, 4)), "c": np.full((30, 4), 0.5)}
+    kinds["a"][:60] += 9
+    rows = [(k, *map(float, x)) for k, xs in kinds.items() for x in xs]
+    found = quality.central_estimates(spark.createDataFrame(rows, ["kind", *FLOORS]))
+    factors = {r.kind: r for r in quality._factored(found).collect()}
+    floors = np.array(list(FLOORS.values()))
+
+    def ranked(values: np.ndarray, share: float) -> float:
+        return np.sort(values)[int(np.ceil(share * len(values))) - 1]
+
+    for r in found.collect():
+        x = kinds[r.kind]
+        centre = np.array([ranked(c, 0.5) for c in x.T])
+        spread = np.diag(np.maximum([(ranked(c, 0.75) - ranked(c, 0.25)) / 1.349 for c in x.T], floors) ** 2)
+        for _ in range(quality.STEPS):
+            away = x - centre
+            distance = np.einsum("ij,jk,ik->i", away, np.linalg.inv(spread), away)
+            near = x[distance <= ranked(distance, quality.CENTRAL_SHARE) * (1 + 1e-12)]
+            centre, spread = near.mean(axis=0), np.cov(near.T, bias=True) + np.diag(floors**2)
+        assert r.n == len(near) and np.allclose([r[f"m{i}"] for i in range(4)], centre)
+        assert np.allclose([r[f"c{i}{j}"] for i in range(4) for j in range(i + 1)], spread[np.tril_indices(4)])
+        assert np.allclose([factors[r.kind][f"l{i}{j}"] for i in range(4) for j in range(i + 1)], np.linalg.cholesky(spread)[np.tril_indices(4)])
+
+
+def test_small_groups_lean_on_all_documents(spark):
+    """Verdicts change little by little as a group grows, not at once."""
+    columns = ["kind", "n", "m0", "c00"]
+    rows = [("", 1000, 1.0, 2.0), ("few", 1, 3.0, 6.0), ("half", quality.COMMON_DOCUMENTS, 3.0, 6.0), ("many", 10**9, 3.0, 6.0)]
+    found = {r.kind: (r.m0, r.c00) for r in quality._blended(spark.createDataFrame(rows, columns)).collect()}
+    assert found["half"] == (2.0, 4.0) and np.allclose(found["many"], (3, 6)) and np.allclose(found["few"], (1, 2), atol=0.1)
+
+
 def plain_score(text: str, training: list[str]) -> float:
     """log10 of a text's probability by context-tree weighting, straight from its definition:
     at each node, the mean of its own estimate's probability of all that it has met and the
