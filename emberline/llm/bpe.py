@@ -235,16 +235,19 @@ class Encoder:
 
 
 class Decoder:
-    """Decodes ids of a vocabulary without a decoder of its own: its tokens, joined by spaces."""
+    """Decodes ids as the vocabulary's own rule says, such as bytes that make up characters. A
+    vocabulary without one gives its tokens, joined by spaces."""
 
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
-        if tokenizer.decoder is not None:
-            raise ValueError("this vocabulary has its own rule for decoding")
+        self.own_rule = tokenizer if tokenizer.decoder is not None else None
         self.tokens = np.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], dtype=object)
 
     def decode(self, ids: bytes) -> str:
-        return " ".join(self.tokens[np.frombuffer(ids, dtype="<u4")])
+        numbers = np.frombuffer(ids, dtype="<u4")
+        if self.own_rule is not None:
+            return self.own_rule.decode(numbers.tolist(), skip_special_tokens=False)
+        return " ".join(self.tokens[numbers])
 
 
 @lru_cache(maxsize=2)
@@ -264,7 +267,11 @@ def vocabulary(name: str) -> str:
 
 
 def encode_texts(docs: DataFrame, path: str) -> DataFrame:
-    """``doc_id, ids`` (binary: little-endian unsigned 32-bit ids) for every document."""
+    """``doc_id, ids`` (binary: little-endian unsigned 32-bit ids) for every document.
+
+    A null or empty text has no ids. Rows that repeat an id are encoded by their own texts, and
+    an empty table gives no rows.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -276,7 +283,7 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
 
 
 def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
-    """``doc_id, ids, text`` from ``doc_id, ids``."""
+    """``doc_id, ids, text`` from ``doc_id, ids``, row by row; null ids are an empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "ids"):

@@ -104,7 +104,7 @@ def pack(docs: DataFrame, vocab: str, size: int = SEQUENCE_TOKENS, end_id: int =
         return found
 
     packed = (
-        rests.withColumn("group", F.monotonically_increasing_id() % groups)
+        rests.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
         .groupBy("group")
         .applyInPandas(run, f"{PIECES}, sequence_id long, offset long")
     )

@@ -1,15 +1,17 @@
 """Encoding against the tokenizers library; packing by its laws."""
 
 import os
+import zlib
 from collections import defaultdict
+from hashlib import sha256
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from corpus_pipeline import packing_stage
-from emberline.llm.bpe import decode_ids, encode_texts, encode_unsplit, vocabulary
-from emberline.llm.packing import pack
+from emberline.llm.bpe import bpe_round_trip_job, decode_ids, encode_texts, encode_unsplit, vocabulary
+from emberline.llm.packing import pack, packing_job
 from tests.llm.samples import by_id, ids_and_texts, table, texts
 
 ODD = ["x\xa0 y", "x \xa0y", "　 a", "foo <|endoftext|> bar", "a<|endoftext|>b  c", "é ́e É", "ΑΣ Σ. ΟΔΟΣ", "\x1c a\x1cb", "a\x85b \x85 c", "日本語 テスト 한국어", "İstanbul", "a×b÷c ß", "\n x", " x "]
@@ -24,12 +26,27 @@ def docs(spark):
 def test_ids_and_decoded_texts(docs, name):
     plain = Tokenizer.from_file(vocabulary(name))
     encoded = encode_texts(docs, vocabulary(name))
-    found = by_id(decode_ids(encoded, vocabulary(name)) if name.startswith("word") else encoded)
+    found = by_id(decode_ids(encoded, vocabulary(name)))
     for i, t in ids_and_texts(docs):
         ids = plain.encode(t, add_special_tokens=False).ids
         assert np.frombuffer(found[i].ids, dtype="<u4").tolist() == ids, t[:50]
-        if name.startswith("word"):
-            assert found[i].text == plain.decode(ids, skip_special_tokens=False)
+        assert found[i].text == plain.decode(ids, skip_special_tokens=False)
+    assert encode_texts(docs.limit(0), vocabulary(name)).collect() == decode_ids(encoded.limit(0), vocabulary(name)).collect() == []
+    assert encode_texts(docs.unionByName(docs), vocabulary(name)).count() == 2 * docs.count()
+
+
+def test_digests(spark, odd_dir):
+    """Of ids and decoded texts, and of packed pieces."""
+    docs = dict(ids_and_texts(spark.read.parquet(f"{odd_dir}/documents.parquet")))
+    plain = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    for r in bpe_round_trip_job(spark, odd_dir).collect():
+        ids = plain.encode(docs[r.doc_id], add_special_tokens=False).ids
+        packed, text = np.array(ids, dtype="<u4").tobytes(), plain.decode(ids, skip_special_tokens=False)
+        assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (len(ids), sha256(packed).hexdigest(), sha256(text.encode()).hexdigest())
+    plain = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    ids_of = {i: np.array([*plain.encode(t, add_special_tokens=False).ids, 0], dtype="<u4") for i, t in docs.items()}
+    for r in packing_job(spark, odd_dir).collect():
+        assert r.ids_crc32 == zlib.crc32(ids_of[r.doc_id][r.start : r.start + r.length].tobytes()) and r.doc_tokens == len(ids_of[r.doc_id])
 
 
 @pytest.mark.parametrize("piece", [40, 333])
