@@ -8,9 +8,8 @@ Most windows occur once, so they are not sent anywhere: each window first names
 the run of 7 words within it with the smallest hash. Equal windows name equal anchors, and
 neighbouring windows mostly share theirs. Anchors that only one document has rule out
 their windows. The others are noted in a bitmap of limited size, which every task gets; it
-may let through windows in vain, and never holds one back. The windows left are compared by
-hash, and the shared ones among them noted in the same way. Only these are sent with all
-that is needed to remove them, and a second hash confirms that their words are equal.
+may let through windows in vain, and never holds one back. What remains is decided by the
+windows' own hashes.
 """
 
 from __future__ import annotations
@@ -18,14 +17,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.common import documents, free_name, stored, text_slices
 from emberline.llm.exact_dedup import one_spaced
-from emberline.llm.tokens import Words, find_words, scramble, window_hashes
+from emberline.llm.tokens import Words, find_words, window_hashes
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 7
@@ -60,7 +58,9 @@ def shared_anchors(docs: DataFrame, window: int, anchor: int) -> DataFrame:
             ids = part.column("doc_id").take(pa.array(owner[new]))
             yield pa.record_batch([pa.array(anchors[new].view(np.int64)), ids], names=["hash", "doc_id"])
 
-    return _shared_hashes(docs.select("doc_id", "text").mapInArrow(run, "hash long, doc_id long"))
+    found = docs.select("doc_id", "text").mapInArrow(run, "hash long, doc_id long")
+    ranges = found.groupBy("hash").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+    return ranges.where("least < most").select("hash")
 
 
 class Noted:
@@ -83,57 +83,43 @@ class Noted:
         return np.flatnonzero(self.bitmap[low >> 3] >> (low & 7).astype(np.uint8) & 1)
 
 
-def _shared_hashes(found: DataFrame) -> DataFrame:
-    """The hashes of ``hash, doc_id`` that more than one document has."""
-    ranges = found.groupBy("hash").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-    return ranges.where("least < most").select("hash")
-
-
-def shared_windows(docs: DataFrame, window: int, anchor: int) -> DataFrame:
-    """``hash`` of each window that more than one document has."""
-    noted = docs.sparkSession.sparkContext.broadcast(Noted(stored(shared_anchors(docs, window, anchor), "shared-anchors")))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            words = find_words(part.column("text"))
-            first, found, anchors = _anchored(words, window, anchor)
-            near = noted.value.places(anchors)
-            ids = part.column("doc_id").take(pa.array(words.owner()[first[near]]))
-            yield pa.record_batch([pa.array(found[near].view(np.int64)), ids], names=["hash", "doc_id"])
-
-    return _shared_hashes(docs.select("doc_id", "text").mapInArrow(run, "hash long, doc_id long"))
-
-
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
     """``doc_id, text_key, first_word`` of each window that a document with a smaller id has as
     well. ``text_key`` of ``docs`` tells apart rows that share an id."""
-    noted = docs.sparkSession.sparkContext.broadcast(Noted(stored(shared_windows(docs, window, anchor), "shared-windows")))
+    noted = docs.sparkSession.sparkContext.broadcast(Noted(stored(shared_anchors(docs, window, anchor), "shared-anchors")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             words = find_words(part.column("text"))
-            hashes = words.hashes()
-            first, found = window_hashes(words, hashes, window)
-            near = noted.value.places(found)
-            _, confirmed = window_hashes(words, scramble(~hashes), window)
+            first, found, anchors = _anchored(words, window, anchor)
+            near = noted.value.places(anchors)
             owner = words.owner()[first[near]]
             columns = [
                 pa.array(found[near].view(np.int64)),
-                pa.array(confirmed[near].view(np.int64)),
                 *(part.column(c).take(pa.array(owner)) for c in ("doc_id", "text_key")),
                 pa.array((first[near] - words.first[owner]).astype(np.int32)),
             ]
-            yield pa.record_batch(columns, names=["hash", "confirmed", "doc_id", "text_key", "first_word"])
+            yield pa.record_batch(columns, names=["hash", "doc_id", "text_key", "first_word"])
 
     own = docs.select("doc_id", "text_key", "text")
-    found = stored(own.mapInArrow(run, "hash long, confirmed long, doc_id long, text_key long, first_word int"), "windows")
-    same = ["hash", "confirmed"]
-    ranges = found.groupBy(*same).agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count("*").alias("n"))
-    firsts = stored(ranges.where("least < most").select(*same, "least", "n"), "first-windows")
-    common = F.col("n") > max(COMMON, found.count() // COMMON_SHARE)
-    often = F.broadcast(firsts.where(common).drop("n"))  # fewer than COMMON_SHARE rows
-    others = found.join(often, same, "left_anti").join(firsts.where(~common).drop("n"), same)
-    return found.join(often, same).unionByName(others).where("doc_id > least").select("doc_id", "text_key", "first_word")
+    found = own.mapInArrow(run, "hash long, doc_id long, text_key long, first_word int")
+    ranges = found.groupBy("hash").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count("*").alias("n"))
+    firsts = stored(ranges.where("least < most").select("hash", "least", "n"), "first-windows")
+    total = firsts.agg(F.sum("n")).first()[0] or 0
+    common = F.col("n") > max(COMMON, total // COMMON_SHARE)
+    often = firsts.where(common).select("hash", F.col("least").alias("common_least"))  # fewer than COMMON_SHARE rows
+    if often.isEmpty():
+        return found.join(firsts.drop("n"), "hash").where("doc_id > least").select("doc_id", "text_key", "first_word")
+    # Common windows have their answer already; in the join they match nothing and are spread.
+    met = found.join(F.broadcast(often), "hash", "left").withColumns(
+        {
+            "settled": F.col("common_least").isNotNull(),
+            "hash": F.when(F.col("common_least").isNull(), F.col("hash")).otherwise(F.xxhash64("text_key", "first_word", "doc_id")),
+        }
+    )
+    others = firsts.where(~common).select("hash", "least", F.lit(False).alias("settled"))
+    earliest = F.coalesce("common_least", "least")
+    return met.join(others, ["hash", "settled"], "left").where(F.col("doc_id") > earliest).select("doc_id", "text_key", "first_word")
 
 
 def _cut(text: str, repeats: np.ndarray, window: int) -> tuple[int, int, str]:
@@ -162,15 +148,17 @@ def _with_cut(docs: DataFrame, name: str, window: int, anchor: int) -> DataFrame
         .agg(F.sort_array(F.collect_set("first_word")).alias(places))
     )
 
-    @F.pandas_udf("n_words long, n_removed long, text string")
-    def cut(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("n_words long, n_removed long, text string")
+    def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
         rows = []
         for text, at in zip(texts, repeats, strict=True):
-            if at is None:
-                rows.append((len((text or "").encode().split()), 0, text))
+            text = text.as_py()
+            if at.is_valid:
+                rows.append(_cut(text or "", at.values.to_numpy().astype(np.int64), window))
             else:
-                rows.append(_cut(text or "", np.asarray(at, dtype=np.int64), window))
-        return pd.DataFrame(rows, columns=["n_words", "n_removed", "text"])
+                rows.append((len((text or "").encode().split()), 0, text))
+        columns = [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.string()))]
+        return pa.StructArray.from_arrays(columns, ["n_words", "n_removed", "text"])
 
     joined = docs.join(marks, (docs["doc_id"] == F.col(marked_id)) & (text_key == F.col(marked_key)), "left")
     return joined.withColumn(name, cut("text", places)).drop(marked_id, marked_key, places)
