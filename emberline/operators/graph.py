@@ -11,13 +11,15 @@ only the current frontier is joined to the edges.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import is_blank, split_literal, split_whitespace
-from emberline.session import _join, commit_parquet, committed, fresh_dir
+from emberline.operators.relational import DEFAULT_KEY_SPLIT_ROWS, frequent_keys, join_frequent
+from emberline.session import _join, commit_parquet, committed, durable, fresh_dir
 
 # --------------------------------------------------------------- parsing
 
@@ -281,65 +283,75 @@ def shortest_chain(edges: DataFrame, source: int, target: int, max_depth: int =
 # ------------------------------------------------------ connected components
 
 
-def connected_components(edges: DataFrame, state_dir: str | None = None) -> DataFrame:
+def connected_components(
+    edges: DataFrame, state_dir: str | None = None, max_key_rows: int = DEFAULT_KEY_SPLIT_ROWS
+) -> DataFrame:
     """``(hero_id, component_id)``: each vertex labelled by the smallest id of its
     component, edges taken as undirected.
 
-    Min-label propagation with pointer jumping: each round a vertex takes the least
-    label among itself and its neighbours, then the label of that label. Labels only
-    decrease and stay inside the component, so the fixpoint is the component
-    minimum. Every round's labels are written to ``state_dir`` and a rerun resumes
-    from the last committed round.
+    Each round a vertex takes the least of its own label, its label's label, and the labels
+    of its neighbours. Labels only decrease and stay inside the component, so they settle on
+    the component's smallest id; as labels of labels are followed, a long path takes few
+    rounds. Only vertices whose label fell in the round before offer it to their neighbours.
+
+    Most vertices of a large component soon share a label, and a hub shares its id with many
+    links. The rows of either are dealt over several tasks, ``max_key_rows`` to each.
+
+    Every round's labels are written to ``state_dir``, and a rerun resumes from the last
+    finished round.
     """
     spark = edges.sparkSession
     root = state_dir or fresh_dir(spark, "components")
     if state_dir:
-        same_request(root, edges, "components")
-    links_prefix = _join(root, "links")
-    links_path = committed(spark, links_prefix)
-    if links_path is None:
-        e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-        both = e.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-            e.select(F.col("dst").alias("a"), F.col("src").alias("b"))
-        )
-        links_path = commit_parquet(both.where(F.col("a") != F.col("b")).distinct(), links_prefix)
-    links = spark.read.parquet(links_path)
+        same_request(root, edges, "components by changed labels")
 
-    def labels_prefix(i: int) -> str:
-        return _join(root, f"labels={i}")
+    def stored(name: str, rows: Callable[[], DataFrame]) -> DataFrame:
+        prefix = _join(root, name)
+        return spark.read.parquet(committed(spark, prefix) or commit_parquet(rows(), prefix))
 
-    def converged_prefix(i: int) -> str:
-        return _join(root, f"converged={i}")
+    def both_ways() -> DataFrame:
+        e = edges.where(F.col("src") != F.col("dst"))
+        back = e.select(F.col("dst").alias("v"), F.col("src").alias("other"))
+        return e.select(F.col("src").alias("v"), F.col("dst").alias("other")).unionByName(back).distinct()
 
-    if committed(spark, labels_prefix(0)) is None:
+    def own_labels() -> DataFrame:
         vertices = edges.select(F.col("src").alias("v")).unionByName(edges.select(F.col("dst").alias("v")))
-        commit_parquet(vertices.where(F.col("v").isNotNull()).distinct().select("v", F.col("v").alias("label")), labels_prefix(0))
-    i = 0
-    while committed(spark, labels_prefix(i + 1)) is not None:
-        i += 1
-    while committed(spark, converged_prefix(i)) is None:
-        labels = spark.read.parquet(committed(spark, labels_prefix(i)))
-        offers = links.join(labels.withColumnRenamed("v", "a"), "a").select(
-            F.col("b").alias("v"), "label", F.lit(None).cast("bigint").alias("_own")
-        )
-        hooked = (
-            labels.select("v", "label", F.col("label").alias("_own"))
-            .unionByName(offers)
+        return vertices.where(F.col("v").isNotNull()).distinct().select("v", F.col("v").alias("label"), F.lit(True).alias("fell"))
+
+    def labels_prefix(i: int) -> str:
+        return _join(root, f"labels={i}")
+
+    links = stored("links", both_ways)
+    hubs = stored("hubs", lambda: frequent_keys(links, "v", max_key_rows))
+    stored("labels=0", own_labels)
+    done = 0
+    while committed(spark, labels_prefix(done + 1)) is not None:
+        done += 1
+    labels = spark.read.parquet(committed(spark, labels_prefix(done)))
+    last = labels.agg(F.count_if("fell").alias("changed"), F.count("v").alias("vertices")).first()
+    changed, has_hubs = last["changed"], not hubs.isEmpty()
+    while changed:
+        fallen = labels.where("fell").select("v", "label")
+        met = join_frequent(links, fallen, "v", hubs) if has_hubs else links.join(fallen, "v")
+        offers = met.select(F.col("other").alias("v"), "label")
+        # A label that labels itself leads no further.
+        led = labels.where(F.col("v") != F.col("label")).select("v", "label")
+        onward = led.select(F.col("v").alias("label"), F.col("label").alias("next"))
+        if last["vertices"] > max_key_rows:
+            followed = join_frequent(led, onward, "label", durable(frequent_keys(led, "label", max_key_rows)))
+        else:  # too few rows for any label to be frequent
+            followed = led.join(onward, "label")
+        jumps = followed.select("v", F.col("next").alias("label"))
+        after = (
+            labels.select("v", "label", F.col("label").alias("before"))
+            .unionByName(offers.unionByName(jumps), allowMissingColumns=True)
             .groupBy("v")
-            .agg(F.min("label").alias("label"), F.max("_own").alias("_old"))
+            .agg(F.min("label").alias("label"), F.max("before").alias("before"))
+            .select("v", "label", (F.col("label") < F.col("before")).alias("fell"))
         )
-        jumped = hooked.join(
-            hooked.select(F.col("v").alias("label"), F.col("label").alias("_ll")), "label", "left"
-        ).select("v", F.least("label", F.coalesce("_ll", "label")).alias("label"), "_old")
         # The number of changed labels comes from the write job itself.
-        obs = Observation(f"components-{i + 1}")
-        commit_parquet(
-            jumped.observe(obs, F.count_if(F.col("label") != F.col("_old")).alias("changed")).drop("_old"),
-            labels_prefix(i + 1),
-        )
-        i += 1
-        if obs.get["changed"] == 0:
-            commit_parquet(spark.range(0), converged_prefix(i))
-    return spark.read.parquet(committed(spark, labels_prefix(i))).select(
-        F.col("v").alias("hero_id"), F.col("label").alias("component_id")
-    )
+        done += 1
+        seen = Observation(f"components-{done}")
+        labels = spark.read.parquet(commit_parquet(after.observe(seen, F.count_if("fell").alias("changed")), labels_prefix(done)))
+        changed = seen.get["changed"]
+    return labels.select(F.col("v").alias("hero_id"), F.col("label").alias("component_id"))

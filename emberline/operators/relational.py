@@ -159,6 +159,34 @@ def join_self_pairs(
     return met.select(F.col("_g").alias(group), *out)
 
 
+# Rows of one key that a join may leave to a single task.
+DEFAULT_KEY_SPLIT_ROWS = 200_000
+
+
+def frequent_keys(df: DataFrame, key: str, max_rows: int = DEFAULT_KEY_SPLIT_ROWS) -> DataFrame:
+    """``(key, _parts)``: each key of more than ``max_rows`` rows, and into how many parts of
+    about that size its rows can be cut. At most one key per ``max_rows`` rows is listed."""
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > max_rows)
+    return sizes.select(key, F.ceil(F.col("_rows") / F.lit(max_rows)).cast("int").alias("_parts"))
+
+
+def join_frequent(fact: DataFrame, dim: DataFrame, on: str, frequent: DataFrame) -> DataFrame:
+    """Inner equi-join that deals the rows of a frequent key over several tasks.
+
+    ``frequent`` comes from ``frequent_keys(fact, on)``. Each part of such a key meets its own
+    copy of the key's rows in ``dim``, so ``dim`` should have few rows per key. The result is
+    that of a plain join.
+    """
+    listed = frequent.count()
+    if not listed:
+        return fact.join(dim, on)
+    known = F.broadcast(frequent) if listed <= DEFAULT_BROADCAST_ROWS else frequent
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = fact.join(known, on, "left").withColumn("_part", F.pmod(F.xxhash64(*fact.columns), parts).cast("int"))
+    copied = dim.join(known, on, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.drop("_parts").join(copied.drop("_parts"), [on, "_part"]).drop("_part")
+
+
 def pick_one_per_key(dim: DataFrame, on: str, value: str, order_by: str | None = None) -> DataFrame:
     """One ``value`` per key: the one of the greatest ``order_by``, or else the greatest value."""
     if order_by:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from emberline.operators import influence as influence_module
-from emberline.operators.graph import shortest_chain
+from emberline.operators.graph import connected_components, shortest_chain
 from emberline.operators.influence import influence
+from emberline.operators.relational import frequent_keys, join_frequent
 from emberline.session import committed
 
 
@@ -95,3 +97,42 @@ def test_shortest_chains(spark):
     for source, target, bound in asked:
         got = [r.hero_id for r in shortest_chain(edges, source, target, bound).orderBy("step").collect()]
         assert got == _smallest_shortest(pairs, source, target, bound), (source, target, bound)
+
+
+def _smallest_reachable(pairs):
+    label = {v: v for pair in pairs for v in pair if v is not None}
+    while True:
+        before = dict(label)
+        for a, b in pairs:
+            if b is not None:
+                label[a] = label[b] = min(label[a], label[b])
+        if label == before:
+            return label
+
+
+@pytest.mark.parametrize("max_key_rows", [7, 200_000])
+def test_components_with_hubs_and_shared_labels(spark, max_key_rows):
+    """A hub, a long path, a ring whose ids are out of order, and vertices of their own."""
+    rng = np.random.default_rng(12)
+    ring = [int(v) for v in 1000 + rng.permutation(20)]
+    pairs = [(500, i) for i in range(100, 200)] + [(i, i + 1) for i in range(2000, 2030)]
+    pairs += list(zip(ring, ring[1:] + ring[:1], strict=True)) + [(7, None), (8, 8), (150, 3), (150, 3)]
+    got = connected_components(_edges(spark, pairs), max_key_rows=max_key_rows).collect()
+    assert {r.hero_id: r.component_id for r in got} == _smallest_reachable(pairs)
+    assert len(got) == len({v for pair in pairs for v in pair if v is not None})
+
+
+def test_rows_of_a_frequent_key_are_dealt_over_tasks(spark):
+    fact = spark.range(20_000).select(F.when(F.col("id") < 19_000, 1).otherwise(F.col("id")).alias("k"), "id")
+    dim = spark.range(20_000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("twice"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        joined = join_frequent(fact, dim, "k", frequent_keys(fact, "k", 500))
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 20_000 and max(sizes) < 10_000
+        assert joined.where("twice <> 2 * k").isEmpty()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
