@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from emberline.operators.hashing import BITS_PER_HASH, banded, banding
 from emberline.plans import factors, people, ratings, recommendations, words
 from emberline.sources.tables import load_table
 from tests.oracle import duck
@@ -168,3 +169,26 @@ def test_hashing_finds_the_similar_movies_of_a_table(spark, sf001):
 def test_hashing_without_ratings(spark):
     empty = spark.createDataFrame([], "user_id bigint, movie_id bigint, rating int")
     assert recommendations.approx_similar_movies_hashing(empty).isEmpty()
+
+
+def test_longer_bands_keep_chance_meetings_rare():
+    """Ten times the movies: as few strangers in a band, and far fewer than ten times the bands."""
+    for movies in (1_000, 100_000, 10_000_000):
+        (bits, bands), (more_bits, more_bands) = banding(movies, 0.7), banding(10 * movies, 0.7)
+        assert 10 * movies / 2**more_bits <= 0.5 and movies / 2**bits <= 0.5
+        assert more_bands < 4 * bands
+
+
+def test_long_bands_still_find_similar_signatures(spark):
+    """Made-up signatures that differ in as many bits as those of vectors at a cosine of 0.7."""
+    rng, hashes = np.random.default_rng(3), 18
+    first = rng.random((300, hashes * BITS_PER_HASH)) < 0.5
+    second = first ^ (rng.random(first.shape) < np.arccos(0.7) / np.pi)
+    weights = 1 << np.arange(BITS_PER_HASH, dtype=np.int64)
+    numbers = (np.concatenate([first, second]).reshape(600, hashes, BITS_PER_HASH) @ weights).tolist()
+    sigs = spark.createDataFrame(list(enumerate(numbers)), "movie_id bigint, sig array<bigint>")
+    listed = banded(sigs, hashes, *banding(50_000, 0.7)).toPandas()
+    met = listed.merge(listed, on="band").query("movie_id_x < movie_id_y")[["movie_id_x", "movie_id_y"]].drop_duplicates()
+    planted = met["movie_id_y"] - met["movie_id_x"] == 300
+    assert planted.sum() >= 0.9 * 300
+    assert (~planted).sum() < 0.02 * 600 * 599 / 2
