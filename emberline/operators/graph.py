@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -242,18 +243,55 @@ def degrees_of_separation(
     """One row: whether ``target`` is reachable within ``max_depth``, its distance, and
     the number of edges into it from the level before (repeats counted).
 
-    The search stops at the first level that reaches the target.
+    The search runs along the edges from the source and against them from the target, each
+    time from the end whose last level is smaller, and stops at the first level that meets the
+    other end's. So hubs half way are reached, but not the many vertices behind them. Every
+    level is written to ``state_dir``, and a stopped search goes on after the last one.
     """
-    levels = bfs_distances(edges, source, max_depth, state_dir, target=target)
-    hit = levels.where(F.col("hero_id") == F.lit(target))
-    # A global aggregate yields exactly one row, found or not.
-    summary = hit.agg(F.min("distance").alias("distance"), F.sum("in_edges").alias("in_edges"))
-    return summary.select(
-        F.lit(source).cast("bigint").alias("source"),
-        F.lit(target).cast("bigint").alias("target"),
-        F.col("distance").isNotNull().alias("found"),
-        F.col("distance").cast("int").alias("distance"),
-        F.coalesce("in_edges", F.lit(0)).cast("bigint").alias("directions"),
+    spark = edges.sparkSession
+    root = state_dir or fresh_dir(spark, "separation")
+    if state_dir:
+        same_request(root, edges, "both ends", source, target)
+    prefix = SearchState(root).edges
+    edges_path = committed(spark, prefix) or commit_parquet(
+        edges.where(F.col("dst").isNotNull() & F.col("src").isNotNull()).select("src", "dst"), prefix
+    )
+    links = spark.read.schema(EDGES_SCHEMA).parquet(edges_path)
+    steps = {
+        "from": links.select(F.col("src").alias("at"), F.col("dst").alias("hero_id")),
+        "to": links.select(F.col("dst").alias("at"), F.col("src").alias("hero_id")),
+    }
+    levels = {end: [spark.range(1).select(F.lit(v).cast("bigint").alias("hero_id"))] for end, v in (("from", source), ("to", target))}
+    sizes = {"from": 1, "to": 1}
+    distance, met = 0, source == target
+    while not met and distance < max_depth and min(sizes.values()) > 0:
+        end, other = sorted(sizes, key=sizes.get)
+        distance += 1
+        prefix = _join(root, f"{end}={len(levels[end])}")
+        path = committed(spark, prefix)
+        if path is None:
+            frontier = levels[end][-1].withColumnRenamed("hero_id", "at")
+            reached = reduce(DataFrame.unionByName, levels[end])
+            path = commit_parquet(
+                steps[end].join(frontier, "at").select("hero_id").distinct().join(reached, "hero_id", "left_anti"), prefix
+            )
+        levels[end].append(spark.read.schema("hero_id bigint").parquet(path))
+        sizes[end] = levels[end][-1].count()
+        met = not levels[end][-1].join(levels[other][-1], "hero_id", "left_semi").isEmpty()
+
+    directions = 0
+    if met and distance:
+        if len(levels["to"]) == 1:
+            last = levels["from"][-2]
+        else:  # from where the ends meet, on to the vertices next to the target
+            last = levels["from"][-1].join(levels["to"][-1], "hero_id", "left_semi")
+            for level in reversed(levels["to"][1:-1]):
+                onward = steps["from"].join(last.withColumnRenamed("hero_id", "at"), "at")
+                last = level.join(onward, "hero_id", "left_semi")
+        directions = links.where(F.col("dst") == target).join(last.withColumnRenamed("hero_id", "src"), "src").count()
+    return spark.createDataFrame(
+        [(source, target, met, distance if met else None, directions)],
+        "source bigint, target bigint, found boolean, distance int, directions bigint",
     )
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberline.operators import influence as influence_module
-from emberline.operators.graph import connected_components, shortest_chain
+from emberline.operators.graph import connected_components, degrees_of_separation, shortest_chain
 from emberline.operators.influence import influence
 from emberline.operators.relational import frequent_keys, join_frequent
 from emberline.session import committed
@@ -136,3 +136,35 @@ def test_rows_of_a_frequent_key_are_dealt_over_tasks(spark):
     finally:
         for name in settings:
             spark.conf.unset(name)
+
+
+def _separation(pairs, source, target, bound):
+    """Level by level from the source."""
+    distance = {source: 0}
+    for step in range(1, bound + 1):
+        distance |= {b: step for a, b in pairs if distance.get(a) == step - 1 and b not in distance}
+    if target not in distance:
+        return source, target, False, None, 0
+    into = sum(b == target and distance.get(a) == distance[target] - 1 for a, b in pairs)
+    return source, target, True, distance[target], into
+
+
+def test_degrees_of_separation_from_both_ends(spark):
+    """Repeated edges, several ways through, one-way edges, bounds just too low, and unknown ids."""
+    rng = np.random.default_rng(21)
+    pairs = [tuple(map(int, rng.integers(0, 30, 2))) for _ in range(50)] + [(i, i + 1) for i in range(40, 46)]
+    pairs += [(40, 50), (50, 42), (44, 51), (51, 46), (45, 46), (51, 46)] + pairs[:15]
+    edges = _edges(spark, pairs).coalesce(1).cache()
+    asked = [(int(a), int(b), 10) for a, b in rng.integers(0, 30, (4, 2))]
+    for source, target, bound in [*asked, (40, 46, 10), (40, 46, 5), (46, 40, 10), (40, 41, 1), (99, 40, 10)]:
+        got = tuple(degrees_of_separation(edges, source, target, bound).first())
+        assert got == _separation(pairs, source, target, bound), (source, target, bound)
+
+
+def test_degrees_of_separation_goes_on_from_its_state(spark, tmp_path):
+    _edges(spark, [(i, i + 1) for i in range(6)]).write.parquet(str(tmp_path / "edges"))
+    edges, state = spark.read.parquet(str(tmp_path / "edges")), str(tmp_path / "state")
+    assert not degrees_of_separation(edges, 0, 5, 3, state).first()["found"]
+    first = committed(spark, f"{state}/from=1")
+    assert tuple(degrees_of_separation(edges, 0, 5, 10, state).first()) == (0, 5, True, 5, 1)
+    assert first and committed(spark, f"{state}/from=1") == first
