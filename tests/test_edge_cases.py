@@ -279,3 +279,35 @@ def test_search_state_of_another_request_is_refused(spark, tmp_path):
         graph.bfs_distances(edges, 9, state_dir=state)
     with pytest.raises(ValueError, match="another search"):
         graph.connected_components(edges, state_dir=state)
+
+
+def test_pair_sums_do_not_depend_on_how_lists_are_cut_or_packed(spark, monkeypatch):
+    import random
+
+    from emberline.operators import similarity
+
+    # Made-up ratings: ids over 32 bits and negative ones, negative, large and missing stars.
+    rng = random.Random(5)
+    ids = [-7, 3, 70_000, 1 << 33, 5, 6, (1 << 40) + 1]
+    rows = [(rng.randrange(6), rng.choice(ids), rng.choice([None, -2, 1, 5, 300])) for _ in range(120)]
+    expected = {}
+    for user, a, x in rows:
+        for other, b, y in rows:
+            if user == other and a < b:
+                known = x is not None and y is not None
+                added = (x * y, x * x, y * y, 1) if known else (0, 0, 0, 0)
+                expected[a, b] = tuple(map(sum, zip(expected.get((a, b), (0, 0, 0, 0)), added, strict=True)))
+    moments = similarity.user_movie_moments(spark.createDataFrame(rows, "user_id long, movie_id long, rating int"))
+    monkeypatch.setattr(similarity, "PAIRS_AT_ONCE", 3)
+    for most in (2, 100):
+        got = {(r.movie_a, r.movie_b): tuple(r)[2:] for r in similarity.pair_sums(moments, most).collect()}
+        assert got == expected
+
+
+def test_pair_sums_cross_no_shuffle(spark):
+    """Pairs far outnumber ratings, so their sums are finished where the pairs are made."""
+    from emberline.operators.similarity import pair_sums
+
+    moments = spark.createDataFrame([(1, 2, 3, 9, 1)], "user_id long, movie_id long, s long, q long, c long")
+    plan = pair_sums(moments)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [movie_a" not in plan and plan.index("MapInArrow _finish") < plan.index("RepartitionByExpression")
