@@ -192,3 +192,23 @@ def test_long_bands_still_find_similar_signatures(spark):
     planted = met["movie_id_y"] - met["movie_id_x"] == 300
     assert planted.sum() >= 0.9 * 300
     assert (~planted).sum() < 0.02 * 600 * 599 / 2
+
+
+def test_movies_without_a_chance_are_left_out_before_scoring(monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    monkeypatch.setattr(factors, "FIRST_SCORED", 50)
+    monkeypatch.setattr(factors, "USERS_AT_ONCE", 20)
+    rng = np.random.default_rng(3)  # made-up factors
+    movies, biases = rng.normal(0, 0.2, (2_000, 8)) * rng.gamma(2, 0.5, (2_000, 1)), rng.normal(0, 0.2, 2_000)
+    users, seen = rng.normal(0, 0.5, (100, 8)), [rng.choice(2_000, 30, replace=False) for _ in range(100)]
+    batch = pa.RecordBatch.from_arrays([pa.array(users.tolist()), pa.array(seen), pa.array(range(100))], names=["features", "watched", "user"])
+    scores = users @ movies.T + biases
+    scores[np.repeat(np.arange(100), 30), np.concatenate(seen)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :10]
+    weighed = 0
+    for group, chosen in factors._with_chances(iter([batch]), np.arange(2_000), 0, biases, movies, np.linalg.norm(movies, axis=1), 10):
+        weighed += len(group) * len(chosen)
+        assert np.isin(best[group["user"].to_numpy()], chosen).all()
+    assert weighed < 100 * 2_000 / 2
