@@ -15,7 +15,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import is_blank, split_literal, split_whitespace
@@ -110,6 +110,7 @@ def multi_source_bfs(
     max_depth: int = 10,
     state_dir: str | None = None,
     target: int | None = None,
+    count_edges: bool = True,
 ) -> DataFrame:
     """Least hop distance from each source to every vertex within ``max_depth``.
 
@@ -125,7 +126,12 @@ def multi_source_bfs(
     otherwise a shuffle join whose skewed hub partitions adaptive execution
     splits), grouped by destination, and anti-joined against the vertices reached
     so far.
+
+    Without ``count_edges`` there is no column ``in_edges``, and ``target`` is not used. Up to
+    63 sources then share a row for each vertex, so a level costs about as much as for one.
     """
+    if not count_edges:
+        return _search_together(edges, sources, max_depth, state_dir)
     spark = edges.sparkSession
     state = SearchState(state_dir or fresh_dir(spark, "bfs"))
     if state_dir:
@@ -192,6 +198,44 @@ def multi_source_bfs(
     return levels.parquet(*level_paths)
 
 
+def _search_together(edges: DataFrame, sources: DataFrame, max_depth: int, state_dir: str | None) -> DataFrame:
+    """``(source, hero_id, distance)``. Each source has a bit of its own in the rows of its
+    ``team``; a level holds, for each vertex, the bits of the sources that first reach it there."""
+    spark = edges.sparkSession
+    root = state_dir or fresh_dir(spark, "bfs-together")
+    asked = sources.select(F.col("source").cast("bigint").alias("source")).distinct()
+    if state_dir:
+        same_request(root, edges, "together", asked.agg(F.count("*"), F.bit_xor(F.xxhash64("source"))).first())
+
+    def stored(name: str, schema: str, rows: Callable[[], DataFrame]) -> DataFrame:
+        prefix = _join(root, name)
+        return spark.read.schema(schema).parquet(committed(spark, prefix) or commit_parquet(rows(), prefix))
+
+    place = F.row_number().over(Window.orderBy("source")) - 1
+    bits_of = stored(
+        "sources",
+        "source bigint, team int, bit int",
+        lambda: asked.select("source", place.alias("at")).selectExpr("source", "CAST(at DIV 63 AS INT) AS team", "CAST(at % 63 AS INT) AS bit"),
+    )
+    links = stored("edges", EDGES_SCHEMA, lambda: edges.where("src IS NOT NULL AND dst IS NOT NULL").select("src", "dst").distinct())
+    schema = "team int, hero_id bigint, distance int, bits bigint"
+    seed = bits_of.selectExpr("team", "source AS hero_id", "0 AS distance", "shiftleft(1L, bit) AS bits")
+    levels = [stored("level=0", schema, lambda: seed)]
+    while len(levels) <= max_depth and not levels[-1].isEmpty():
+        found = levels[-1].withColumnRenamed("hero_id", "src").join(links, "src").select("team", F.col("dst").alias("hero_id"), "bits")
+        known = reduce(DataFrame.unionByName, levels).select("team", "hero_id", F.col("bits").alias("old"))
+        fresh = (
+            found.unionByName(known, allowMissingColumns=True)
+            .groupBy("team", "hero_id")
+            .agg(F.coalesce(F.bit_or("bits"), F.lit(0)).alias("now"), F.coalesce(F.bit_or("old"), F.lit(0)).alias("old"))
+            .select("team", "hero_id", F.lit(len(levels)).alias("distance"), F.expr("now & ~old").alias("bits"))
+            .where("bits <> 0")
+        )
+        levels.append(stored(f"level={len(levels)}", schema, lambda rows=fresh: rows))
+    reached = reduce(DataFrame.unionByName, levels)
+    return reached.join(F.broadcast(bits_of), "team").where("getbit(bits, bit) = 1").select("source", "hero_id", "distance")
+
+
 def bfs_distances(
     edges: DataFrame,
     source: int,

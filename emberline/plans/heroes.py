@@ -204,7 +204,7 @@ def search_from_busiest(lines: DataFrame, n_sources: int = 40, max_depth: int =
     """Search levels of the ``n_sources`` heroes of greatest out-degree, all searched together,
     one durable level at a time."""
     busiest = top_k(vertex_degree(lines), "degree", n_sources, tie_break=["hero_id"])
-    return multi_source_bfs(edge_list(lines), busiest.select(F.col("hero_id").alias("source")), max_depth, state_dir)
+    return multi_source_bfs(edge_list(lines), busiest.select(F.col("hero_id").alias("source")), max_depth, state_dir, count_edges=False)
 
 
 def reach_within_bound(lines: DataFrame, n_sources: int = 40, max_depth: int = MAX_DEPTH, state_dir: str | None = None) -> DataFrame:

@@ -168,3 +168,18 @@ def test_degrees_of_separation_goes_on_from_its_state(spark, tmp_path):
     first = committed(spark, f"{state}/from=1")
     assert tuple(degrees_of_separation(edges, 0, 5, 10, state).first()) == (0, 5, True, 5, 1)
     assert first and committed(spark, f"{state}/from=1") == first
+
+
+def test_searching_together_equals_searching_one_by_one(spark, tmp_path):
+    from emberline.operators.graph import multi_source_bfs
+
+    # 70 sources do not fit the bits of one number.
+    edges = spark.createDataFrame([(i, (i * 7 + j) % 90) for i in range(80) for j in (1, 1, 3)], "src long, dst long")
+    sources = spark.range(70).withColumnRenamed("id", "source")
+    one_by_one = multi_source_bfs(edges, sources, 4).select("source", "hero_id", "distance")
+    expected = sorted(map(tuple, one_by_one.collect()))
+    for _ in range(2):  # the second time from stored levels
+        together = multi_source_bfs(edges, sources, 4, str(tmp_path / "state"), count_edges=False)
+        assert sorted(map(tuple, together.collect())) == expected
+    stored = spark.read.parquet(str(tmp_path / "state" / "level=3"))
+    assert stored.count() <= 2 * 90
