@@ -311,3 +311,13 @@ def test_pair_sums_cross_no_shuffle(spark):
     moments = spark.createDataFrame([(1, 2, 3, 9, 1)], "user_id long, movie_id long, s long, q long, c long")
     plan = pair_sums(moments)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [movie_a" not in plan and plan.index("MapInArrow _finish") < plan.index("RepartitionByExpression")
+
+
+def test_pairs_are_summed_once_for_both_sides(spark):
+    """Ranking the partners of either movie takes one pass over the pair sums."""
+    from emberline.operators.similarity import movie_similarity, similar_pairs_ranked
+
+    ratings = spark.createDataFrame([(u, m, 4) for u in range(3) for m in range(4)], "user_id bigint, movie_id bigint, rating int")
+    ranked = similar_pairs_ranked(movie_similarity(ratings), 0.5, 2)
+    assert ranked._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow _finish") == 1
+    assert {(r.movie_id, r.rank, r.similar_id) for r in ranked.collect() if r.movie_id == 1} == {(1, 1, 0), (1, 2, 2), (1, 3, 3)}
