@@ -1,11 +1,18 @@
 """Influence of a graph's vertices: the share of steps that a random walker spends at each.
 
 At each step the walker follows one of the vertex's edges, all equally likely, or jumps to
-any vertex. Shares are found by letting every vertex pass its own on, round after round,
-until they no longer change. Each round is one join of the shares to the edges and one sum
-per vertex, which starts within the tasks, so neither a vertex that many link to nor one
-with many links gathers its edges in one place. Rounds are written to a state folder, and
-a stopped run goes on after the last one that finished.
+any vertex. As jumps lead everywhere alike, shares are in proportion to weights that solve
+
+    weight = 1 + follow * sum(weight of each edge's source / edges of that source)
+
+Every vertex passes its weight on, round after round, until the equation holds closely enough.
+Each round is one join of the weights to the edges and one sum per vertex, which starts within
+the tasks, so neither a vertex that many link to nor one with many links gathers its edges in
+one place. The edges stay where they are, by source; only weights and gains are sent. What is
+left to do shrinks at a vertex by much the same factor in each round, so some early rounds add
+all that is then to be expected, which halves their number or better.
+
+Rounds are written to a state folder, and a stopped run goes on after the last one that finished.
 """
 
 from __future__ import annotations
@@ -19,7 +26,9 @@ from emberline.operators.graph import same_request
 from emberline.session import _join, commit_parquet, committed, fresh_dir
 
 LINKS_SCHEMA = "src bigint, dst bigint, n bigint"
-SHARES_SCHEMA = "hero_id bigint, edges_out bigint, influence double, moved double"
+SHARES_SCHEMA = "hero_id bigint, edges_out bigint, weight double, step double"
+#: Rounds that add what is to be expected. They are few, since a wrong guess costs rounds.
+GUESSED = (7, 14, 21, 28, 35)
 
 
 def influence(edges: DataFrame, follow: float = 0.85, tolerance: float = 1e-3, state_dir: str | None = None) -> DataFrame:
@@ -46,11 +55,6 @@ def influence(edges: DataFrame, follow: float = 0.85, tolerance: float = 1e-3, s
     def shares(done: int) -> str:
         return _join(root, f"shares={done}")
 
-    def write(rows: DataFrame, done: int) -> tuple[float, float]:
-        seen = Observation(f"influence-{done}")
-        commit_parquet(rows.observe(seen, *_sums()), shares(done))
-        return seen.get["stuck"] or 0.0, seen.get["moved"] or 0.0
-
     done = 0
     while committed(spark, shares(done + 1)):
         done += 1
@@ -61,35 +65,37 @@ def influence(edges: DataFrame, follow: float = 0.85, tolerance: float = 1e-3, s
         vertices = _join(root, "vertices")
         vertices_path = committed(spark, vertices) or commit_parquet(ends.groupBy("hero_id").agg(F.sum("out").alias("edges_out")), vertices)
         found = spark.read.schema("hero_id bigint, edges_out bigint").parquet(vertices_path)
-        even = F.lit(1.0 / max(1, found.count()))
-        stuck, moved = write(found.select("*", even.alias("influence"), F.lit(1.0).alias("moved")), 0)
-    else:
-        last = spark.read.schema(SHARES_SCHEMA).parquet(start).agg(*_sums()).first()
-        stuck, moved = last["stuck"] or 0.0, last["moved"] or 0.0
-    count = spark.read.parquet(committed(spark, shares(done))).count()
+        start = commit_parquet(found.select("*", F.lit(1 / (1 - follow)).alias("weight"), F.lit(0.0).alias("step")), shares(0))
+    before = spark.read.schema(SHARES_SCHEMA).parquet(start)
+    count = before.count()
 
-    # No later round moves any influence by a larger share than the last one did, and all that
-    # is moved shrinks by ``follow`` with each round. After so many rounds, what is still to
-    # come is less than the least influence there can be, (1 - follow) / count, times that share.
-    ahead = math.ceil(math.log(count / (1 - follow) ** 2) / -math.log(follow)) + 1 if count and follow else 0
-    while moved * ahead > tolerance:
-        before = spark.read.schema(SHARES_SCHEMA).parquet(committed(spark, shares(done)))
-        given = before.where("edges_out > 0").select(F.col("hero_id").alias("src"), (F.col("influence") / F.col("edges_out")).alias("given"))
-        gains = links_table.join(given, "src").select(F.col("dst").alias("hero_id"), (F.col("given") * F.col("n")).alias("gain"))
-        own = before.select("hero_id", F.lit(0.0).alias("gain"), "edges_out", F.col("influence").alias("old"))
-        jumped = (1 - follow + follow * stuck) / count
+    # Let each weight miss its equation by at most x * max(1, weight / ahead). An error of 1 at every
+    # vertex adds up to the true weights W, and one of W to ``ahead`` times W at most: it never grows,
+    # and after so many rounds less than 1 is left of it. So weights are wrong by 2 * x of their
+    # value at most, and shares by twice that.
+    ahead = math.ceil(math.log(count / (1 - follow) ** 2) / -math.log(follow)) + 1 if count and follow else 1
+    missed = F.max(F.abs("step") / F.greatest(F.lit(1.0), F.col("weight") / ahead)).alias("missed")
+    off = before.agg(missed).first()["missed"] if done and done not in GUESSED else math.inf
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = links_table.repartition(width, "src").persist()
+    while count and 4 * off > tolerance:
+        given = before.where("edges_out > 0").select(F.col("hero_id").alias("src"), (F.col("weight") / F.col("edges_out")).alias("given"))
+        gains = placed.join(given, "src").select(F.col("dst").alias("hero_id"), (F.col("given") * F.col("n")).alias("gain"))
+        own = before.select("hero_id", F.lit(0.0).alias("gain"), "edges_out", F.col("weight").alias("old"), F.col("step").alias("last"))
         after = (
             own.unionByName(gains, allowMissingColumns=True)
             .groupBy("hero_id")
-            .agg(F.max("edges_out").alias("edges_out"), (F.lit(jumped) + follow * F.sum("gain")).alias("influence"), F.max("old").alias("old"))
-            .select("hero_id", "edges_out", "influence", F.abs(1 - F.col("old") / F.col("influence")).alias("moved"))
+            .agg(F.max("edges_out").alias("edges_out"), (1 + follow * F.sum("gain")).alias("weight"), F.max("old").alias("old"), F.max("last").alias("last"))
+            .select("hero_id", "edges_out", "weight", (F.col("weight") - F.col("old")).alias("step"), "last")
         )
         done += 1
-        stuck, moved = write(after, done)
-    return spark.read.schema(SHARES_SCHEMA).parquet(committed(spark, shares(done))).select("hero_id", "influence")
-
-
-def _sums() -> list:
-    """What a round leaves at vertices without edges, and the largest share by which it moved
-    an influence."""
-    return [F.sum(F.when(F.col("edges_out") == 0, F.col("influence"))).alias("stuck"), F.max("moved").alias("moved")]
+        if done in GUESSED:
+            factor = F.when(F.col("last") != 0, F.greatest(F.lit(-follow), F.least(F.lit(follow), F.col("step") / F.col("last")))).otherwise(0.0)
+            after = after.withColumn("weight", F.col("weight") + F.col("step") * factor / (1 - factor))
+        seen = Observation(f"influence-{done}")
+        path = commit_parquet(after.drop("last").observe(seen, missed), shares(done))
+        off = math.inf if done in GUESSED else seen.get["missed"]
+        before = spark.read.schema(SHARES_SCHEMA).parquet(path)
+    placed.unpersist()
+    total = before.agg(F.sum("weight")).first()[0] or 1.0
+    return before.select("hero_id", (F.col("weight") / total).alias("influence"))

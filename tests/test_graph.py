@@ -73,6 +73,17 @@ def test_influence_goes_on_after_a_stop(spark, tmp_path, monkeypatch):
         influence(spark.read.parquet(table), follow=0.6, state_dir=state)
 
 
+def test_influence_takes_few_rounds_where_changes_fade_slowly(spark, tmp_path):
+    """Two heroes that only link to each other pass their difference back and forth."""
+    pairs = [*_graphs()[3], (100, 101), (101, 100), (3, 100), (4, 100)]
+    table = str(tmp_path / "edges")
+    _edges(spark, pairs).write.parquet(table)
+    got = {r.hero_id: r.influence for r in influence(spark.read.parquet(table), state_dir=str(tmp_path / "state")).collect()}
+    want = _dense_influence(pairs)
+    assert all(abs(got[v] - want[v]) <= 1e-3 * want[v] for v in want)
+    assert committed(spark, str(tmp_path / "state/shares=1")) and not committed(spark, str(tmp_path / "state/shares=40"))
+
+
 def test_influence_without_edges(spark):
     assert influence(_edges(spark, [])).collect() == []
 
