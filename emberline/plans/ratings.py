@@ -178,12 +178,23 @@ def popular_movies_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per movie: rows, non-NULL ratings, mean stars, distinct raters, and title."""
-    stats = ratings.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count("rating").alias("n_rated"),
-        F.avg("rating").alias("mean_rating"),
-        F.count_distinct("user_id").alias("n_users"),
+    """Per movie: rows, non-NULL ratings, mean stars, distinct raters, and title.
+
+    Nearly every row has a user and movie of its own, so rows are dealt out by both before they
+    are summed; a task that sums what it has read would keep almost all of it in memory.
+    """
+    width = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_user = (
+        ratings.select("movie_id", "user_id", "rating")
+        .repartition(width, "movie_id", "user_id")
+        .groupBy("movie_id", "user_id")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count("rating").alias("rated"), F.sum("rating").alias("stars"))
+    )
+    stats = per_user.groupBy("movie_id").agg(
+        F.sum("rows").alias("n_rows"),
+        F.sum("rated").alias("n_rated"),
+        F.try_divide(F.sum("stars").cast("double"), F.sum("rated")).alias("mean_rating"),
+        F.count("user_id").alias("n_users"),
     )
     return with_titles(stats, movies).select("movie_id", "title", "n_rows", "n_rated", "mean_rating", "n_users")
 

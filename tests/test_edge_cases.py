@@ -321,3 +321,15 @@ def test_pairs_are_summed_once_for_both_sides(spark):
     ranked = similar_pairs_ranked(movie_similarity(ratings), 0.5, 2)
     assert ranked._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow _finish") == 1
     assert {(r.movie_id, r.rank, r.similar_id) for r in ranked.collect() if r.movie_id == 1} == {(1, 1, 0), (1, 2, 2), (1, 3, 3)}
+
+
+def test_rows_are_dealt_out_before_raters_are_counted(spark):
+    """No task gathers the users of all rows that it has read."""
+    from emberline.plans.ratings import movie_rating_stats
+
+    ratings = spark.createDataFrame(
+        [(1, 7, 5), (1, 7, None), (2, 7, 2), (3, 8, None), (2, 9, 0)], "user_id bigint, movie_id bigint, rating int"
+    )
+    stats = movie_rating_stats(ratings, spark.createDataFrame([(7, "B"), (7, "A")], "movie_id bigint, title string"))
+    assert "RepartitionByExpression [movie_id" in stats._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r) for r in stats.collect()} == {(7, "B", 3, 2, 3.5, 2), (8, None, 1, 0, None, 1), (9, None, 1, 1, 0.0, 1)}
