@@ -333,3 +333,14 @@ def test_rows_are_dealt_out_before_raters_are_counted(spark):
     stats = movie_rating_stats(ratings, spark.createDataFrame([(7, "B"), (7, "A")], "movie_id bigint, title string"))
     assert "RepartitionByExpression [movie_id" in stats._jdf.queryExecution().optimizedPlan().toString()
     assert {tuple(r) for r in stats.collect()} == {(7, "B", 3, 2, 3.5, 2), (8, None, 1, 0, None, 1), (9, None, 1, 1, 0.0, 1)}
+
+
+def test_only_the_anchor_is_summed_by_user(spark):
+    from emberline.operators.similarity import anchored_similarity, movie_similarity
+
+    rows = [(1, 7, 5), (1, 7, 3), (1, 8, 4), (1, 8, None), (1, 8, 1), (2, 7, None), (2, 8, 3), (2, 9, 2), (3, 9, 1)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating int")
+    near = anchored_similarity(ratings, 7)
+    assert near._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [user_id") == 1
+    pairs = movie_similarity(ratings).where("movie_a = 7").select("movie_b", "score", "pair_count")
+    assert {tuple(r) for r in near.collect()} == {tuple(r) for r in pairs.collect()}
