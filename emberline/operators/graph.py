@@ -217,7 +217,11 @@ def _search_together(edges: DataFrame, sources: DataFrame, max_depth: int, state
         "source bigint, team int, bit int",
         lambda: asked.select("source", place.alias("at")).selectExpr("source", "CAST(at DIV 63 AS INT) AS team", "CAST(at % 63 AS INT) AS bit"),
     )
-    links = stored("edges", EDGES_SCHEMA, lambda: edges.where("src IS NOT NULL AND dst IS NOT NULL").select("src", "dst").distinct())
+    # Few edges repeat, so they are dealt out first: a task that drops repeats from what it has
+    # read would keep almost all of it in memory.
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = edges.where("src IS NOT NULL AND dst IS NOT NULL").select("src", "dst").repartition(width, "src", "dst")
+    links = stored("edges", EDGES_SCHEMA, lambda: dealt.distinct())
     schema = "team int, hero_id bigint, distance int, bits bigint"
     seed = bits_of.selectExpr("team", "source AS hero_id", "0 AS distance", "shiftleft(1L, bit) AS bits")
     levels = [stored("level=0", schema, lambda: seed)]

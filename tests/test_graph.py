@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from emberline.operators import graph as graph_module
 from emberline.operators import influence as influence_module
 from emberline.operators.graph import connected_components, degrees_of_separation, shortest_chain
 from emberline.operators.influence import influence
@@ -194,3 +195,19 @@ def test_searching_together_equals_searching_one_by_one(spark, tmp_path):
         assert sorted(map(tuple, together.collect())) == expected
     stored = spark.read.parquet(str(tmp_path / "state" / "level=3"))
     assert stored.count() <= 2 * 90
+
+
+def test_search_deals_edges_out_before_it_drops_repeats(spark, monkeypatch):
+    """No task gathers all edges that it has read."""
+    plans, write = {}, graph_module.commit_parquet
+
+    def noted(rows, prefix):
+        plans[prefix.rpartition("/")[2]] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return write(rows, prefix)
+
+    monkeypatch.setattr(graph_module, "commit_parquet", noted)
+    edges = _edges(spark, [(1, 2), (1, 2), (2, 3), (3, None)])
+    sources = spark.createDataFrame([(1,), (2,)], "source bigint")
+    got = {tuple(r) for r in graph_module.multi_source_bfs(edges, sources, count_edges=False).collect()}
+    assert got == {(1, 1, 0), (1, 2, 1), (1, 3, 2), (2, 2, 0), (2, 3, 1)}
+    assert "RepartitionByExpression [src" in plans["edges"]
