@@ -212,3 +212,17 @@ def test_movies_without_a_chance_are_left_out_before_scoring(monkeypatch):
         weighed += len(group) * len(chosen)
         assert np.isin(best[group["user"].to_numpy()], chosen).all()
     assert weighed < 100 * 2_000 / 2
+
+
+def test_predictions_are_made_once(spark, tmp_path):
+    """The errors and the result come from the same stored predictions."""
+    import datetime
+
+    from emberline.plans.factors import rating_prediction_model
+
+    day = datetime.datetime(2023, 6, 1, tzinfo=datetime.timezone.utc)
+    rows = [(u, m, 1 + (u + m) % 5, day + datetime.timedelta(days=365 * (u == m))) for u in range(6) for m in range(6)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating int, rated_at timestamp")
+    predicted, report = rating_prediction_model(ratings, str(tmp_path / "model"))
+    assert "Join" not in predicted._jdf.queryExecution().optimizedPlan().toString()
+    assert predicted.count() == 6 and report["rmse"] > 0
