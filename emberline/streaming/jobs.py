@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from emberline.functions.columns import parse_int_text, tenths_celsius_to_fahrenheit, utc_date
 from emberline.operators.relational import join_broadcast_lookup, top_k
 from emberline.plans.words import words
-from emberline.session import _join, fresh_dir
+from emberline.session import _join, fresh_dir, path_exists
 from emberline.sources.tables import load_table, stream_table
 from emberline.streaming.runner import appended, run_changelog_to_end, start_append
 
@@ -126,10 +126,20 @@ def streaming_hourly_movie_counts_watermarked_job(spark: SparkSession, data_dir:
 
 def hourly_counts_to_end(ratings: DataFrame) -> DataFrame:
     """Hourly counts after all of the stream has been read. A watermark acts between
-    micro-batches, so rows are dropped as late only if the stream comes in several."""
-    sink, ckpt = _dirs(ratings.sparkSession, "stream-hourly")
-    keys = ["window_start", "window_end", "movie_id"]
-    return run_changelog_to_end(hourly_movie_counts_watermarked(ratings), keys, sink, ckpt)
+    micro-batches, so rows are dropped as late only if the stream comes in several.
+
+    The count of an hour is final once the watermark has passed it, so it is written once,
+    then. Hours that are still open at the end are read from the stream's state.
+    """
+    spark = ratings.sparkSession
+    table, ckpt = _dirs(spark, "stream-hourly")
+    counts = hourly_movie_counts_watermarked(ratings)
+    start_append(counts, table, ckpt).awaitTermination()
+    closed = appended(counts, table)
+    if not path_exists(spark, _join(_join(ckpt, "commits"), "0")):
+        return closed
+    still_open = spark.read.format("statestore").load(ckpt)
+    return closed.union(still_open.select("key.window.start", "key.window.end", "key.movie_id", "value.count"))
 
 
 def streaming_popular_movies_job(spark: SparkSession, data_dir: str, k: int = 10, max_files_per_trigger: int | None = None) -> DataFrame:

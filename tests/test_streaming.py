@@ -90,6 +90,16 @@ def test_watermarked_counts_drop_rows_beyond_the_delay(spark, tmp_path):
     assert got.pop(first) == 2 and sorted(got.values()) == [1, 1, 1] and 9 not in {movie for _, movie in got}
 
 
+def test_closed_hours_are_written_once(spark, tmp_path, monkeypatch):
+    source = tmp_path / "ratings"
+    _write_batches(spark, source, [[(1, 7, 5, _ts(0)), (2, 7, 5, _ts(0.9))], [(3, 7, 5, _ts(0.95)), (4, 8, 5, _ts(5))], [(5, 8, 5, _ts(5.5))]])
+    monkeypatch.setattr(jobs, "_dirs", lambda *_: (str(tmp_path / "out"), str(tmp_path / "ckpt")))
+    stream = spark.readStream.schema(RATINGS_SCHEMA).option("maxFilesPerTrigger", "1").parquet(f"{source}/*")
+    got = jobs.hourly_counts_to_end(stream)
+    assert sorted((r.movie_id, r.n) for r in got.collect()) == [(7, 3), (8, 2)]
+    assert [r.n for r in spark.read.parquet(str(tmp_path / "out")).collect()] == [3]
+
+
 def test_many_micro_batches_reach_the_batch_answer(spark, tmp_path):
     data_dir = tmp_path / "tables"
     rows = [(u, m, (u + m) % 6 if (u + m) % 7 else None, _ts(u + m / 10)) for u in range(12) for m in range(5)]
