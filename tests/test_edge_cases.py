@@ -228,6 +228,17 @@ def test_split_hot_groups_give_every_pair_once(spark):
         assert got == brute
 
 
+def test_pairs_get_more_tasks_when_there_are_more_of_them(spark):
+    from emberline.operators.relational import join_self_pairs
+
+    df = spark.createDataFrame([(g, m, 1) for g in range(40) for m in range(10)] + [(None, 1, 1)], "g bigint, item bigint, v int")
+    for bound in (4, 1000):
+        pairs = join_self_pairs(df, "g", "item", ["v"], max_group_rows=bound, task_pairs=100)
+        assert pairs.count() == 40 * 45
+        assert pairs.rdd.getNumPartitions() == 18
+    assert join_self_pairs(df.where("g < 0"), "g", "item", ["v"]).count() == 0
+
+
 def test_quality_splits_write_both_tables_in_one_pass(spark, tmp_path):
     from emberline.sources.tables import WEATHER_FIELDS
 
